@@ -66,3 +66,13 @@ def strict_instant(col: Column) -> Column:
 def to_local_wall_time(col: Column, tz: str) -> Column:
     """Shift a UTC wall time (``timestamp_ntz``) once to local wall time in ``tz``."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), col)
+
+
+def instant_literal(moment) -> Column:
+    """A ``timestamp`` literal for a UTC clock value (a naive datetime means UTC)."""
+    return F.lit(moment.strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z").cast("timestamp")
+
+
+def wall_time_literal(moment) -> Column:
+    """A ``timestamp_ntz`` literal holding the wall time of ``moment``."""
+    return F.lit(moment.strftime("%Y-%m-%dT%H:%M:%S.%f")).cast("timestamp_ntz")

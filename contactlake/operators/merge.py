@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def insert_new(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Insert batch rows whose key the target lacks; the first load of a key is final."""
     fresh = batch.filter(F.col(key).isNotNull()).join(target.select(key), key, "left_anti")
-    return target.unionByName(fresh)
+    return target.unionByName(fresh.select(*target.columns))
 
 
 def append_versions(target: DataFrame, batch: DataFrame, key: str, ts: str) -> DataFrame:
@@ -23,7 +23,7 @@ def append_versions(target: DataFrame, batch: DataFrame, key: str, ts: str) -> D
     seen = target.select(F.col(key).alias("__k"), F.col(ts).alias("__t"))
     cond = (F.col(key) == F.col("__k")) & F.col(ts).eqNullSafe(F.col("__t"))
     fresh = batch.filter(F.col(key).isNotNull()).join(seen, cond, "left_anti")
-    return target.unionByName(fresh)
+    return target.unionByName(fresh.select(*target.columns))
 
 
 def merge_newer(target: DataFrame, batch: DataFrame, key: str, ts: str) -> DataFrame:
@@ -46,5 +46,5 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Overwrite every matched target row with the batch row (even an older one or
     one with NULLs) and insert the rest."""
     fresh = batch.filter(F.col(key).isNotNull())
-    kept = target.join(fresh.select(key), key, "left_anti")
-    return kept.unionByName(fresh)
+    kept = target.join(fresh.select(key), key, "left_anti").select(*target.columns)
+    return kept.unionByName(fresh.select(*target.columns))

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from contactlake.functions import (cheap_tiebreak, clean_text, json_path, lenient_boolean,
                                    lenient_double, lenient_integer, map_value, nested_json_text,
                                    parse_json_list_of_maps, string_map, to_local_wall_time,
-                                   utc_wall_time)
+                                   utc_wall_time, wall_time_literal)
 from contactlake.functions.json import STRING_MAP
 from contactlake.operators.dedupe import drop_missing_keys, keep_first
 from contactlake.operators.flatten import first_element, resolve_path, step_into
@@ -249,7 +249,7 @@ def _column(records: DataFrame, spec, loaded_at) -> Column:
         col, _ = resolve_path(schema, source)
         value = col if col is not None else F.col("_metadata.file_path")
     elif kind == "loaded":
-        value = F.lit(loaded_at)
+        value = wall_time_literal(loaded_at)
     elif kind == "level":
         value = hierarchy_level(schema, int(source))
     else:
