@@ -33,3 +33,46 @@ def dropped_table_audit(spark: SparkSession, root: str) -> DataFrame:
     """Who dropped tables, from where, and what else their transactions ran."""
     return audit.dropped_table_audit(_t(spark, root, "query_log"), _t(spark, root, "query_text"),
                                      _t(spark, root, "db_users"), _t(spark, root, "db_sessions"))
+
+
+# DuckDB statement of reassemble_query_text, used to check the Spark job.
+REASSEMBLE_QUERY_TEXT_SQL = """
+SELECT query, string_agg(trim(text), '' ORDER BY sequence) AS full_sql
+FROM (SELECT DISTINCT query, sequence, text FROM query_text) AS chunks
+GROUP BY query
+"""
+
+# DuckDB statement of transaction_activity.
+TRANSACTION_ACTIVITY_SQL = """
+SELECT l.query, l.xid, l.starttime, l.userid, u.usename, l.pid, s.remotehost, s.remoteport, s.application_name
+FROM query_log l
+LEFT JOIN db_users u ON l.userid = u.usesysid
+LEFT JOIN db_sessions s ON l.pid = s.process
+"""
+
+# DuckDB statement of transaction_statements.
+TRANSACTION_STATEMENTS_SQL = """
+WITH text AS (
+  SELECT query, string_agg(trim(text), '' ORDER BY sequence) AS full_sql
+  FROM (SELECT DISTINCT query, sequence, text FROM query_text) AS chunks GROUP BY query)
+SELECT l.starttime, l.endtime, l.xid, l.query, l.userid, u.usename, l.aborted, t.full_sql
+FROM query_log l
+JOIN text t ON l.query = t.query
+LEFT JOIN db_users u ON l.userid = u.usesysid
+"""
+
+# DuckDB statement of dropped_table_audit.
+DROPPED_TABLE_AUDIT_SQL = """
+WITH text AS (
+  SELECT query, string_agg(trim(text), '' ORDER BY sequence) AS full_sql
+  FROM (SELECT DISTINCT query, sequence, text FROM query_text) AS chunks GROUP BY query),
+stmts AS (
+  SELECT l.xid, l.query, l.starttime, l.pid, l.aborted, u.usename, t.full_sql
+  FROM query_log l JOIN text t ON l.query = t.query
+  LEFT JOIN db_users u ON l.userid = u.usesysid),
+drops AS (SELECT DISTINCT xid FROM stmts WHERE upper(ltrim(full_sql)) LIKE 'DROP TABLE%')
+SELECT s.xid, s.query, s.starttime, s.usename, d.remotehost, d.application_name, s.aborted, s.full_sql
+FROM stmts s
+LEFT JOIN db_sessions d ON s.pid = d.process
+WHERE s.xid IN (SELECT xid FROM drops)
+"""

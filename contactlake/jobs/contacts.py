@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake.functions import clean_text
 from contactlake.jobs import settings
+from contactlake.operators import merge
 from contactlake.operators.chains import chain_roots
 from contactlake.operators.flatten import resolve_path
 from contactlake.operators.quality import latest_per_key
 from contactlake.plans import contacts as plan
-from contactlake.session import read_table
+from contactlake.plans.loading import staged_load
+from contactlake.session import new_work_folder, read_table
+from contactlake.sources import partitions, tables
 
 RECORDS = "contact_records"
 
@@ -163,3 +166,37 @@ def contact_chains(spark: SparkSession, root: str) -> DataFrame:
     """Each current contact's chain root and depth along previous-contact links."""
     current = plan.latest_contacts(_flat(spark, root))
     return chain_roots(current.select("contact_id", "previous_contact_id"))
+
+
+def _load(spark: SparkSession, root: str, purpose: str, dedupe, rule, as_of: dt.datetime,
+          lookback: Column | None = None) -> DataFrame:
+    work = new_work_folder(spark, purpose)
+    loaded = read_table(spark, root, "contact_table").select(*plan.CONTACT_COLUMN_NAMES)
+    tables.overwrite_staging(loaded, f"{work}/target")
+    raw = _records(spark, root)
+    if lookback is not None:
+        raw = raw.filter(lookback)
+    typed = plan.flatten_contacts(raw, as_of)
+    result = staged_load(spark, typed, plan.KEY, dedupe, rule, f"{work}/staging", f"{work}/target")
+    return result.target.select(*plan.CONTACT_COLUMN_NAMES)
+
+
+def load_contacts(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF) -> DataFrame:
+    """Current-state load of every raw version into a copy of the loaded table:
+    latest version per contact, then "newer version wins"."""
+    return _load(spark, root, "contact-load", plan.latest_contacts,
+                 lambda t, b, k: merge.merge_newer(t, b, k, plan.UPDATED), as_of)
+
+
+def load_contacts_lookback(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF,
+                           hours: int = 24) -> DataFrame:
+    """Incremental current-state load of the last ``hours`` delivery hours only."""
+    return _load(spark, root, "contact-lookback", plan.latest_contacts,
+                 lambda t, b, k: merge.merge_newer(t, b, k, plan.UPDATED), as_of,
+                 partitions.lookback_hours(as_of, hours))
+
+
+def load_contact_history(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF) -> DataFrame:
+    """History load: every unseen (contact, update time) version is appended once."""
+    return _load(spark, root, "contact-history", plan.dedupe_complete_versions,
+                 lambda t, b, k: merge.append_versions(t, b, k, plan.UPDATED), as_of)

@@ -141,3 +141,16 @@ def register_evaluation_zone(spark: SparkSession, root: str, table: str = "evalu
     run_preprocess(_docs(spark, root), plan.preprocess, f"{work}/zone", require_lineage=True)
     name = f"{table}_{work.rsplit('-', 1)[-1][:12]}"
     return tables.register_partitions(spark, name, f"{work}/zone")
+
+
+# DuckDB statement of lineage_guard.
+LINEAGE_GUARD_SQL = r"""
+SELECT count(*) AS rows_checked,
+       count(*) FILTER (WHERE source_file IS NULL OR trim(source_file) = '') AS missing_source_file,
+       count(*) FILTER (WHERE source_file IS NULL OR trim(source_file) = '') = 0 AS passed
+FROM evaluation_documents
+WHERE source_file LIKE '%.json'
+  AND regexp_matches(source_file, '/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json$')
+  AND NOT regexp_matches(source_file, '(^|/)(pre-processed|processing-failed|redacted|ivr|temporary)/')
+  AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""

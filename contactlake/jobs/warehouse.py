@@ -18,7 +18,8 @@ from contactlake.jobs import settings
 from contactlake.operators import quality, reconcile
 from contactlake.operators.dedupe import keep_first
 from contactlake.plans import contacts as plan
-from contactlake.session import read_table
+from contactlake.session import read_table, shared_folder
+from contactlake.sources import tables
 
 TABLE = "contact_table"
 
@@ -190,3 +191,97 @@ def acceptance_report(spark: SparkSession, root: str) -> DataFrame:
         _check("hierarchy_blanks", blanks, zero),
     ]
     return quality.stack_results(*checks)
+
+
+def create_contact_tables(spark: SparkSession, root: str, replace: bool = False,
+                          target: str = "contact_target", staging: str = "contact_staging") -> DataFrame:
+    """Create the contact target table and its identically shaped staging twin.
+
+    Both take the loaded table's columns, names, order and types; ``contact_id``
+    is declared NOT NULL.  Existing tables and their rows are left untouched
+    unless ``replace``.  Returns one row per (table_role, column).  Parquet
+    tables do not store NOT NULL, so the report gives the declared
+    nullability, which the load path enforces by dropping NULL keys.
+    """
+    schema = _table(spark, root).schema
+    base = f"{shared_folder(spark)}/contactlake/tables"
+    tables.create_table(spark, target, schema, f"{base}/{target}", required=["contact_id"], replace=replace)
+    tables.create_like(spark, staging, target, f"{base}/{staging}", replace=replace)
+    rows = []
+    for role, name in (("target", target), ("staging", staging)):
+        for i, field in enumerate(spark.table(name).schema.fields, start=1):
+            rows.append((role, i, field.name, field.dataType.simpleString(), field.name != "contact_id"))
+    return spark.createDataFrame(
+        rows, "table_role string, ordinal_position int, column_name string, data_type string, nullable boolean")
+
+
+# DuckDB statements of the loaded-table checks, used to check the Spark jobs.
+LOAD_COVERAGE_SQL = """
+SELECT count(*) AS total_rows, count(DISTINCT contact_id) AS distinct_contacts,
+       min(initiation_timestamp) AS earliest_contact, max(initiation_timestamp) AS latest_contact,
+       max(last_update_timestamp) AS latest_update, max(etl_loaded_timestamp) AS latest_etl_load
+FROM contact_table
+"""
+
+DUPLICATE_CONTACTS_SQL = """
+SELECT contact_id, count(*) AS record_count FROM contact_table
+WHERE contact_id IS NOT NULL GROUP BY contact_id HAVING count(*) > 1
+ORDER BY record_count DESC, contact_id
+"""
+
+HIERARCHY_POPULATION_SQL = """
+SELECT count(*) AS total_rows, count(agent_hierarchy_groups) AS hierarchy_json_count,
+       count(agent_hierarchy_level_1_group_name) AS level_1_count,
+       count(agent_hierarchy_level_2_group_name) AS level_2_count,
+       count(agent_hierarchy_level_3_group_name) AS level_3_count,
+       count(agent_hierarchy_level_4_group_name) AS level_4_count,
+       count(agent_hierarchy_level_5_group_name) AS level_5_count
+FROM contact_table
+"""
+
+HIERARCHY_BLANK_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE trim(agent_hierarchy_level_1_group_name, ' ') = '') AS level_1_blank_count,
+       count(*) FILTER (WHERE trim(agent_hierarchy_level_2_group_name, ' ') = '') AS level_2_blank_count,
+       count(*) FILTER (WHERE trim(agent_hierarchy_level_3_group_name, ' ') = '') AS level_3_blank_count,
+       count(*) FILTER (WHERE trim(agent_hierarchy_level_4_group_name, ' ') = '') AS level_4_blank_count,
+       count(*) FILTER (WHERE trim(agent_hierarchy_level_5_group_name, ' ') = '') AS level_5_blank_count
+FROM contact_table
+"""
+
+HIERARCHY_CONSISTENCY_SQL = "WITH e AS (SELECT contact_id, " + ", ".join(
+    f"nullif(trim(coalesce(json_extract_string(try_cast(agent_hierarchy_groups AS JSON), '$.Level{i}.GroupName'), "
+    f"json_extract_string(try_cast(agent_hierarchy_groups AS JSON), '$[0].Level{i}.GroupName')), ' '), '') "
+    f"AS expected_level_{i}, agent_hierarchy_level_{i}_group_name AS actual_level_{i}"
+    for i in range(1, 6)) + " FROM contact_table WHERE agent_hierarchy_groups IS NOT NULL) SELECT * FROM e WHERE " + \
+    " OR ".join(f"expected_level_{i} IS DISTINCT FROM actual_level_{i}" for i in range(1, 6))
+
+LATEST_LOADED_ROWS_SQL = """
+SELECT contact_id, last_update_timestamp, etl_loaded_timestamp, source_file FROM contact_table
+ORDER BY etl_loaded_timestamp DESC NULLS LAST, contact_id ASC NULLS LAST,
+         last_update_timestamp DESC NULLS LAST, source_file ASC NULLS LAST
+LIMIT 100
+"""
+
+POPULATED_HIERARCHY_ROWS_SQL = """
+SELECT contact_id, agent_hierarchy_groups, agent_hierarchy_level_1_group_name, agent_hierarchy_level_2_group_name,
+       agent_hierarchy_level_3_group_name, agent_hierarchy_level_4_group_name, agent_hierarchy_level_5_group_name
+FROM contact_table
+WHERE coalesce(agent_hierarchy_level_1_group_name, agent_hierarchy_level_2_group_name,
+               agent_hierarchy_level_3_group_name, agent_hierarchy_level_4_group_name,
+               agent_hierarchy_level_5_group_name) IS NOT NULL
+ORDER BY contact_id, etl_loaded_timestamp, agent_hierarchy_groups, agent_hierarchy_level_1_group_name,
+         agent_hierarchy_level_2_group_name, agent_hierarchy_level_3_group_name,
+         agent_hierarchy_level_4_group_name, agent_hierarchy_level_5_group_name
+LIMIT 100
+"""
+
+COLUMN_POPULATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, {i} AS ordinal_position, count(*) AS total_rows, "
+    f"count(\"{name}\") AS non_null_count FROM contact_table"
+    for i, name in enumerate(plan.CONTACT_COLUMN_NAMES, start=1))
+
+BLANK_PROFILE_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE trim(\"{name}\", ' ') = '') AS empty_value_count "
+    f"FROM contact_table"
+    for name, type_name, _, _ in plan.CONTACT_COLUMNS if type_name == "string") + \
+    ") AS counts WHERE empty_value_count > 0 ORDER BY empty_value_count DESC, column_name"
