@@ -11,6 +11,8 @@ with "newer version wins".
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -227,9 +229,8 @@ def hierarchy_level(schema: StructType, level: int) -> Column:
     return clean_text(col)
 
 
-def _column(records: DataFrame, spec, loaded_at) -> Column:
+def _column(schema: StructType, spec, loaded_at) -> Column:
     name, type_name, kind, source = spec
-    schema = records.schema
     if kind in ("text", "long", "double", "bool", "ts"):
         col, dtype = resolve_path(schema, source)
         value = _scalar(col, dtype, kind)
@@ -257,14 +258,6 @@ def _column(records: DataFrame, spec, loaded_at) -> Column:
     return value.try_cast(type_name).alias(name) if kind != "loaded" else value.cast(type_name).alias(name)
 
 
-def _with_parsed_maps(records: DataFrame) -> DataFrame:
-    """Parse Attributes, its embedded callData and Tags once per row."""
-    schema = records.schema
-    attrs = string_map(*resolve_path(schema, "Attributes"))
-    parsed = records.withColumn(_ATTRS, attrs).withColumn(_TAGS, string_map(*resolve_path(schema, "Tags")))
-    return parsed.withColumn(_CALL_DATA, F.from_json(map_value(F.col(_ATTRS), "callData"), STRING_MAP))
-
-
 def flatten_contacts(records: DataFrame, loaded_at: dt.datetime,
                      columns: list[str] | None = None) -> DataFrame:
     """Raw contact records to warehouse rows, one per input row, in DDL order.
@@ -272,11 +265,32 @@ def flatten_contacts(records: DataFrame, loaded_at: dt.datetime,
     ``columns`` restricts the output to a subset (in DDL order); Catalyst
     then reads only the nested fields those columns need.
     """
-    wanted = set(columns) if columns is not None else None
-    specs = [s for s in CONTACT_COLUMNS if wanted is None or s[0] in wanted]
+    schema = records.schema
+    wanted = tuple(c for c in CONTACT_COLUMN_NAMES if columns is None or c in set(columns))
+    maps, projection = _projection(schema.json(), loaded_at, wanted, id(records.sparkSession.sparkContext))
+    source = records.withColumns(dict(maps)) if maps else records
+    if maps:
+        source = source.withColumn(_CALL_DATA, F.from_json(map_value(F.col(_ATTRS), "callData"), STRING_MAP))
+    return source.select(*projection)
+
+
+@functools.lru_cache(maxsize=64)
+def _projection(schema_json: str, loaded_at: dt.datetime, wanted: tuple[str, ...], context_id: int):
+    """Build the flatten projection once per schema, clock and column set.
+
+    Column expressions here are unresolved (they name columns), so the same
+    objects serve every DataFrame with this schema; building them costs
+    thousands of calls into the JVM, which repeated jobs and streaming
+    micro-batches then skip.
+    """
+    schema = StructType.fromJson(json.loads(schema_json))
+    specs = [s for s in CONTACT_COLUMNS if s[0] in wanted]
     kinds = {s[2] for s in specs}
-    source = _with_parsed_maps(records) if kinds & {"attr", "call_data", "tag"} else records
-    return source.select(*[_column(records, s, loaded_at) for s in specs])
+    maps = []
+    if kinds & {"attr", "call_data", "tag"}:
+        maps = [(_ATTRS, string_map(*resolve_path(schema, "Attributes"))),
+                (_TAGS, string_map(*resolve_path(schema, "Tags")))]
+    return tuple(maps), tuple(_column(schema, s, loaded_at) for s in specs)
 
 
 def completeness_score(df: DataFrame) -> Column:
