@@ -111,8 +111,13 @@ def latest_recent_contacts(spark: SparkSession, root: str, as_of: dt.datetime =
                           ts_name="last_update_timestamp", count_name=None)
 
 
-def approx_daily_contacts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct contacts started per day and channel (HyperLogLog++)."""
+def approx_daily_contacts(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct contacts started per day and channel (HyperLogLog++).
+
+    ``rsd`` 0.005 gives 2**16 registers per group (about 49 KB); the groups are
+    day x channel, so their number stays small at any data size, and the error
+    stays far inside 5% even for groups of a handful of contacts.
+    """
     flat = _flat(spark, root, ["contact_id", "initiation_timestamp", "channel"])
     started = flat.filter(F.col("contact_id").isNotNull() & F.col("initiation_timestamp").isNotNull())
     return (started.groupBy(F.to_date("initiation_timestamp").alias("initiation_date"), "channel")
