@@ -114,7 +114,7 @@ def _typed(kind: str, source: str, type_name: str) -> Column:
     else:
         value = F.col(_META).getField(source)
     if type_name == "string":
-        return clean_text(value) if kind != "zone" else value
+        return clean_text(value)
     if type_name == "int":
         return lenient_integer(value, "int")
     if type_name == "boolean":
