@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A date-time followed by a zone: 'Z', '+02:00' or '+0200'.
-_ZONED = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)\s*(Z|[+-]\d{2}:?\d{2})$"
+# The zone of a date-time, allowing whitespace around the text.
+_ZONED_LOOSE = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?\s*(Z|[+-]\d{2}:?\d{2})\s*$"
 
 # Strict ISO form: date, 'T' or space, HH:MM:SS, optional fraction, optional zone.
 _STRICT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
@@ -21,13 +21,11 @@ def _trim_ws(col: Column) -> Column:
 
 
 def _offset_seconds(zone: Column) -> Column:
-    """Seconds east of UTC for a zone suffix ('' and 'Z' give 0)."""
-    digits = F.regexp_replace(zone, r"[^0-9]", "")
+    """Seconds east of UTC for a zone suffix: '', 'Z', '+hh:mm' or '+hhmm'."""
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    hours = F.substring(digits, 1, 2).cast("int")
-    minutes = F.substring(digits, 3, 2).cast("int")
-    return F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
-        sign * (hours * 3600 + minutes * 60))
+    hours = F.substring(zone, 2, 2).cast("int")
+    minutes = F.substring(zone, -2, 2).cast("int")
+    return F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (hours * 3600 + minutes * 60))
 
 
 def utc_wall_time(col: Column) -> Column:
@@ -35,10 +33,12 @@ def utc_wall_time(col: Column) -> Column:
 
     Accepts '...Z', fractional seconds, 'T' or a space, a bare date
     (midnight) and an offset such as '+02:00', which is converted to UTC.
-    Blank text, junk and impossible dates give NULL.
+    Blank text, junk and impossible dates give NULL.  One regular expression
+    per value finds the zone; the cast itself tolerates surrounding
+    whitespace.
     """
-    text = _trim_ws(col)
-    zone = F.regexp_extract(text, _ZONED, 2)
+    text = col.cast("string")
+    zone = F.regexp_extract(text, _ZONED_LOOSE, 1)
     # Casting to timestamp_ntz reads the wall time and ignores any zone
     # suffix; the offset is then subtracted explicitly.
     wall = _try_cast(text, "timestamp_ntz")

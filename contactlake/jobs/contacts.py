@@ -111,17 +111,19 @@ def latest_recent_contacts(spark: SparkSession, root: str, as_of: dt.datetime =
                           ts_name="last_update_timestamp", count_name=None)
 
 
-def approx_daily_contacts(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct contacts started per day and channel (HyperLogLog++).
+def approx_daily_contacts(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct contacts started per day and channel.
 
-    ``rsd`` 0.005 gives 2**16 registers per group (about 49 KB); the groups are
-    day x channel, so their number stays small at any data size, and the error
-    stays far inside 5% even for groups of a handful of contacts.
+    A HyperLogLog sketch per group (2**14 buckets, about 0.8% relative
+    standard error, at most 16 KB each).  Small groups stay in the sketch's
+    exact list mode, the partial sketches merge map-side, and the sketches
+    could be stored to roll days up into weeks with ``hll_union``.
     """
     flat = _flat(spark, root, ["contact_id", "initiation_timestamp", "channel"])
     started = flat.filter(F.col("contact_id").isNotNull() & F.col("initiation_timestamp").isNotNull())
     return (started.groupBy(F.to_date("initiation_timestamp").alias("initiation_date"), "channel")
-            .agg(F.approx_count_distinct("contact_id", rsd).cast("bigint").alias("approx_contacts")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("contact_id", lg_config_k)).cast("bigint")
+                 .alias("approx_contacts")))
 
 
 def batch_metrics_contacts(spark: SparkSession, root: str) -> DataFrame:
