@@ -130,9 +130,16 @@ def evaluated_contacts(spark: SparkSession, root: str) -> DataFrame:
     flat = contact_plan.flatten_contacts(read_table(spark, root, "contact_records"), settings.AS_OF)
     current = contact_plan.latest_contacts(flat).select(
         F.col("contact_id").alias("__contact"), "channel", "queue_name", "agent_username", "initiation_timestamp")
-    joined = evaluations.join(current, evaluations["contact_id"] == current["__contact"], "left")
-    return joined.select("evaluation_id", "contact_id", "evaluation_score_percentage", "evaluation_submit_timestamp",
-                         "channel", "queue_name", "agent_username", "initiation_timestamp")
+    out_cols = ["evaluation_id", "contact_id", "evaluation_score_percentage", "evaluation_submit_timestamp",
+                "channel", "queue_name", "agent_username", "initiation_timestamp"]
+    # Evaluations without a contact skip the join: a NULL key would send all of
+    # them to one task.
+    linked = evaluations.filter(F.col("contact_id").isNotNull())
+    joined = linked.join(current, linked["contact_id"] == current["__contact"], "left").select(*out_cols)
+    unlinked = evaluations.filter(F.col("contact_id").isNull()).select(
+        *evaluations.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in current.schema.fields
+                                if f.name != "__contact"]).select(*out_cols)
+    return joined.unionByName(unlinked)
 
 
 def register_evaluation_zone(spark: SparkSession, root: str, table: str = "evaluation_zone") -> DataFrame:

@@ -26,7 +26,11 @@ from pyspark.sql import functions as F
 
 def _level0(nodes: DataFrame) -> DataFrame:
     ids = nodes.select(F.col("id").alias("__target"))
-    linked = nodes.join(ids, nodes["prev"] == ids["__target"], "left")
+    # Contacts without a previous id skip the join: a NULL key would send all
+    # of them to one task.
+    with_prev = nodes.filter(F.col("prev").isNotNull())
+    linked = with_prev.join(ids, with_prev["prev"] == ids["__target"], "left").unionByName(
+        nodes.filter(F.col("prev").isNull()).withColumn("__target", F.lit(None).cast("string")))
     nxt = F.coalesce(F.col("__target"), F.col("id"))
     return linked.select(
         "id",
