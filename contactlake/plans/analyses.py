@@ -45,7 +45,7 @@ def preprocess(docs: DataFrame) -> DataFrame:
     """Accepted raw records to zone rows: the twelve top-level fields (scalars
     keep their text, nested values become JSON text) and the path date.
     The source path itself is not kept."""
-    accepted = accepted_documents(docs).withColumn(_DOC, F.from_json("body", STRING_MAP))
+    accepted = accepted_documents(docs, parsed_as=_DOC)
     fields = [map_value_ignore_case(F.col(_DOC), f).alias(f) for f in TOP_FIELDS]
     return accepted.select(*fields, "year", "month", "day")
 

@@ -96,7 +96,7 @@ def column_widths() -> dict[str, int]:
 def preprocess(docs: DataFrame) -> DataFrame:
     """Accepted raw records to zone rows: top-level scalars keep their text,
     nested values become JSON text, and the path and its date are kept."""
-    accepted = accepted_documents(docs).withColumn(_DOC, F.from_json("body", STRING_MAP))
+    accepted = accepted_documents(docs, parsed_as=_DOC)
     fields = [map_value_ignore_case(F.col(_DOC), f).alias(f) for f in TOP_FIELDS]
     return accepted.select(*fields, "source_file", "year", "month", "day")
 

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake.functions import has_path_date, is_readable, path_day, path_month, path_year
+from contactlake.functions.json import STRING_MAP
+from contactlake.functions.paths import in_excluded_folder, is_json_file
 
 DOCUMENT_SCHEMA = "source_file string, body string"
 
@@ -47,9 +49,21 @@ def readable(docs: DataFrame) -> Column:
     return is_readable(F.col("source_file"), F.col("body"))
 
 
-def accepted_documents(docs: DataFrame) -> DataFrame:
-    """Read records whose file sits in a dated folder, with the path's date."""
-    return with_path_partitions(docs.filter(readable(docs) & has_path_date(F.col("source_file"))))
+def accepted_documents(docs: DataFrame, parsed_as: str | None = None) -> DataFrame:
+    """Read records whose file sits in a dated folder, with the path's date.
+
+    With ``parsed_as`` the body is parsed once into a string map under that
+    column name, and that parse doubles as the "is a JSON object" test (it is
+    NULL for malformed text and for JSON that is not an object), so large
+    bodies are parsed a single time.
+    """
+    path = F.col("source_file")
+    if parsed_as is None:
+        return with_path_partitions(docs.filter(readable(docs) & has_path_date(path)))
+    on_path = docs.filter(F.coalesce(is_json_file(path), F.lit(False))
+                          & ~F.coalesce(in_excluded_folder(path), F.lit(False)) & has_path_date(path))
+    parsed = on_path.withColumn(parsed_as, F.from_json("body", STRING_MAP))
+    return with_path_partitions(parsed.filter(F.col(parsed_as).isNotNull()))
 
 
 def rejected_documents(docs: DataFrame) -> DataFrame:
