@@ -1,4 +1,4 @@
-"""Streaming jobs: file-by-file preprocessing and the incremental evaluation load.
+"""Streaming jobs: file-by-file preprocessing and the incremental evaluation and contact loads.
 
 Each job runs its stream to completion over the files present
 (``availableNow``), then runs it once more from the same checkpoint to show
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contactlake.jobs import settings
 from contactlake.operators import merge
 from contactlake.plans import analyses, evaluations
+from contactlake.plans import contacts as contact_plan
 from contactlake.plans.zone import read_zone, run_preprocess
 from contactlake.session import new_work_folder, read_table
 from contactlake.sources.tables import read_or_empty
@@ -54,3 +55,24 @@ def stream_evaluations_upsert(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/checkpoint"))
     empty = evaluations.parse(read_zone(spark, f"{work}/zone", evaluations.ZONE_COLUMNS).limit(0), settings.AS_OF)
     return read_or_empty(spark, f"{work}/target", empty.schema).select(*evaluations.EVALUATION_COLUMN_NAMES)
+
+
+def stream_contacts_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Contact deliveries merged micro-batch by micro-batch into a copy of the
+    loaded table with "newer version wins".
+
+    Every micro-batch is flattened, reduced to the latest version per contact
+    and merged; a late file is just a new file, and a stale version in it
+    loses to the newer one already loaded.
+    """
+    work = new_work_folder(spark, "contact-stream")
+    loaded = read_table(spark, root, "contact_table").select(*contact_plan.CONTACT_COLUMN_NAMES)
+    loaded.write.mode("overwrite").parquet(f"{work}/target")
+    records = read_table(spark, root, "contact_records")
+    stream = (spark.readStream.schema(records.schema).option("pathGlobFilter", "contact_records*.parquet")
+              .option("maxFilesPerTrigger", 1).parquet(root))
+    _run_twice(lambda: incremental.start_load(
+        stream, lambda batch: contact_plan.flatten_contacts(batch, settings.AS_OF), contact_plan.KEY,
+        contact_plan.latest_contacts, lambda t, b, k: merge.merge_newer(t, b, k, contact_plan.UPDATED),
+        f"{work}/staging", f"{work}/target", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/target").select(*contact_plan.CONTACT_COLUMN_NAMES)

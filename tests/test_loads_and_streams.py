@@ -85,3 +85,11 @@ def test_lineage_guard_refuses_to_write(spark):
     with pytest.raises(LineageError):
         run_preprocess(docs, lambda _docs: blank, f"{work}/zone", require_lineage=True)
     assert read_or_empty(spark, f"{work}/zone", blank.schema).count() == 0
+
+
+def test_stream_contacts_merge_equals_batch_load(spark, data_dir):
+    from contactlake.jobs import contacts
+    root = f"{data_dir}/odd"
+    streamed = streams.stream_contacts_merge(spark, root).select("contact_id", "last_update_timestamp")
+    batch = contacts.load_contacts(spark, root).select("contact_id", "last_update_timestamp")
+    assert as_multiset(spark_rows(streamed)) == as_multiset(spark_rows(batch))
