@@ -161,3 +161,35 @@ WHERE source_file LIKE '%.json'
   AND NOT regexp_matches(source_file, '(^|/)(pre-processed|processing-failed|redacted|ivr|temporary)/')
   AND json_valid(body) AND json_type(body) = 'OBJECT'
 """
+
+# Accepted evaluation records with their trimmed key, as DuckDB SQL.
+_ACCEPTED_KEYS_SQL = r"""
+SELECT source_file,
+       regexp_matches(source_file, '/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json$') AS dated,
+       nullif(trim(json_extract_string(body, '$.evaluationId'), ' '), '') AS evaluation_id
+FROM evaluation_documents
+WHERE source_file LIKE '%.json'
+  AND NOT regexp_matches(source_file, '(^|/)(pre-processed|processing-failed|redacted|ivr|temporary)/')
+  AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+# DuckDB statement of duplicate_evaluations.
+DUPLICATE_EVALUATIONS_SQL = f"""
+SELECT evaluation_id, count(*) AS record_count
+FROM ({_ACCEPTED_KEYS_SQL}) AS read_rows
+WHERE dated AND evaluation_id IS NOT NULL
+GROUP BY evaluation_id HAVING count(*) > 1
+ORDER BY record_count DESC, evaluation_id
+"""
+
+# DuckDB statement of batch_metrics_evaluations.
+BATCH_METRICS_EVALUATIONS_SQL = f"""
+SELECT count(*) AS rows_read,
+       count(*) FILTER (WHERE NOT dated) AS rejected_partitions,
+       count(*) FILTER (WHERE dated AND evaluation_id IS NULL) AS missing_keys,
+       count(*) FILTER (WHERE dated AND evaluation_id IS NOT NULL) AS valid_rows,
+       count(DISTINCT evaluation_id) FILTER (WHERE dated) AS distinct_keys,
+       count(*) FILTER (WHERE dated AND evaluation_id IS NOT NULL)
+         - count(DISTINCT evaluation_id) FILTER (WHERE dated) AS duplicates_removed
+FROM ({_ACCEPTED_KEYS_SQL}) AS read_rows
+"""

@@ -26,6 +26,8 @@ CASES = [
     (raw_zone.path_partitions, raw_zone.PATH_PARTITIONS_SQL, False),
     (raw_zone.source_manifest, raw_zone.SOURCE_MANIFEST_SQL, False),
     (evaluations.lineage_guard, evaluations.LINEAGE_GUARD_SQL, False),
+    (evaluations.duplicate_evaluations, evaluations.DUPLICATE_EVALUATIONS_SQL, True),
+    (evaluations.batch_metrics_evaluations, evaluations.BATCH_METRICS_EVALUATIONS_SQL, False),
 ]
 
 
