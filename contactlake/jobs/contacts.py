@@ -176,7 +176,7 @@ def contact_chains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, root: str, purpose: str, dedupe, rule, as_of: dt.datetime,
-          lookback: Column | None = None) -> DataFrame:
+          lookback: Column | None = None, tz: str | None = None) -> DataFrame:
     work = new_work_folder(spark, purpose)
     loaded = read_table(spark, root, "contact_table").select(*plan.CONTACT_COLUMN_NAMES)
     tables.overwrite_staging(loaded, f"{work}/target")
@@ -184,26 +184,43 @@ def _load(spark: SparkSession, root: str, purpose: str, dedupe, rule, as_of: dt.
     if lookback is not None:
         raw = raw.filter(lookback)
     typed = plan.flatten_contacts(raw, as_of)
+    if tz:
+        typed = plan.to_local_times(typed, tz, plan.LOCAL_TIME_COLUMNS)
     result = staged_load(spark, typed, plan.KEY, dedupe, rule, f"{work}/staging", f"{work}/target")
     return result.target.select(*plan.CONTACT_COLUMN_NAMES)
 
 
-def load_contacts(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF) -> DataFrame:
+def _newer_wins(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    return merge.merge_newer(target, batch, key, plan.UPDATED)
+
+
+def load_contacts(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF,
+                  tz: str | None = None) -> DataFrame:
     """Current-state load of every raw version into a copy of the loaded table:
-    latest version per contact, then "newer version wins"."""
-    return _load(spark, root, "contact-load", plan.latest_contacts,
-                 lambda t, b, k: merge.merge_newer(t, b, k, plan.UPDATED), as_of)
+    latest version per contact, then "newer version wins".  With ``tz`` the
+    event and load times are stored as local wall time."""
+    return _load(spark, root, "contact-load", plan.latest_contacts, _newer_wins, as_of, tz=tz)
 
 
 def load_contacts_lookback(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF,
                            hours: int = 24) -> DataFrame:
-    """Incremental current-state load of the last ``hours`` delivery hours only."""
-    return _load(spark, root, "contact-lookback", plan.latest_contacts,
-                 lambda t, b, k: merge.merge_newer(t, b, k, plan.UPDATED), as_of,
+    """Incremental current-state load of the current and the previous ``hours``
+    delivery hours only."""
+    return _load(spark, root, "contact-lookback", plan.latest_contacts, _newer_wins, as_of,
                  partitions.lookback_hours(as_of, hours))
 
 
-def load_contact_history(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF) -> DataFrame:
+def backfill_contacts(spark: SparkSession, root: str, start: dt.datetime = settings.BACKFILL_START,
+                      hours: int = 48, as_of: dt.datetime = settings.AS_OF) -> DataFrame:
+    """Reload the delivery hours ``[start, start + hours)`` after an outage;
+    stale versions in them lose to newer ones already loaded."""
+    return _load(spark, root, "contact-backfill", plan.latest_contacts, _newer_wins, as_of,
+                 partitions.backfill_hours(start, hours))
+
+
+def load_contact_history(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF,
+                         prefer_complete: bool = True) -> DataFrame:
     """History load: every unseen (contact, update time) version is appended once."""
-    return _load(spark, root, "contact-history", plan.dedupe_complete_versions,
+    dedupe = plan.dedupe_complete_versions if prefer_complete else plan.dedupe_versions
+    return _load(spark, root, "contact-history", dedupe,
                  lambda t, b, k: merge.append_versions(t, b, k, plan.UPDATED), as_of)

@@ -13,6 +13,9 @@ AS_OF = dt.datetime(2024, 5, 31, 23, 59, 59)
 # Clock of an incremental run in the middle of the month, UTC.
 INCREMENTAL_AS_OF = dt.datetime(2024, 5, 20, 12, 30, 0)
 
+# First delivery hour of the default backfill window (48 hours), UTC.
+BACKFILL_START = dt.datetime(2024, 5, 29, 0, 0, 0)
+
 # Last folder date of the initial load when a later batch is merged into it.
 SPLIT_DATE = dt.date(2024, 5, 15)
 

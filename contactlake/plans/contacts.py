@@ -298,6 +298,17 @@ def completeness_score(df: DataFrame) -> Column:
     return sum((F.col(c).isNotNull().cast("int") for c in COMPLETENESS_FIELDS), F.lit(0))
 
 
+def dedupe_versions(flat: DataFrame) -> DataFrame:
+    """One row per ``(contact_id, last_update_timestamp)``, by latest file and
+    then latest load, without regard to completeness.  Distinct versions
+    survive and NULL update times form one group."""
+    cols = flat.columns
+    keyed = drop_missing_keys(flat, KEY)
+    order = [F.col("source_file").desc_nulls_last(), F.col(LOADED).desc_nulls_last(),
+             cheap_tiebreak([c for c in cols if c != LOADED]).desc()]
+    return keep_first(keyed, [KEY, UPDATED], order).select(*cols)
+
+
 def dedupe_complete_versions(flat: DataFrame) -> DataFrame:
     """One row per ``(contact_id, last_update_timestamp)``: the most complete
     version, then the latest file, then the latest load.  Distinct versions
@@ -330,13 +341,24 @@ def to_local_times(flat: DataFrame, tz: str, columns: list[str]) -> DataFrame:
                          for c in flat.columns])
 
 
-def load_contacts(target: DataFrame, records: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Current-state load: flatten, latest version per contact, newer wins."""
-    batch = latest_contacts(flatten_contacts(records, loaded_at))
-    return merge_newer(target.select(*CONTACT_COLUMN_NAMES), batch, KEY, UPDATED)
+LOCAL_TIME_COLUMNS = TIMESTAMP_COLUMNS + [LOADED]
 
 
-def load_contact_history(target: DataFrame, records: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """History load: every distinct version is kept once, best version per time."""
-    batch = dedupe_complete_versions(flatten_contacts(records, loaded_at))
+def load_contacts(target: DataFrame, records: DataFrame, loaded_at: dt.datetime, tz: str | None = None) -> DataFrame:
+    """Current-state load: flatten, latest version per contact, newer wins.
+
+    With ``tz`` the event and load times are stored as local wall time.
+    """
+    flat = flatten_contacts(records, loaded_at)
+    if tz:
+        flat = to_local_times(flat, tz, LOCAL_TIME_COLUMNS)
+    return merge_newer(target.select(*CONTACT_COLUMN_NAMES), latest_contacts(flat), KEY, UPDATED)
+
+
+def load_contact_history(target: DataFrame, records: DataFrame, loaded_at: dt.datetime,
+                         prefer_complete: bool = True) -> DataFrame:
+    """History load: every distinct version is kept once.  Among copies of one
+    version the most complete wins, or simply the latest file."""
+    flat = flatten_contacts(records, loaded_at)
+    batch = dedupe_complete_versions(flat) if prefer_complete else dedupe_versions(flat)
     return append_versions(target.select(*CONTACT_COLUMN_NAMES), batch, KEY, UPDATED)

@@ -39,8 +39,12 @@ def batch_counts(typed: DataFrame, key: str) -> dict:
 
 def staged_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Callable[[DataFrame], DataFrame],
                 rule: Callable[[DataFrame, DataFrame, str], DataFrame], staging_path: str, target_path: str,
-                insert_only: bool = False, sample: Callable[[DataFrame], DataFrame] | None = None) -> LoadResult:
-    """Run one load of ``typed`` into the table at ``target_path``."""
+                insert_only: bool = False, sample: Callable[[DataFrame], DataFrame] | None = None,
+                dry_run: bool = False) -> LoadResult:
+    """Run one load of ``typed`` into the table at ``target_path``.
+
+    With ``dry_run`` the staging table is filled and the target is left alone.
+    """
     metrics = batch_counts(typed, key)
     log.info("load batch counts: %s", metrics)
     current = tables.read_or_empty(spark, target_path, typed.schema)
@@ -49,6 +53,8 @@ def staged_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Callabl
     staged = tables.overwrite_staging(dedupe(typed.filter(F.col(key).isNotNull())), staging_path)
     if sample is not None:
         log.info("staged sample: %s", [r.asDict() for r in sample(staged).collect()])
+    if dry_run:
+        return LoadResult(current, metrics, False)
     if insert_only:
         fresh = staged.join(current.select(key), key, "left_anti").select(*staged.columns)
         target = tables.append_rows(fresh, target_path)

@@ -51,3 +51,15 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/contactlake/{purpose}-{uuid.uuid4().hex}"
+
+
+def pack_small_files(spark: SparkSession, group_bytes: int = 128 * 1024 * 1024,
+                     open_cost_bytes: int = 4 * 1024 * 1024) -> None:
+    """Pack many small raw files into each read task.
+
+    ``group_bytes`` is the target input per task; ``open_cost_bytes`` is what
+    opening one file is counted as, so that thousands of tiny files do not
+    each become a task.
+    """
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(group_bytes))
+    spark.conf.set("spark.sql.files.openCostInBytes", str(open_cost_bytes))

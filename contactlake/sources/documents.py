@@ -13,14 +13,18 @@ already.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake.functions import has_path_date, is_readable, path_day, path_month, path_year
 from contactlake.functions.json import STRING_MAP
 from contactlake.functions.paths import in_excluded_folder, is_json_file
+from contactlake.sources.partitions import recent_day_folders
 
 DOCUMENT_SCHEMA = "source_file string, body string"
 
@@ -39,6 +43,25 @@ def read_json_tree(spark: SparkSession, paths: Sequence[str] | str, glob: str =
     return raw.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body"))
 
 
+def read_recent_days(spark: SparkSession, root: str, as_of: dt.datetime, days: int = 4, tz: str = "UTC",
+                     glob: str = "*.json") -> DataFrame | None:
+    """Raw records from the folders ``root/YYYY/MM/DD`` of today and the
+    ``days - 1`` previous days in ``tz``.
+
+    Each folder is read on its own and the reads are unioned, so a folder that
+    does not exist yet (no delivery that day) is skipped instead of failing
+    the whole read.  Returns None when none of the folders exists.
+    """
+    out = None
+    for folder in recent_day_folders(root, as_of, days, tz):
+        try:
+            part = read_json_tree(spark, folder, glob)
+        except AnalysisException:
+            continue
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def with_path_partitions(docs: DataFrame) -> DataFrame:
     """Add ``year``, ``month``, ``day`` from the path ('' when it has no date)."""
     path = F.col("source_file")

@@ -112,3 +112,34 @@ def test_approx_daily_contacts_within_five_percent(spark, data_dir):
     approx = {(r[0], r[1]): r[2] for r in jobs.approx_daily_contacts(spark, root).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_history_dedupe_by_file_only(spark):
+    t = dt.datetime(2024, 1, 2, 10)
+    full = ("c", t, "f1", AS_OF, "a", "u", "r", "q", "n", 5)
+    sparse = ("c", t, "f2", AS_OF, None, None, None, None, None, None)
+    other = ("c", None, "f0", AS_OF, None, None, None, None, None, None)
+    out = plan.dedupe_versions(_versions(spark, [full, sparse, other])).collect()
+    assert sorted(r["source_file"] for r in out) == ["f0", "f2"]
+
+
+def test_backfill_reads_only_its_window(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    loaded = spark.read.parquet(f"{root}/contact_table.parquet")
+    backfilled = jobs.backfill_contacts(spark, root, start=dt.datetime(2024, 5, 30), hours=48)
+    new_rows = backfilled.filter(F.col("etl_loaded_timestamp") == F.lit(AS_OF).cast("timestamp_ntz")).collect()
+    assert new_rows, "the window holds deliveries"
+    assert all(r["source_file"] >= "raw/ctr/2024/05/30" for r in new_rows)
+    assert backfilled.count() >= loaded.count()
+
+
+def test_local_time_load_shifts_times(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    utc = {r["contact_id"]: r for r in jobs.load_contacts(spark, root).collect()}
+    local = {r["contact_id"]: r for r in jobs.load_contacts(spark, root, tz="Africa/Johannesburg").collect()}
+    shifted = [k for k, r in local.items()
+               if r["etl_loaded_timestamp"] == AS_OF + dt.timedelta(hours=2) and r["initiation_timestamp"]]
+    assert shifted
+    for k in shifted:
+        if utc[k]["etl_loaded_timestamp"] == AS_OF:
+            assert local[k]["initiation_timestamp"] - utc[k]["initiation_timestamp"] == dt.timedelta(hours=2)
