@@ -224,3 +224,79 @@ def load_contact_history(spark: SparkSession, root: str, as_of: dt.datetime = se
     dedupe = plan.dedupe_complete_versions if prefer_complete else plan.dedupe_versions
     return _load(spark, root, "contact-history", dedupe,
                  lambda t, b, k: merge.append_versions(t, b, k, plan.UPDATED), as_of)
+
+
+# DuckDB expressions of the column rules, used to check the Spark jobs.
+def _duck_text(expr: str) -> str:
+    return f"nullif(trim({expr}, ' '), '')"
+
+
+def _duck_time(expr: str) -> str:
+    return f"try_cast(try_cast({expr} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)"
+
+
+def _duck_source(spec) -> str:
+    name, _, kind, source = spec
+    path = ".".join(f'"{part}"' for part in source.split("."))
+    if kind == "text":
+        return _duck_text(path)
+    if kind == "ts":
+        return _duck_time(path)
+    if kind == "attr":
+        return _duck_text(f"json_extract_string(attrs, '$.\"{source}\"')")
+    if kind == "call_data":
+        return _duck_text(f"json_extract_string(call_data, '$.\"{source}\"')")
+    if kind == "tag":
+        return _duck_text(f"\"Tags\"['{source}']")
+    if kind == "segment":
+        parts = source.replace("$['connect:Subtype']", '$."connect:Subtype"') \
+            .replace("$['connect:Purpose']", '$."connect:Purpose"') \
+            .replace("contact-attributes-search", '"contact-attributes-search"')
+        return _duck_text(f"json_extract_string(segments, '{parts}')")
+    return path
+
+
+_DUCK_OBJECT = "CASE WHEN json_valid({0}) AND json_type({0}) = 'OBJECT' THEN {0}::JSON END"
+
+_DUCK_RECORDS = (
+    "WITH parsed AS (SELECT *, " + _DUCK_OBJECT.format('"Attributes"') + " AS attrs, "
+    + _DUCK_OBJECT.format('"SegmentAttributes"') + " AS segments FROM contact_records), "
+    "records AS (SELECT *, " + _DUCK_OBJECT.format("json_extract_string(attrs, '$.callData')")
+    + " AS call_data FROM parsed) ")
+
+
+def _duck_select(names: list[str], where: str = "") -> str:
+    specs = {spec[0]: spec for spec in plan.CONTACT_COLUMNS}
+    cols = ", ".join(f"{_duck_source(specs[n])} AS {n}" if n != "source_file" else "source_file" for n in names)
+    return _DUCK_RECORDS + f"SELECT {cols} FROM records {where}"
+
+
+CONTACT_SCALAR_CLEANING_SQL = _duck_select(["source_file"] + plan.SCALAR_COLUMNS)
+CONTACT_TIMESTAMPS_SQL = _duck_select(["contact_id", "source_file"] + plan.TIMESTAMP_COLUMNS)
+CONTACT_ATTRIBUTES_SQL = _duck_select(["contact_id", "source_file"] + plan.ATTRIBUTE_COLUMNS)
+SEGMENT_AND_TAG_FIELDS_SQL = _duck_select(["contact_id", "source_file"] + plan.TAG_SEGMENT_COLUMNS)
+
+_DUCK_VERSIONS = _duck_select(["contact_id", "source_file", "last_update_timestamp"] + plan.COMPLETENESS_FIELDS)
+
+COMPLETENESS_SCORES_SQL = (
+    "SELECT contact_id, source_file, last_update_timestamp, CAST("
+    + " + ".join(f"({c} IS NOT NULL)::INT" for c in plan.COMPLETENESS_FIELDS)
+    + f" AS INTEGER) AS completeness_score FROM ({_DUCK_VERSIONS}) AS v")
+
+LATEST_UPDATE_PER_CONTACT_SQL = (
+    "SELECT contact_id, max(last_update_timestamp) AS expected_timestamp, count(*) AS record_count "
+    f"FROM ({_DUCK_VERSIONS}) AS v WHERE contact_id IS NOT NULL GROUP BY contact_id")
+
+LATEST_RECENT_CONTACTS_SQL = (
+    "SELECT contact_id, max(last_update_timestamp) AS last_update_timestamp "
+    f"FROM ({_DUCK_VERSIONS}) AS v WHERE contact_id IS NOT NULL "
+    f"AND last_update_timestamp >= TIMESTAMP '{settings.AS_OF:%Y-%m-%d %H:%M:%S}' - INTERVAL 1 DAY "
+    "GROUP BY contact_id")
+
+BATCH_METRICS_CONTACTS_SQL = (
+    "SELECT count(*) AS rows_read, count(*) FILTER (WHERE contact_id IS NULL) AS missing_keys, "
+    "count(*) FILTER (WHERE contact_id IS NOT NULL) AS valid_rows, "
+    "count(DISTINCT struct_pack(k := contact_id, t := last_update_timestamp)) FILTER (WHERE contact_id IS NOT NULL) "
+    "AS versions_kept, count(DISTINCT contact_id) AS contacts_kept, "
+    "count(*) FILTER (WHERE contact_id IS NOT NULL) - count(DISTINCT contact_id) AS duplicates_removed "
+    f"FROM ({_DUCK_VERSIONS}) AS v")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake.functions import clean_text
+from contactlake.jobs import contacts as contact_jobs
 from contactlake.jobs import settings
 from contactlake.operators import quality, reconcile
 from contactlake.operators.dedupe import keep_first
@@ -285,3 +286,28 @@ BLANK_PROFILE_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
     f"FROM contact_table"
     for name, type_name, _, _ in plan.CONTACT_COLUMNS if type_name == "string") + \
     ") AS counts WHERE empty_value_count > 0 ORDER BY empty_value_count DESC, column_name"
+
+_DUCK_SOURCE_LATEST = f"({contact_jobs.LATEST_UPDATE_PER_CONTACT_SQL})"
+
+RECONCILE_LATEST_SQL = f"""
+SELECT CASE WHEN t.contact_id IS NULL THEN 'MISSING_FROM_FLATTENED'
+            WHEN s.contact_id IS NULL THEN 'EXTRA_IN_FLATTENED'
+            WHEN s.expected_timestamp IS NOT NULL AND t.last_update_timestamp IS NOT NULL
+                 AND s.expected_timestamp <> t.last_update_timestamp THEN 'TIMESTAMP_MISMATCH'
+            ELSE 'LATEST_MATCHES' END AS validation_status,
+       count(*) AS contact_count
+FROM {_DUCK_SOURCE_LATEST} AS s
+FULL OUTER JOIN contact_table t ON s.contact_id = t.contact_id
+GROUP BY 1 ORDER BY 1
+"""
+
+RECONCILE_LOADED_SQL = f"""
+WITH t AS (SELECT contact_id, count(*) AS row_count, max(last_update_timestamp) AS actual_timestamp
+           FROM contact_table WHERE contact_id IS NOT NULL GROUP BY contact_id)
+SELECT CASE WHEN t.row_count > 1 THEN 'DUPLICATE'
+            WHEN t.actual_timestamp = s.expected_timestamp THEN 'LATEST MATCHES'
+            ELSE 'TIMESTAMP MISMATCH' END AS validation_status,
+       count(*) AS contact_count
+FROM {_DUCK_SOURCE_LATEST} AS s JOIN t ON s.contact_id = t.contact_id
+GROUP BY 1 ORDER BY 1
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from contactlake.jobs import audit, evaluations, raw_zone, warehouse
+from contactlake.jobs import audit, contacts, evaluations, raw_zone, warehouse
 from tests.compare import as_multiset, duck_rows, spark_rows
 
 TABLES = ["contact_records", "contact_table", "evaluation_documents", "analysis_documents",
@@ -27,6 +27,16 @@ CASES = [
     (raw_zone.source_manifest, raw_zone.SOURCE_MANIFEST_SQL, False),
     (evaluations.lineage_guard, evaluations.LINEAGE_GUARD_SQL, False),
     (evaluations.duplicate_evaluations, evaluations.DUPLICATE_EVALUATIONS_SQL, True),
+    (contacts.contact_scalar_cleaning, contacts.CONTACT_SCALAR_CLEANING_SQL, False),
+    (contacts.contact_timestamps, contacts.CONTACT_TIMESTAMPS_SQL, False),
+    (contacts.contact_attributes, contacts.CONTACT_ATTRIBUTES_SQL, False),
+    (contacts.segment_and_tag_fields, contacts.SEGMENT_AND_TAG_FIELDS_SQL, False),
+    (contacts.completeness_scores, contacts.COMPLETENESS_SCORES_SQL, False),
+    (contacts.latest_update_per_contact, contacts.LATEST_UPDATE_PER_CONTACT_SQL, False),
+    (contacts.latest_recent_contacts, contacts.LATEST_RECENT_CONTACTS_SQL, False),
+    (contacts.batch_metrics_contacts, contacts.BATCH_METRICS_CONTACTS_SQL, False),
+    (warehouse.reconcile_latest, warehouse.RECONCILE_LATEST_SQL, True),
+    (warehouse.reconcile_loaded, warehouse.RECONCILE_LOADED_SQL, True),
     (evaluations.batch_metrics_evaluations, evaluations.BATCH_METRICS_EVALUATIONS_SQL, False),
 ]
 
