@@ -193,3 +193,78 @@ SELECT count(*) AS rows_read,
          - count(DISTINCT evaluation_id) FILTER (WHERE dated) AS duplicates_removed
 FROM ({_ACCEPTED_KEYS_SQL}) AS read_rows
 """
+
+
+def _duck_evaluation_columns() -> str:
+    strict = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
+    cols = []
+    for name, type_name, kind, source in plan.EVALUATION_COLUMNS:
+        if kind == "top" and name in ("metadata", "sections", "questions"):
+            value = f"nullif(trim(json_extract(doc, '$.{source}')::VARCHAR, ' '), '')" if name != "metadata" \
+                else "nullif(trim(meta::VARCHAR, ' '), '')"
+        elif kind == "top":
+            value = f"nullif(trim(json_extract_string(doc, '$.{source}'), ' '), '')"
+        elif kind == "zone":
+            value = f"nullif(trim({source}, ' '), '')"
+        elif kind == "clock":
+            value = f"TIMESTAMPTZ '{settings.AS_OF:%Y-%m-%d %H:%M:%S}+00'"
+        elif kind == "score":
+            p = "json_extract(meta, '$.score.percentage')"
+            branches = ", ".join(f"try_cast(json_extract_string({p}, '$.{b}') AS DOUBLE)"
+                                 for b in ("double", "int", "long", "float", "decimal"))
+            value = (f"CASE WHEN json_type({p}) = 'OBJECT' THEN coalesce({branches}) "
+                     f"ELSE try_cast(trim(json_extract_string(meta, '$.score.percentage')) AS DOUBLE) END")
+        else:
+            raw = f"json_extract_string(meta, '$.{source}')"
+            if type_name == "string":
+                value = f"nullif(trim({raw}, ' '), '')"
+            elif type_name == "int":
+                value = f"try_cast(regexp_replace(trim({raw}), '^([+-]?\\d+)\\.\\d*$', '\\1') AS INTEGER)"
+            elif type_name == "boolean":
+                value = f"try_cast(trim({raw}) AS BOOLEAN)"
+            else:
+                text = f"regexp_replace({raw}, '^\\s+|\\s+$', '', 'g')"
+                zoned = f"CASE WHEN regexp_matches({text}, '(Z|[+-]\\d{{2}}:?\\d{{2}})$') THEN {text} ELSE {text} || 'Z' END"
+                value = f"CASE WHEN regexp_matches({text}, '{strict}') THEN try_cast({zoned} AS TIMESTAMPTZ) END"
+        cols.append(f"{value} AS {name}")
+    return ", ".join(cols)
+
+
+_DUCK_EVALUATION_DOCS = r"""
+WITH docs AS (
+  SELECT source_file, body::JSON AS doc,
+         regexp_extract(source_file, '/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json$', 1) AS year,
+         regexp_extract(source_file, '/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json$', 2) AS month,
+         regexp_extract(source_file, '/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json$', 3) AS day
+  FROM evaluation_documents
+  WHERE source_file LIKE '%.json'
+    AND regexp_matches(source_file, '/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json$')
+    AND NOT regexp_matches(source_file, '(^|/)(pre-processed|processing-failed|redacted|ivr|temporary)/')
+    AND json_valid(body) AND json_type(body) = 'OBJECT'),
+typed_docs AS (
+  SELECT *, CASE WHEN json_type(doc, '$.metadata') = 'VARCHAR' THEN json_extract_string(doc, '$.metadata')::JSON
+                 ELSE json_extract(doc, '$.metadata') END AS meta
+  FROM docs)
+"""
+
+# DuckDB statement of evaluation_metadata.
+EVALUATION_METADATA_SQL = _DUCK_EVALUATION_DOCS + f"SELECT {_duck_evaluation_columns()} FROM typed_docs"
+
+# DuckDB statement of evaluation_scores.
+EVALUATION_SCORES_SQL = (f"SELECT source_file, evaluation_id, evaluation_score_percentage "
+                         f"FROM ({EVALUATION_METADATA_SQL}) AS typed")
+
+# DuckDB statement of strict_timestamps.
+STRICT_TIMESTAMPS_SQL = (f"SELECT source_file, evaluation_id, evaluation_start_timestamp, "
+                         f"evaluation_submit_timestamp, evaluation_acknowledged_timestamp "
+                         f"FROM ({EVALUATION_METADATA_SQL}) AS typed")
+
+# DuckDB statement of latest_evaluations.
+LATEST_EVALUATIONS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY evaluation_id ORDER BY
+      evaluation_submit_timestamp DESC NULLS LAST, evaluation_start_timestamp DESC NULLS LAST,
+      year DESC NULLS LAST, month DESC NULLS LAST, day DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+  FROM ({EVALUATION_METADATA_SQL}) AS typed WHERE evaluation_id IS NOT NULL) AS ranked
+WHERE rn = 1
+"""

@@ -1,12 +1,25 @@
 """Helpers to compare Spark results with DuckDB results or plain Python."""
 
 import datetime as dt
+import json
 import math
 
 import duckdb
 
 
+def canonical_json(text: str):
+    """JSON text in a canonical form, so text columns compare by parsed value."""
+    if text[:1] in ("{", "["):
+        try:
+            return json.dumps(json.loads(text), sort_keys=True, ensure_ascii=False)
+        except ValueError:
+            return text
+    return text
+
+
 def normalise(value):
+    if isinstance(value, str):
+        return canonical_json(value)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

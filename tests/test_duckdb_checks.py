@@ -27,6 +27,10 @@ CASES = [
     (raw_zone.source_manifest, raw_zone.SOURCE_MANIFEST_SQL, False),
     (evaluations.lineage_guard, evaluations.LINEAGE_GUARD_SQL, False),
     (evaluations.duplicate_evaluations, evaluations.DUPLICATE_EVALUATIONS_SQL, True),
+    (evaluations.evaluation_metadata, evaluations.EVALUATION_METADATA_SQL, False),
+    (evaluations.evaluation_scores, evaluations.EVALUATION_SCORES_SQL, False),
+    (evaluations.strict_timestamps, evaluations.STRICT_TIMESTAMPS_SQL, False),
+    (evaluations.latest_evaluations, evaluations.LATEST_EVALUATIONS_SQL, False),
     (contacts.contact_scalar_cleaning, contacts.CONTACT_SCALAR_CLEANING_SQL, False),
     (contacts.contact_timestamps, contacts.CONTACT_TIMESTAMPS_SQL, False),
     (contacts.contact_attributes, contacts.CONTACT_ATTRIBUTES_SQL, False),
