@@ -226,7 +226,7 @@ def load_contact_history(spark: SparkSession, root: str, as_of: dt.datetime = se
                  lambda t, b, k: merge.append_versions(t, b, k, plan.UPDATED), as_of)
 
 
-# DuckDB expressions of the column rules, used to check the Spark jobs.
+# DuckDB statements of the contact jobs, used to check the Spark jobs.
 def _duck_text(expr: str) -> str:
     return f"nullif(trim({expr}, ' '), '')"
 
@@ -300,3 +300,18 @@ BATCH_METRICS_CONTACTS_SQL = (
     "AS versions_kept, count(DISTINCT contact_id) AS contacts_kept, "
     "count(*) FILTER (WHERE contact_id IS NOT NULL) - count(DISTINCT contact_id) AS duplicates_removed "
     f"FROM ({_DUCK_VERSIONS}) AS v")
+
+LOCAL_TIMES_SQL = (
+    "SELECT contact_id, source_file, "
+    + ", ".join(f"{c} + INTERVAL 2 HOUR AS {c}" for c in plan.TIMESTAMP_COLUMNS)
+    + f", TIMESTAMP '{settings.AS_OF:%Y-%m-%d %H:%M:%S}' + INTERVAL 2 HOUR AS etl_loaded_timestamp "
+    + f"FROM ({_duck_select(['contact_id', 'source_file'] + plan.TIMESTAMP_COLUMNS)}) AS utc")
+
+HIERARCHY_LEVEL_NAMES_SQL = (
+    "WITH h AS (SELECT source_file, " + _duck_text('"ContactId"') + " AS contact_id, "
+    "CASE WHEN Agent.HierarchyGroups IS NULL THEN NULL ELSE to_json(Agent.HierarchyGroups) END AS groups "
+    "FROM contact_records) SELECT contact_id, source_file, "
+    + ", ".join(_duck_text(f"coalesce(json_extract_string(groups, '$.Level{i}.GroupName'), "
+                           f"json_extract_string(groups, '$[0].Level{i}.GroupName'))") + f" AS {c}"
+                for i, c in enumerate(plan.LEVEL_COLUMNS, start=1))
+    + " FROM h")

@@ -31,6 +31,9 @@ CASES = [
     (evaluations.evaluation_scores, evaluations.EVALUATION_SCORES_SQL, False),
     (evaluations.strict_timestamps, evaluations.STRICT_TIMESTAMPS_SQL, False),
     (evaluations.latest_evaluations, evaluations.LATEST_EVALUATIONS_SQL, False),
+    (contacts.local_times, contacts.LOCAL_TIMES_SQL, False),
+    (lambda spark, root: contacts.hierarchy_levels(spark, root).drop("agent_hierarchy_groups"),
+     contacts.HIERARCHY_LEVEL_NAMES_SQL, False),
     (contacts.contact_scalar_cleaning, contacts.CONTACT_SCALAR_CLEANING_SQL, False),
     (contacts.contact_timestamps, contacts.CONTACT_TIMESTAMPS_SQL, False),
     (contacts.contact_attributes, contacts.CONTACT_ATTRIBUTES_SQL, False),
@@ -46,7 +49,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[getattr(c[0], "__name__", "hierarchy_level_names")
+                                                         .replace("<lambda>", "hierarchy_level_names") for c in CASES])
 def test_job_matches_duckdb(spark, data_dir, folder, job, sql, ordered):
     root = f"{data_dir}/{folder}"
     got = spark_rows(job(spark, root))
