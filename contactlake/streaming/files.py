@@ -18,9 +18,16 @@ from contactlake.sources.documents import DOCUMENT_SCHEMA
 from contactlake.sources.tables import ZONE_PARTITIONS
 
 
-def document_stream(spark: SparkSession, folder: str, glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New ``(source_file, body)`` Parquet files under ``folder`` matching ``glob``, as a stream."""
+def document_stream(spark: SparkSession, folder: str, glob: str, max_files_per_trigger: int | None = None,
+                    recursive: bool = False) -> DataFrame:
+    """New ``(source_file, body)`` Parquet files under ``folder`` matching ``glob``, as a stream.
+
+    With ``recursive`` files in sub-folders (for example one per delivery) are
+    found too.
+    """
     reader = spark.readStream.schema(DOCUMENT_SCHEMA).option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

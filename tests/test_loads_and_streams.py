@@ -93,3 +93,26 @@ def test_stream_contacts_merge_equals_batch_load(spark, data_dir):
     streamed = streams.stream_contacts_merge(spark, root).select("contact_id", "last_update_timestamp")
     batch = contacts.load_contacts(spark, root).select("contact_id", "last_update_timestamp")
     assert as_multiset(spark_rows(streamed)) == as_multiset(spark_rows(batch))
+
+
+def test_late_file_is_picked_up_once(spark, data_dir):
+    from contactlake.plans.zone import read_zone
+    from contactlake.streaming import files
+    docs = spark.read.parquet(f"{data_dir}/odd/evaluation_documents.parquet")
+    early = docs.filter("source_file < 'ce-raw/2024/05/16'")
+    late = docs.filter("source_file >= 'ce-raw/2024/05/16'")
+    work = new_work_folder(spark, "late-file")
+    early.write.parquet(f"{work}/incoming/batch-1")
+
+    def run():
+        query = files.start_preprocess(files.document_stream(spark, f"{work}/incoming", "*.parquet", recursive=True),
+                                       eval_plan.preprocess, f"{work}/zone", f"{work}/checkpoint")
+        query.awaitTermination()
+        return read_zone(spark, f"{work}/zone", eval_plan.ZONE_COLUMNS)
+
+    first = spark_rows(run())
+    assert as_multiset(first) == as_multiset(spark_rows(eval_plan.preprocess(early)))
+    late.write.parquet(f"{work}/incoming/batch-2")
+    second = spark_rows(run())
+    assert as_multiset(second) == as_multiset(spark_rows(eval_plan.preprocess(docs)))
+    assert as_multiset(spark_rows(run())) == as_multiset(second)
