@@ -1,10 +1,9 @@
 """Warehouse audit log: statement text, users, sessions and transactions.
 
 The log stores each statement's SQL in fixed-width chunks, in no particular
-row order.  Reassembly groups the chunks of one statement (the group is one
-statement, bounded by its own length), sorts them by sequence and joins the
-trimmed chunks, the same lossy rule the warehouse's own reconstruction uses:
-spaces that fall at a chunk edge are lost.
+row order.  Reassembly sorts the chunks of each statement by sequence and
+joins the trimmed chunks, the same lossy rule the warehouse's own
+reconstruction uses: spaces that fall at a chunk edge are lost.
 """
 
 from __future__ import annotations
@@ -14,13 +13,20 @@ from pyspark.sql import functions as F
 
 
 def reassemble_text(chunks: DataFrame, key: str = "query", seq: str = "sequence", text: str = "text",
-                    out: str = "full_sql") -> DataFrame:
+                    out: str = "full_sql", block_size: int = 1024) -> DataFrame:
     """One row per statement with its chunks trimmed and joined in sequence order.
 
-    Repeated copies of a chunk count once.
+    Repeated copies of a chunk count once.  The text is built in two levels so
+    that no task collects an unbounded group: runs of ``block_size``
+    consecutive chunks are joined first (in parallel, even within one very
+    long statement), then the blocks of each statement are joined in order.
     """
+    block = F.floor(F.col(seq) / F.lit(block_size)).alias("__block")
     parts = F.array_sort(F.collect_set(F.struct(F.col(seq).alias("s"), F.trim(F.col(text)).alias("t"))))
-    return chunks.groupBy(key).agg(F.array_join(F.transform(parts, lambda p: p["t"]), "").alias(out))
+    blocks = (chunks.groupBy(F.col(key), block)
+              .agg(F.array_join(F.transform(parts, lambda p: p["t"]), "").alias("__text")))
+    ordered = F.array_sort(F.collect_list(F.struct(F.col("__block").alias("b"), F.col("__text").alias("t"))))
+    return blocks.groupBy(key).agg(F.array_join(F.transform(ordered, lambda p: p["t"]), "").alias(out))
 
 
 def attribute_activity(log: DataFrame, users: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -120,3 +120,16 @@ def test_lookback_rejects_negative():
 def test_local_today_in_johannesburg():
     from contactlake.sources.partitions import local_today
     assert local_today(dt.datetime(2024, 5, 19, 22, 30), "Africa/Johannesburg") == dt.date(2024, 5, 20)
+
+
+def test_reassemble_text_in_blocks_matches_one_pass(spark):
+    from contactlake.operators.audit import reassemble_text
+    # Made-up statement text split into padded chunks, stored out of order and with one repeated chunk.
+    text = "SELECT " + ", ".join(f"col_{i}" for i in range(300)) + " FROM t"
+    chunks = [(7, i, text[i * 20:(i + 1) * 20].ljust(20)) for i in range((len(text) + 19) // 20)]
+    rows = list(reversed(chunks)) + [chunks[3], (8, 0, "  DROP TABLE x;  ")]
+    df = spark.createDataFrame(rows, "query bigint, sequence int, text string")
+    want = {7: "".join(c[2].strip() for c in chunks), 8: "DROP TABLE x;"}
+    for block_size in (1, 3, 1024):
+        got = {r["query"]: r["full_sql"] for r in reassemble_text(df, block_size=block_size).collect()}
+        assert got == want
