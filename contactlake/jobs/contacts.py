@@ -148,25 +148,24 @@ def trace_contact(spark: SparkSession, root: str, contact_id: str = settings.TRA
                   as_of: dt.datetime = settings.AS_OF) -> DataFrame:
     """One contact's rows at each stage: source, flattened, deduplicated, latest.
 
-    The contact is selected on the raw rows first, so only its versions are
-    flattened and ranked.
+    The contact is selected on the raw rows first, its versions are flattened
+    and ranked once, and every row is then listed under each stage it reaches.
     """
     wanted = contact_id.strip()
     raw = _records(spark, root)
     key_col, _ = resolve_path(raw.schema, "ContactId")
     mine = raw.filter(clean_text(key_col) == F.lit(wanted)) if key_col is not None else raw.limit(0)
-    flat = plan.flatten_contacts(mine, as_of)
-    stages = [("source", flat), ("flattened", flat.filter(F.col("contact_id") == wanted)),
-              ("deduplicated", plan.dedupe_complete_versions(flat)), ("latest", plan.latest_contacts(flat))]
-    out = None
-    for order, (stage, frame) in enumerate(stages):
-        part = frame.select(F.lit(stage).alias("stage"), F.lit(order).alias("__stage_order"), "contact_id",
-                            "last_update_timestamp", "source_file",
-                            plan.completeness_score(frame).cast("int").alias("completeness_score"))
-        out = part if out is None else out.unionByName(part)
-    return (out.orderBy("__stage_order", F.col("last_update_timestamp").desc_nulls_last(),
-                        F.col("source_file").desc_nulls_last())
-            .drop("__stage_order"))
+    ranked = plan.stage_ranks(plan.flatten_contacts(mine, as_of))
+    stages = F.array(F.lit(0), F.lit(1), F.when(F.col("is_kept_version"), F.lit(2)),
+                     F.when(F.col("is_latest"), F.lit(3)))
+    names = F.element_at(F.array(*[F.lit(s) for s in ("source", "flattened", "deduplicated", "latest")]),
+                         F.col("__stage") + 1)
+    listed = ranked.select(F.explode(stages).alias("__stage"), "contact_id", "last_update_timestamp",
+                           "source_file", "completeness_score").filter(F.col("__stage").isNotNull())
+    return (listed.orderBy("__stage", F.col("last_update_timestamp").desc_nulls_last(),
+                           F.col("source_file").desc_nulls_last())
+            .select(names.alias("stage"), "contact_id", "last_update_timestamp", "source_file",
+                    "completeness_score"))
 
 
 def contact_chains(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,10 @@ on the way (to label cycles) and how many of those steps moved to a different
 contact.  A contact without a usable link points to itself, so chain ends are
 fixed points.
 
-Each level is checkpointed to the shared checkpoint folder: the self-join
-would otherwise double the lineage at every level.
+Each level is written as a Parquet table under the shared checkpoint folder
+and read back: the self-join would otherwise double the lineage at every
+level, and a written level is computed exactly once and survives the loss
+of the executors that computed it.
 
 If no real cycle exists, the walk stops as soon as every pointer sits on a
 chain end.  Cycles (including a contact that names itself) never settle, so
@@ -23,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactlake.session import new_work_folder
+
 
 def _level0(nodes: DataFrame) -> DataFrame:
     ids = nodes.select(F.col("id").alias("__target"))
@@ -62,21 +66,23 @@ def chain_roots(contacts: DataFrame, key: str = "contact_id", prev: str = "previ
     a contact already on the path, root is NULL and depth is the number of
     distinct contacts on the path minus one.
     """
+    spark = contacts.sparkSession
+    work = new_work_folder(spark, "contact-chains")
     nodes = contacts.select(F.col(key).alias("id"), F.col(prev).alias("prev")).filter(F.col("id").isNotNull())
-    level = _level0(nodes).checkpoint()
+    level = _materialise(_level0(nodes), f"{work}/level-0")
     fixed = level.filter(F.col("jump") == F.col("id")).select(F.col("id").alias("__fixed"))
-    total = level.count()
     levels = [level]
-    span = 1
+    span, total = 1, None
     while True:
         # Settled when every pointer sits on a contact that points to itself:
         # a chain end, or a contact that names itself.
         unsettled = level.join(fixed, F.col("jump") == F.col("__fixed"), "left_anti").limit(1).count()
         if unsettled == 0:
             return _settled_result(level)
+        total = level.count() if total is None else total
         if span >= total:
-            return _cyclic_result(levels)
-        level = _double(level).checkpoint()
+            return _cyclic_result(levels, work)
+        level = _materialise(_double(level), f"{work}/level-{len(levels)}")
         levels.append(level)
         span *= 2
 
@@ -89,7 +95,12 @@ def _settled_result(level: DataFrame) -> DataFrame:
                       F.col("moves").cast("int").alias("depth"))
 
 
-def _cyclic_result(levels: list[DataFrame]) -> DataFrame:
+def _materialise(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _cyclic_result(levels: list[DataFrame], work: str) -> DataFrame:
     top = levels[-1]
     on_cycle = top.select(F.col("jump").alias("cid")).distinct()
     labels = top.join(on_cycle, top["id"] == on_cycle["cid"], "inner").select(F.col("id").alias("cid"), "low")
@@ -97,11 +108,11 @@ def _cyclic_result(levels: list[DataFrame]) -> DataFrame:
     # Steps before entering the cycle: one doubling pass over the stored levels.
     flags = levels[0].join(on_cycle, levels[0]["id"] == on_cycle["cid"], "left") \
         .select("id", F.col("cid").isNull().cast("long").alias("tail"))
-    for lvl in levels[:-1]:
+    for k, lvl in enumerate(levels[:-1]):
         hop = lvl.select("id", "jump").join(flags.select(F.col("id").alias("__j"), F.col("tail").alias("__t")),
                                             F.col("jump") == F.col("__j"), "inner")
-        flags = flags.join(hop.select("id", "__t"), "id").select("id", (F.col("tail") + F.col("__t")).alias("tail")) \
-            .checkpoint()
+        flags = _materialise(flags.join(hop.select("id", "__t"), "id")
+                             .select("id", (F.col("tail") + F.col("__t")).alias("tail")), f"{work}/tail-{k}")
     entry = top.select("id", F.col("jump").alias("entry"), "is_end")
     entry = entry.join(labels, entry["entry"] == labels["cid"], "inner").join(sizes, "low")
     entry = entry.join(levels[0].select(F.col("id").alias("__e"), F.col("is_end").alias("__entry_is_end")),

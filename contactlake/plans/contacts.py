@@ -14,7 +14,7 @@ import datetime as dt
 import functools
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -293,11 +293,16 @@ def _projection(schema_json: str, loaded_at: dt.datetime, wanted: tuple[str, ...
     return tuple(maps), tuple(_column(schema, s, loaded_at) for s in specs)
 
 
-def completeness_score(df: DataFrame) -> Column:
+def completeness_score_of() -> Column:
     """0-6: how many of the agent and queue fields are present after cleaning."""
     return sum((F.col(c).isNotNull().cast("int") for c in COMPLETENESS_FIELDS), F.lit(0))
 
 
+def completeness_score(df: DataFrame) -> Column:
+    """The completeness score over ``df``'s flattened columns."""
+    return completeness_score_of()
+
+
 def dedupe_versions(flat: DataFrame) -> DataFrame:
     """One row per ``(contact_id, last_update_timestamp)``, by latest file and
     then latest load, without regard to completeness.  Distinct versions
@@ -309,15 +314,24 @@ def dedupe_versions(flat: DataFrame) -> DataFrame:
     return keep_first(keyed, [KEY, UPDATED], order).select(*cols)
 
 
+def complete_version_order(cols: list[str]) -> list[Column]:
+    """Ranking among copies of one version: most complete, latest file, latest load."""
+    return [completeness_score_of().desc(), F.col("source_file").desc_nulls_last(),
+            F.col(LOADED).desc_nulls_last(), cheap_tiebreak([c for c in cols if c != LOADED]).desc()]
+
+
+def latest_version_order(cols: list[str]) -> list[Column]:
+    """Ranking among all versions of one contact: latest update (NULLs last),
+    then as among copies of one version."""
+    return [F.col(UPDATED).desc_nulls_last()] + complete_version_order(cols)
+
+
 def dedupe_complete_versions(flat: DataFrame) -> DataFrame:
     """One row per ``(contact_id, last_update_timestamp)``: the most complete
     version, then the latest file, then the latest load.  Distinct versions
     survive and NULL update times form one group."""
     cols = flat.columns
-    keyed = drop_missing_keys(flat, KEY)
-    order = [completeness_score(keyed).desc(), F.col("source_file").desc_nulls_last(),
-             F.col(LOADED).desc_nulls_last(), cheap_tiebreak([c for c in cols if c != LOADED]).desc()]
-    return keep_first(keyed, [KEY, UPDATED], order).select(*cols)
+    return keep_first(drop_missing_keys(flat, KEY), [KEY, UPDATED], complete_version_order(cols)).select(*cols)
 
 
 def latest_contacts(flat: DataFrame) -> DataFrame:
@@ -328,11 +342,19 @@ def latest_contacts(flat: DataFrame) -> DataFrame:
     fused into a single window, so it costs one exchange instead of two.
     """
     cols = flat.columns
+    return keep_first(drop_missing_keys(flat, KEY), [KEY], latest_version_order(cols)).select(*cols)
+
+
+def stage_ranks(flat: DataFrame) -> DataFrame:
+    """Every flattened row with its completeness score and two flags: whether it
+    is the kept copy of its version, and whether it is the contact's latest
+    version.  Both rankings come from one pass over the rows."""
+    cols = flat.columns
     keyed = drop_missing_keys(flat, KEY)
-    order = [F.col(UPDATED).desc_nulls_last(), completeness_score(keyed).desc(),
-             F.col("source_file").desc_nulls_last(), F.col(LOADED).desc_nulls_last(),
-             cheap_tiebreak([c for c in cols if c != LOADED]).desc()]
-    return keep_first(keyed, [KEY], order).select(*cols)
+    version_rank = F.row_number().over(Window.partitionBy(KEY, UPDATED).orderBy(*complete_version_order(cols)))
+    latest_rank = F.row_number().over(Window.partitionBy(KEY).orderBy(*latest_version_order(cols)))
+    return keyed.select(*cols, completeness_score_of().cast("int").alias("completeness_score"),
+                        (version_rank == 1).alias("is_kept_version"), (latest_rank == 1).alias("is_latest"))
 
 
 def to_local_times(flat: DataFrame, tz: str, columns: list[str]) -> DataFrame:

@@ -143,3 +143,21 @@ def test_local_time_load_shifts_times(spark, data_dir):
     for k in shifted:
         if utc[k]["etl_loaded_timestamp"] == AS_OF:
             assert local[k]["initiation_timestamp"] - utc[k]["initiation_timestamp"] == dt.timedelta(hours=2)
+
+
+def test_trace_contact_equals_stage_by_stage(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        root = f"{data_dir}/{folder}"
+        flat = jobs.flatten_contacts(spark, root)
+        wanted = jobs.settings.TRACE_CONTACT_ID
+        mine = flat.filter(F.col("contact_id") == wanted)
+        stages = [("source", mine), ("flattened", mine), ("deduplicated", plan.dedupe_complete_versions(mine)),
+                  ("latest", plan.latest_contacts(mine))]
+        want = []
+        for stage, frame in stages:
+            want += [(stage, r["contact_id"], r["last_update_timestamp"], r["source_file"], r["score"])
+                     for r in frame.select("*", plan.completeness_score(frame).alias("score")).collect()]
+        got = [tuple(r) for r in jobs.trace_contact(spark, root).collect()]
+        assert sorted(map(str, got)) == sorted(map(str, want))
+        order = {"source": 0, "flattened": 1, "deduplicated": 2, "latest": 3}
+        assert [order[r[0]] for r in got] == sorted(order[r[0]] for r in got)
