@@ -12,14 +12,14 @@ from contactlake.operators import merge
 from contactlake.plans import analyses as plan
 from contactlake.plans.loading import document_batch_metrics, staged_load
 from contactlake.plans.zone import read_zone, run_preprocess, zone_schema
-from contactlake.session import new_work_folder, read_table
+from contactlake.session import new_work_folder, read_table, spread_small_scan
 from contactlake.sources import documents, partitions, tables
 
 DOCUMENTS = "analysis_documents"
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, DOCUMENTS)
+    return spread_small_scan(read_table(spark, root, DOCUMENTS))
 
 
 def _typed(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF) -> DataFrame:
