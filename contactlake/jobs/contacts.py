@@ -26,8 +26,12 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _flat(spark: SparkSession, root: str, columns: list[str] | None = None,
-          as_of: dt.datetime = settings.AS_OF) -> DataFrame:
-    return plan.flatten_contacts(spread_small_scan(_records(spark, root)), as_of, columns)
+          as_of: dt.datetime = settings.AS_OF, version_hash: bool = False) -> DataFrame:
+    return plan.flatten_contacts(spread_small_scan(_records(spark, root)), as_of, columns, version_hash)
+
+
+def _ranked_columns(df: DataFrame) -> DataFrame:
+    return df.select(*plan.CONTACT_COLUMN_NAMES)
 
 
 def flatten_contacts(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF) -> DataFrame:
@@ -37,12 +41,12 @@ def flatten_contacts(spark: SparkSession, root: str, as_of: dt.datetime = settin
 
 def dedupe_complete_versions(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF) -> DataFrame:
     """The most complete version per (contact, update time)."""
-    return plan.dedupe_complete_versions(_flat(spark, root, as_of=as_of))
+    return _ranked_columns(plan.dedupe_complete_versions(_flat(spark, root, as_of=as_of, version_hash=True)))
 
 
 def latest_contacts(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF) -> DataFrame:
     """The current state of every contact: one row per contact_id."""
-    return plan.latest_contacts(_flat(spark, root, as_of=as_of))
+    return _ranked_columns(plan.latest_contacts(_flat(spark, root, as_of=as_of, version_hash=True)))
 
 
 def contact_scalar_cleaning(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +159,7 @@ def trace_contact(spark: SparkSession, root: str, contact_id: str = settings.TRA
     raw = _records(spark, root)
     key_col, _ = resolve_path(raw.schema, "ContactId")
     mine = raw.filter(clean_text(key_col) == F.lit(wanted)) if key_col is not None else raw.limit(0)
-    ranked = plan.stage_ranks(plan.flatten_contacts(spread_small_scan(mine), as_of))
+    ranked = plan.stage_ranks(plan.flatten_contacts(spread_small_scan(mine), as_of, version_hash=True))
     stages = F.array(F.lit(0), F.lit(1), F.when(F.col("is_kept_version"), F.lit(2)),
                      F.when(F.col("is_latest"), F.lit(3)))
     names = F.element_at(F.array(*[F.lit(s) for s in ("source", "flattened", "deduplicated", "latest")]),
@@ -170,7 +174,7 @@ def trace_contact(spark: SparkSession, root: str, contact_id: str = settings.TRA
 
 def contact_chains(spark: SparkSession, root: str) -> DataFrame:
     """Each current contact's chain root and depth along previous-contact links."""
-    current = plan.latest_contacts(_flat(spark, root))
+    current = plan.latest_contacts(_flat(spark, root, version_hash=True))
     return chain_roots(current.select("contact_id", "previous_contact_id"))
 
 
@@ -182,10 +186,11 @@ def _load(spark: SparkSession, root: str, purpose: str, dedupe, rule, as_of: dt.
     raw = _records(spark, root)
     if lookback is not None:
         raw = raw.filter(lookback)
-    typed = plan.flatten_contacts(spread_small_scan(raw), as_of)
+    typed = plan.flatten_contacts(spread_small_scan(raw), as_of, version_hash=True)
     if tz:
         typed = plan.to_local_times(typed, tz, plan.LOCAL_TIME_COLUMNS)
-    result = staged_load(spark, typed, plan.KEY, dedupe, rule, f"{work}/staging", f"{work}/target")
+    result = staged_load(spark, typed, plan.KEY, lambda batch: _ranked_columns(dedupe(batch)), rule,
+                         f"{work}/staging", f"{work}/target")
     return result.target.select(*plan.CONTACT_COLUMN_NAMES)
 
 

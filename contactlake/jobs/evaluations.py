@@ -128,7 +128,7 @@ def evaluated_contacts(spark: SparkSession, root: str) -> DataFrame:
     evaluations = plan.latest_evaluations(_parsed(spark, root)).select(
         "evaluation_id", "contact_id", "evaluation_score_percentage", "evaluation_submit_timestamp")
     flat = contact_plan.flatten_contacts(spread_small_scan(read_table(spark, root, "contact_records")),
-                                         settings.AS_OF)
+                                         settings.AS_OF, version_hash=True)
     current = contact_plan.latest_contacts(flat).select(
         F.col("contact_id").alias("__contact"), "channel", "queue_name", "agent_username", "initiation_timestamp")
     out_cols = ["evaluation_id", "contact_id", "evaluation_score_percentage", "evaluation_submit_timestamp",

@@ -72,7 +72,7 @@ def stream_contacts_merge(spark: SparkSession, root: str) -> DataFrame:
     stream = (spark.readStream.schema(records.schema).option("pathGlobFilter", "contact_records*.parquet")
               .option("maxFilesPerTrigger", 1).parquet(root))
     _run_twice(lambda: incremental.start_load(
-        stream, lambda batch: contact_plan.flatten_contacts(batch, settings.AS_OF), contact_plan.KEY,
-        contact_plan.latest_contacts, lambda t, b, k: merge.merge_newer(t, b, k, contact_plan.UPDATED),
+        stream, lambda batch: contact_plan.flatten_contacts(batch, settings.AS_OF, version_hash=True),
+        contact_plan.KEY, lambda batch: contact_plan.latest_contacts(batch).select(*contact_plan.CONTACT_COLUMN_NAMES), lambda t, b, k: merge.merge_newer(t, b, k, contact_plan.UPDATED),
         f"{work}/staging", f"{work}/target", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/target").select(*contact_plan.CONTACT_COLUMN_NAMES)

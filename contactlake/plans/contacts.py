@@ -190,6 +190,9 @@ COMPLETENESS_FIELDS = ["agent_arn", "agent_username", "agent_routing_profile_nam
 
 HIERARCHY_PATH = "Agent.HierarchyGroups"
 
+# Column holding the raw-record hash used as the final tie-break of rankings.
+VERSION_HASH = "__version_hash"
+
 _ATTRS, _CALL_DATA, _TAGS = "__attributes", "__call_data", "__tags"
 
 
@@ -259,11 +262,16 @@ def _column(schema: StructType, spec, loaded_at) -> Column:
 
 
 def flatten_contacts(records: DataFrame, loaded_at: dt.datetime,
-                     columns: list[str] | None = None) -> DataFrame:
+                     columns: list[str] | None = None, version_hash: bool = False) -> DataFrame:
     """Raw contact records to warehouse rows, one per input row, in DDL order.
 
     ``columns`` restricts the output to a subset (in DDL order); Catalyst
-    then reads only the nested fields those columns need.
+    then reads only the nested fields those columns need.  ``version_hash``
+    adds ``VERSION_HASH``, a 64-bit hash of the whole raw record that the
+    version rankings use as their final tie-break; because it is computed
+    from the raw record, a ranking does not force every parsed column to be
+    computed, and jobs that keep a few columns of the winning version parse
+    only those.
     """
     schema = records.schema
     wanted = tuple(c for c in CONTACT_COLUMN_NAMES if columns is None or c in set(columns))
@@ -271,7 +279,17 @@ def flatten_contacts(records: DataFrame, loaded_at: dt.datetime,
     source = records.withColumns(dict(maps)) if maps else records
     if maps:
         source = source.withColumn(_CALL_DATA, F.from_json(map_value(F.col(_ATTRS), "callData"), STRING_MAP))
-    return source.select(*projection)
+    extra = [raw_record_hash(schema).alias(VERSION_HASH)] if version_hash else []
+    return source.select(*projection, *extra)
+
+
+def raw_record_hash(schema: StructType) -> Column:
+    """xxhash64 of every raw top-level field (maps hashed through their JSON text)."""
+    parts = []
+    for field in schema.fields:
+        col = F.col(f"`{field.name}`")
+        parts.append(F.to_json(col) if isinstance(field.dataType, MapType) else col)
+    return F.xxhash64(*parts)
 
 
 @functools.lru_cache(maxsize=64)
@@ -309,15 +327,21 @@ def dedupe_versions(flat: DataFrame) -> DataFrame:
     survive and NULL update times form one group."""
     cols = flat.columns
     keyed = drop_missing_keys(flat, KEY)
-    order = [F.col("source_file").desc_nulls_last(), F.col(LOADED).desc_nulls_last(),
-             cheap_tiebreak([c for c in cols if c != LOADED]).desc()]
+    order = [F.col("source_file").desc_nulls_last(), F.col(LOADED).desc_nulls_last(), _tiebreak(cols).desc()]
     return keep_first(keyed, [KEY, UPDATED], order).select(*cols)
 
 
+def _tiebreak(cols: list[str]) -> Column:
+    if VERSION_HASH in cols:
+        return F.col(VERSION_HASH)
+    return cheap_tiebreak([c for c in cols if c != LOADED])
+
+
 def complete_version_order(cols: list[str]) -> list[Column]:
-    """Ranking among copies of one version: most complete, latest file, latest load."""
+    """Ranking among copies of one version: most complete, latest file, latest
+    load, then a hash (of the raw record when the frame carries it)."""
     return [completeness_score_of().desc(), F.col("source_file").desc_nulls_last(),
-            F.col(LOADED).desc_nulls_last(), cheap_tiebreak([c for c in cols if c != LOADED]).desc()]
+            F.col(LOADED).desc_nulls_last(), _tiebreak(cols).desc()]
 
 
 def latest_version_order(cols: list[str]) -> list[Column]:
@@ -353,7 +377,8 @@ def stage_ranks(flat: DataFrame) -> DataFrame:
     keyed = drop_missing_keys(flat, KEY)
     version_rank = F.row_number().over(Window.partitionBy(KEY, UPDATED).orderBy(*complete_version_order(cols)))
     latest_rank = F.row_number().over(Window.partitionBy(KEY).orderBy(*latest_version_order(cols)))
-    return keyed.select(*cols, completeness_score_of().cast("int").alias("completeness_score"),
+    return keyed.select(*[c for c in cols if c != VERSION_HASH],
+                        completeness_score_of().cast("int").alias("completeness_score"),
                         (version_rank == 1).alias("is_kept_version"), (latest_rank == 1).alias("is_latest"))
 
 

@@ -47,10 +47,11 @@ def staged_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Callabl
     """
     metrics = batch_counts(typed, key)
     log.info("load batch counts: %s", metrics)
-    current = tables.read_or_empty(spark, target_path, typed.schema)
+    batch = dedupe(typed.filter(F.col(key).isNotNull()))
+    current = tables.read_or_empty(spark, target_path, batch.schema)
     if metrics["valid_rows"] == 0:
         return LoadResult(current, metrics, False)
-    staged = tables.overwrite_staging(dedupe(typed.filter(F.col(key).isNotNull())), staging_path)
+    staged = tables.overwrite_staging(batch, staging_path)
     if sample is not None:
         log.info("staged sample: %s", [r.asDict() for r in sample(staged).collect()])
     if dry_run:
