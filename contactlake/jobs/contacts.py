@@ -14,9 +14,9 @@ from contactlake.operators.chains import chain_roots
 from contactlake.operators.flatten import resolve_path
 from contactlake.operators.quality import latest_per_key
 from contactlake.plans import contacts as plan
-from contactlake.plans.loading import staged_load
+from contactlake.plans.loading import partitioned_load
 from contactlake.session import new_work_folder, read_table, spread_small_scan
-from contactlake.sources import partitions, tables
+from contactlake.sources import partitions
 
 RECORDS = "contact_records"
 
@@ -178,19 +178,29 @@ def contact_chains(spark: SparkSession, root: str) -> DataFrame:
     return chain_roots(current.select("contact_id", "previous_contact_id"))
 
 
+# Partition of the contact table: the start date of a contact's first load.
+PARTITION = "partition_date"
+
+
+def _start_date(rows: DataFrame) -> Column:
+    return F.coalesce(F.date_format("initiation_timestamp", "yyyy-MM-dd"), F.lit("undated"))
+
+
 def _load(spark: SparkSession, root: str, purpose: str, dedupe, rule, as_of: dt.datetime,
           lookback: Column | None = None, tz: str | None = None) -> DataFrame:
+    """Load raw versions into a copy of the loaded table, partitioned by start
+    date so a batch rewrites only the partitions it touches."""
     work = new_work_folder(spark, purpose)
     loaded = read_table(spark, root, "contact_table").select(*plan.CONTACT_COLUMN_NAMES)
-    tables.overwrite_staging(loaded, f"{work}/target")
+    loaded.withColumn(PARTITION, _start_date(loaded)).write.partitionBy(PARTITION).parquet(f"{work}/target")
     raw = _records(spark, root)
     if lookback is not None:
         raw = raw.filter(lookback)
     typed = plan.flatten_contacts(spread_small_scan(raw), as_of, version_hash=True)
     if tz:
         typed = plan.to_local_times(typed, tz, plan.LOCAL_TIME_COLUMNS)
-    result = staged_load(spark, typed, plan.KEY, lambda batch: _ranked_columns(dedupe(batch)), rule,
-                         f"{work}/staging", f"{work}/target")
+    result = partitioned_load(spark, typed, plan.KEY, lambda batch: _ranked_columns(dedupe(batch)), rule,
+                              f"{work}/staging", f"{work}/target", PARTITION, _start_date)
     return result.target.select(*plan.CONTACT_COLUMN_NAMES)
 
 

@@ -11,10 +11,10 @@ from contactlake.jobs import settings
 from contactlake.operators import merge, quality
 from contactlake.plans import contacts as contact_plan
 from contactlake.plans import evaluations as plan
-from contactlake.plans.loading import document_batch_metrics, staged_load
+from contactlake.plans.loading import document_batch_metrics, partitioned_load
 from contactlake.plans.zone import read_zone, run_preprocess, zone_schema
 from contactlake.session import new_work_folder, read_table, spread_small_scan
-from contactlake.sources import documents, partitions, tables
+from contactlake.sources import partitions, tables
 
 DOCUMENTS = "evaluation_documents"
 
@@ -98,11 +98,20 @@ def load_evaluations_insert_only(spark: SparkSession, root: str) -> DataFrame:
     return merge.insert_new(target, batch, plan.KEY)
 
 
+# Partition of the evaluation table: the folder date of an evaluation's first load.
+PARTITION = "partition_date"
+
+
+def _first_folder_date(rows: DataFrame):
+    return F.concat_ws("-", F.col("year"), F.col("month"), F.col("day"))
+
+
 def run_load(spark: SparkSession, zone: DataFrame, work: str, as_of: dt.datetime) -> DataFrame:
-    """Typed zone rows deduplicated, staged and upserted into ``work/target``."""
+    """Typed zone rows deduplicated, staged and upserted into ``work/target``,
+    rewriting only the target partitions the batch touches."""
     typed = plan.parse(zone, as_of)
-    result = staged_load(spark, typed, plan.KEY, plan.latest_evaluations, merge.upsert,
-                         f"{work}/staging", f"{work}/target")
+    result = partitioned_load(spark, typed, plan.KEY, plan.latest_evaluations, merge.upsert,
+                              f"{work}/staging", f"{work}/target", PARTITION, _first_folder_date)
     return result.target
 
 

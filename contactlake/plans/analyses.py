@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.functions import clean_text, instant_literal, map_value_ignore_case, repair_utf8, row_fingerprint
-from contactlake.functions.json import STRING_MAP
 from contactlake.operators.dedupe import drop_missing_keys, keep_first
 from contactlake.sources.documents import accepted_documents
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from contactlake.functions import (cheap_tiebreak, choice_double, clean_text, instant_literal,
                                    lenient_boolean, lenient_integer, map_value_ignore_case,
                                    plain_double, row_fingerprint, strict_instant)
-from contactlake.functions.json import STRING_MAP
 from contactlake.operators.dedupe import drop_missing_keys, keep_first
 from contactlake.sources.documents import accepted_documents
 

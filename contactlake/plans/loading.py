@@ -12,8 +12,9 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from contactlake.sources import documents, tables
 
@@ -64,6 +65,49 @@ def staged_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Callabl
     return LoadResult(target, metrics, True)
 
 
+def with_partition(schema: StructType, partition_by: str) -> StructType:
+    """``schema`` with the string partition column last."""
+    return StructType([f for f in schema.fields if f.name != partition_by] + [StructField(partition_by, StringType())])
+
+
+def partitioned_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Callable[[DataFrame], DataFrame],
+                     rule: Callable[[DataFrame, DataFrame, str], DataFrame], staging_path: str, target_path: str,
+                     partition_by: str, new_partition: Callable[[DataFrame], Column],
+                     insert_only: bool = False) -> LoadResult:
+    """A staged load whose publish rewrites only the partitions the batch touches.
+
+    The target is partitioned by ``partition_by``, a value that stays with a
+    key once it is first loaded: a batch row for a known key goes to that
+    key's partition, a new key gets ``new_partition`` of its row.  Updates
+    therefore never move a key, every touched partition still holds all its
+    other rows, and partitions the batch does not touch are not rewritten.
+    The list of touched partition values is collected to the driver; it is
+    bounded by the partitions of one batch (folder days, say), not by rows.
+    """
+    metrics = batch_counts(typed, key)
+    log.info("load batch counts: %s", metrics)
+    batch = dedupe(typed.filter(F.col(key).isNotNull()))
+    schema = with_partition(batch.schema, partition_by)
+    current = tables.read_or_empty(spark, target_path, schema)
+    if metrics["valid_rows"] == 0:
+        return LoadResult(current, metrics, False)
+    staged = tables.overwrite_staging(batch, staging_path)
+    known = (current.select(key, partition_by).join(staged.select(key), key, "left_semi")
+             .groupBy(key).agg(F.min(partition_by).alias("__known")))
+    placed = (staged.join(known, key, "left")
+              .withColumn(partition_by, F.coalesce(F.col("__known"), new_partition(staged).cast("string")))
+              .drop("__known").select(*schema.names))
+    touched = [r[0] for r in placed.select(partition_by).distinct().collect()]
+    if insert_only:
+        fresh = placed.join(current.select(key), key, "left_anti").select(*schema.names)
+        fresh.write.mode("append").partitionBy(partition_by).parquet(target_path)
+        return LoadResult(spark.read.schema(schema).parquet(target_path), metrics, True)
+    affected = current.filter(tables.in_partitions(partition_by, touched))
+    merged = rule(affected, placed, key).select(*schema.names)
+    target = tables.publish_partitions(merged, target_path, partition_by, schema)
+    return LoadResult(target, metrics, True)
+
+
 def document_batch_metrics(docs: DataFrame, typed: DataFrame, key: str) -> DataFrame:
     """One row of counts for a raw batch: rows read, rows rejected for a missing
     path date, accepted rows without a key, valid rows, distinct keys and the

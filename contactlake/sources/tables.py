@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 ZONE_PARTITIONS = ("year", "month", "day")
@@ -46,6 +47,28 @@ def publish(df: DataFrame, target_path: str) -> DataFrame:
     return spark.read.parquet(target_path)
 
 
+def in_partitions(column: str, values: list) -> Column:
+    """Rows whose partition value is one of ``values`` (prunes the scan)."""
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    return cond | F.col(column).isNull() if None in values else cond
+
+
+def publish_partitions(df: DataFrame, target_path: str, partition_by: str, schema: StructType) -> DataFrame:
+    """Replace only the partitions of the target that ``df`` holds rows for.
+
+    ``df`` is written in full to a sibling copy first (it may read the
+    target), then copied into the target with dynamic partition overwrite, so
+    partitions absent from ``df`` keep their files.
+    """
+    spark = df.sparkSession
+    copy_path = target_path.rstrip("/") + "__publish"
+    df.write.mode("overwrite").partitionBy(partition_by).parquet(copy_path)
+    (spark.read.schema(schema).parquet(copy_path).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(target_path))
+    return spark.read.schema(schema).parquet(target_path)
+
+
 def append_rows(df: DataFrame, target_path: str) -> DataFrame:
     """Add rows to the target table (insert-only rules need no rewrite)."""
     df.write.mode("append").parquet(target_path)

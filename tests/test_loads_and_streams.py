@@ -116,3 +116,43 @@ def test_late_file_is_picked_up_once(spark, data_dir):
     second = spark_rows(run())
     assert as_multiset(second) == as_multiset(spark_rows(eval_plan.preprocess(docs)))
     assert as_multiset(spark_rows(run())) == as_multiset(second)
+
+
+def test_partitioned_load_rewrites_only_touched_partitions(spark, data_dir):
+    import os
+    from pyspark.sql import functions as F
+    from contactlake.jobs import evaluations as jobs
+    from contactlake.plans.loading import partitioned_load
+    root = f"{data_dir}/odd"
+    zone = eval_plan.preprocess(spark.read.parquet(f"{root}/evaluation_documents.parquet"))
+    early = eval_plan.parse(zone.filter("concat(year, month, day) <= '20240515'"), eval_plan_as_of())
+    late = eval_plan.parse(zone.filter("concat(year, month, day) > '20240515'"), eval_plan_as_of())
+    work = new_work_folder(spark, "partitioned-load")
+    target = f"{work}/target"
+
+    def load(batch):
+        return partitioned_load(spark, batch, "evaluation_id", eval_plan.latest_evaluations, merge.upsert,
+                                f"{work}/staging", target, jobs.PARTITION, jobs._first_folder_date).target
+
+    def listing():
+        out = {}
+        for name in os.listdir(target.replace("file:", "")):
+            if name.startswith(jobs.PARTITION + "="):
+                out[name] = sorted(os.listdir(os.path.join(target.replace("file:", ""), name)))
+        return out
+
+    load(early)
+    before = listing()
+    batch_ids = {r[0] for r in eval_plan.latest_evaluations(late).select("evaluation_id").collect()}
+    result = load(late)
+    touched = {f"{jobs.PARTITION}={r[0]}" for r in result.filter(F.col("evaluation_id").isin(list(batch_ids)))
+               .select(jobs.PARTITION).distinct().collect()}
+    after = listing()
+    for name, files in before.items():
+        if name not in touched:
+            assert after[name] == files
+    want = merge.upsert(eval_plan.latest_evaluations(early), eval_plan.latest_evaluations(late), "evaluation_id")
+    got = result.drop(jobs.PARTITION)
+    assert as_multiset(spark_rows(got.select(*want.columns))) == as_multiset(spark_rows(want))
+    keys = [r[0] for r in got.select("evaluation_id").collect()]
+    assert len(keys) == len(set(keys))
