@@ -12,7 +12,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -33,11 +33,36 @@ def batch_counts(typed: DataFrame, key: str) -> dict:
     row = typed.agg(F.count(F.lit(1)).alias("rows_read"),
                     F.count_if(F.col(key).isNull()).alias("missing_keys"),
                     F.count_distinct(F.col(key)).alias("distinct_keys")).first()
-    rows_read, missing, distinct = row["rows_read"], row["missing_keys"], row["distinct_keys"]
+    return _metrics(row["rows_read"], row["missing_keys"], row["distinct_keys"])
+
+
+def _metrics(rows_read: int, missing: int, distinct: int) -> dict:
     return {"rows_read": rows_read, "missing_keys": missing, "valid_rows": rows_read - missing,
             "distinct_keys": distinct, "duplicates_removed": rows_read - missing - distinct}
 
 
+def stage_batch(typed: DataFrame, key: str, dedupe: Callable[[DataFrame], DataFrame],
+                staging_path: str) -> tuple[DataFrame | None, dict]:
+    """Deduplicate the batch into the staging table and count it on the way.
+
+    Rows read and missing keys are gathered with ``observe`` while the staging
+    table is written, and distinct keys are the staged rows (one per key), so
+    the batch is parsed and shuffled once.  An empty batch (no row with a key)
+    is detected by a short-circuiting check and writes nothing.
+    """
+    valid = typed.filter(F.col(key).isNotNull())
+    if valid.isEmpty():
+        return None, batch_counts(typed, key)
+    observation = Observation("load_batch")
+    observed = typed.observe(observation, F.count(F.lit(1)).alias("rows_read"),
+                             F.count_if(F.col(key).isNull()).alias("missing_keys"))
+    staged = tables.overwrite_staging(dedupe(observed.filter(F.col(key).isNotNull())), staging_path)
+    seen = observation.get
+    metrics = _metrics(seen["rows_read"], seen["missing_keys"], staged.count())
+    log.info("load batch counts: %s", metrics)
+    return staged, metrics
+
+
 def staged_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Callable[[DataFrame], DataFrame],
                 rule: Callable[[DataFrame, DataFrame, str], DataFrame], staging_path: str, target_path: str,
                 insert_only: bool = False, sample: Callable[[DataFrame], DataFrame] | None = None,
@@ -46,13 +71,11 @@ def staged_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Callabl
 
     With ``dry_run`` the staging table is filled and the target is left alone.
     """
-    metrics = batch_counts(typed, key)
-    log.info("load batch counts: %s", metrics)
-    batch = dedupe(typed.filter(F.col(key).isNotNull()))
-    current = tables.read_or_empty(spark, target_path, batch.schema)
-    if metrics["valid_rows"] == 0:
+    staged, metrics = stage_batch(typed, key, dedupe, staging_path)
+    schema = staged.schema if staged is not None else dedupe(typed).schema
+    current = tables.read_or_empty(spark, target_path, schema)
+    if staged is None:
         return LoadResult(current, metrics, False)
-    staged = tables.overwrite_staging(batch, staging_path)
     if sample is not None:
         log.info("staged sample: %s", [r.asDict() for r in sample(staged).collect()])
     if dry_run:
@@ -84,14 +107,11 @@ def partitioned_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Ca
     The list of touched partition values is collected to the driver; it is
     bounded by the partitions of one batch (folder days, say), not by rows.
     """
-    metrics = batch_counts(typed, key)
-    log.info("load batch counts: %s", metrics)
-    batch = dedupe(typed.filter(F.col(key).isNotNull()))
-    schema = with_partition(batch.schema, partition_by)
+    staged, metrics = stage_batch(typed, key, dedupe, staging_path)
+    schema = with_partition(staged.schema if staged is not None else dedupe(typed).schema, partition_by)
     current = tables.read_or_empty(spark, target_path, schema)
-    if metrics["valid_rows"] == 0:
+    if staged is None:
         return LoadResult(current, metrics, False)
-    staged = tables.overwrite_staging(batch, staging_path)
     known = (current.select(key, partition_by).join(staged.select(key), key, "left_semi")
              .groupBy(key).agg(F.min(partition_by).alias("__known")))
     placed = (staged.join(known, key, "left")

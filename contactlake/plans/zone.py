@@ -33,24 +33,30 @@ def run_preprocess(docs: DataFrame, preprocess: Callable[[DataFrame], DataFrame]
     """Preprocess ``docs`` and append the accepted rows to the zone.
 
     Rows without a path date are listed in ``<zone>_rejected`` and never
-    written to the zone.  With ``require_lineage`` the run fails before any
-    write when an accepted row has no source file.  Nothing is written when
-    nothing is accepted.  Returns whether zone rows were written.
+    written to the zone.  With ``require_lineage`` a row without a source file
+    fails its task, so the write job aborts before committing anything, in
+    the same pass that writes (no separate counting pass over the raw
+    records).  Nothing is written when nothing is accepted.  Returns whether
+    zone rows were written.
     """
     rows = preprocess(docs)
-    if require_lineage:
-        check = rows.agg(F.count(F.lit(1)).alias("n"),
-                         F.count_if(F.nullif(F.trim("source_file"), F.lit("")).isNull()).alias("missing")).first()
-        if check["missing"]:
-            raise LineageError(f"{check['missing']} accepted rows have no source file; nothing was written")
-        accepted = check["n"]
-    else:
-        accepted = 0 if rows.isEmpty() else 1
+    accepted = not rows.isEmpty()
     rejected = documents.rejected_documents(docs).select("source_file").distinct()
     if not rejected.isEmpty():
         rejected.write.mode("append").parquet(zone_path.rstrip("/") + "_rejected")
         log.info("rejected files without a path date were listed next to the zone")
     if not accepted:
         return False
-    tables.write_partitioned(rows, zone_path)
+    if require_lineage:
+        rows = rows.filter(F.coalesce(F.assert_true(F.nullif(F.trim("source_file"), F.lit("")).isNotNull(),
+                                                    _LINEAGE_MESSAGE), F.lit(True)))
+    try:
+        tables.write_partitioned(rows, zone_path)
+    except Exception as error:
+        if _LINEAGE_MESSAGE in str(error):
+            raise LineageError("an accepted row has no source file; the write was aborted") from error
+        raise
     return True
+
+
+_LINEAGE_MESSAGE = "accepted row without a source file"

@@ -156,3 +156,14 @@ def test_partitioned_load_rewrites_only_touched_partitions(spark, data_dir):
     assert as_multiset(spark_rows(got.select(*want.columns))) == as_multiset(spark_rows(want))
     keys = [r[0] for r in got.select("evaluation_id").collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_observed_counts_equal_a_separate_count(spark, data_dir):
+    from contactlake.plans.loading import batch_counts, stage_batch
+    root = f"{data_dir}/odd"
+    typed = eval_plan.parse(eval_plan.preprocess(spark.read.parquet(f"{root}/evaluation_documents.parquet")),
+                            eval_plan_as_of())
+    work = new_work_folder(spark, "observed-counts")
+    staged, metrics = stage_batch(typed, "evaluation_id", eval_plan.latest_evaluations, f"{work}/staging")
+    assert metrics == batch_counts(typed, "evaluation_id")
+    assert staged.count() == metrics["distinct_keys"]
