@@ -72,10 +72,9 @@ def staged_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Callabl
     With ``dry_run`` the staging table is filled and the target is left alone.
     """
     staged, metrics = stage_batch(typed, key, dedupe, staging_path)
-    schema = staged.schema if staged is not None else dedupe(typed).schema
-    current = tables.read_or_empty(spark, target_path, schema)
     if staged is None:
-        return LoadResult(current, metrics, False)
+        return LoadResult(tables.read_or_empty(spark, target_path, dedupe(typed).schema), metrics, False)
+    current = tables.ensure_table(spark, target_path, staged.schema)
     if sample is not None:
         log.info("staged sample: %s", [r.asDict() for r in sample(staged).collect()])
     if dry_run:
@@ -108,10 +107,11 @@ def partitioned_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Ca
     bounded by the partitions of one batch (folder days, say), not by rows.
     """
     staged, metrics = stage_batch(typed, key, dedupe, staging_path)
-    schema = with_partition(staged.schema if staged is not None else dedupe(typed).schema, partition_by)
-    current = tables.read_or_empty(spark, target_path, schema)
     if staged is None:
-        return LoadResult(current, metrics, False)
+        schema = with_partition(dedupe(typed).schema, partition_by)
+        return LoadResult(tables.read_or_empty(spark, target_path, schema), metrics, False)
+    schema = with_partition(staged.schema, partition_by)
+    current = tables.ensure_table(spark, target_path, schema, partition_by)
     known = (current.select(key, partition_by).join(staged.select(key), key, "left_semi")
              .groupBy(key).agg(F.min(partition_by).alias("__known")))
     placed = (staged.join(known, key, "left")

@@ -32,6 +32,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> DataFrame:
+    """Open the Parquet table at ``path``, creating it empty first if absent.
+
+    The save mode "ignore" leaves an existing table untouched, so no read of a
+    missing folder is ever attempted.
+    """
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def overwrite_staging(df: DataFrame, path: str) -> DataFrame:
     """Empty the staging table and load the batch into it; returns the staged rows."""
     df.write.mode("overwrite").parquet(path)
