@@ -182,7 +182,7 @@ def contact_chains(spark: SparkSession, root: str) -> DataFrame:
 PARTITION = "partition_date"
 
 
-def _start_date(rows: DataFrame) -> Column:
+def start_date(rows: DataFrame) -> Column:
     return F.coalesce(F.date_format("initiation_timestamp", "yyyy-MM-dd"), F.lit("undated"))
 
 
@@ -192,7 +192,7 @@ def _load(spark: SparkSession, root: str, purpose: str, dedupe, rule, as_of: dt.
     date so a batch rewrites only the partitions it touches."""
     work = new_work_folder(spark, purpose)
     loaded = read_table(spark, root, "contact_table").select(*plan.CONTACT_COLUMN_NAMES)
-    loaded.withColumn(PARTITION, _start_date(loaded)).write.partitionBy(PARTITION).parquet(f"{work}/target")
+    loaded.withColumn(PARTITION, start_date(loaded)).write.partitionBy(PARTITION).parquet(f"{work}/target")
     raw = _records(spark, root)
     if lookback is not None:
         raw = raw.filter(lookback)
@@ -200,7 +200,7 @@ def _load(spark: SparkSession, root: str, purpose: str, dedupe, rule, as_of: dt.
     if tz:
         typed = plan.to_local_times(typed, tz, plan.LOCAL_TIME_COLUMNS)
     result = partitioned_load(spark, typed, plan.KEY, lambda batch: _ranked_columns(dedupe(batch)), rule,
-                              f"{work}/staging", f"{work}/target", PARTITION, _start_date)
+                              f"{work}/staging", f"{work}/target", PARTITION, start_date)
     return result.target.select(*plan.CONTACT_COLUMN_NAMES)
 
 

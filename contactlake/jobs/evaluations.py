@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake.jobs import settings
@@ -102,7 +102,7 @@ def load_evaluations_insert_only(spark: SparkSession, root: str) -> DataFrame:
 PARTITION = "partition_date"
 
 
-def _first_folder_date(rows: DataFrame):
+def first_folder_date(rows: DataFrame) -> Column:
     return F.concat_ws("-", F.col("year"), F.col("month"), F.col("day"))
 
 
@@ -111,7 +111,7 @@ def run_load(spark: SparkSession, zone: DataFrame, work: str, as_of: dt.datetime
     rewriting only the target partitions the batch touches."""
     typed = plan.parse(zone, as_of)
     result = partitioned_load(spark, typed, plan.KEY, plan.latest_evaluations, merge.upsert,
-                              f"{work}/staging", f"{work}/target", PARTITION, _first_folder_date)
+                              f"{work}/staging", f"{work}/target", PARTITION, first_folder_date)
     return result.target
 
 

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contactlake.jobs import evaluations as evaluation_jobs
 from contactlake.jobs import settings
 from contactlake.operators import merge
 from contactlake.plans import analyses, evaluations
 from contactlake.plans import contacts as contact_plan
+from contactlake.plans.loading import with_partition
 from contactlake.plans.zone import read_zone, run_preprocess
 from contactlake.session import new_work_folder, read_table
 from contactlake.sources.tables import read_or_empty
@@ -44,7 +46,8 @@ def stream_analysis_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_evaluations_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """New preprocessed evaluation files upserted micro-batch by micro-batch."""
+    """New preprocessed evaluation files upserted micro-batch by micro-batch;
+    each micro-batch rewrites only the target partitions it touches."""
     work = new_work_folder(spark, "evaluation-upsert-stream")
     run_preprocess(read_table(spark, root, "evaluation_documents"), evaluations.preprocess, f"{work}/zone",
                    require_lineage=True)
@@ -52,9 +55,11 @@ def stream_evaluations_upsert(spark: SparkSession, root: str) -> DataFrame:
         incremental.zone_stream(spark, f"{work}/zone", evaluations.ZONE_COLUMNS, max_files_per_trigger=8),
         lambda batch: evaluations.parse(batch, settings.AS_OF), evaluations.KEY,
         evaluations.latest_evaluations, merge.upsert, f"{work}/staging", f"{work}/target",
-        f"{work}/checkpoint"))
+        f"{work}/checkpoint", partition_by=evaluation_jobs.PARTITION,
+        new_partition=evaluation_jobs.first_folder_date))
     empty = evaluations.parse(read_zone(spark, f"{work}/zone", evaluations.ZONE_COLUMNS).limit(0), settings.AS_OF)
-    return read_or_empty(spark, f"{work}/target", empty.schema).select(*evaluations.EVALUATION_COLUMN_NAMES)
+    schema = with_partition(empty.schema, evaluation_jobs.PARTITION)
+    return read_or_empty(spark, f"{work}/target", schema).select(*evaluations.EVALUATION_COLUMN_NAMES)
 
 
 def stream_contacts_merge(spark: SparkSession, root: str) -> DataFrame:

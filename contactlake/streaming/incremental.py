@@ -13,10 +13,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from contactlake.plans.loading import staged_load
+from contactlake.plans.loading import partitioned_load, staged_load
 from contactlake.plans.zone import zone_schema
 
 log = logging.getLogger(__name__)
@@ -34,13 +34,22 @@ def zone_stream(spark: SparkSession, zone_path: str, columns: list[str],
 def start_load(stream: DataFrame, parse: Callable[[DataFrame], DataFrame], key: str,
                dedupe: Callable[[DataFrame], DataFrame], rule, staging_path: str, target_path: str,
                checkpoint: str, insert_only: bool = False, available_now: bool = True,
-               processing_time: str = "30 minutes") -> StreamingQuery:
-    """Start a streaming load: every micro-batch goes through ``staged_load``."""
+               processing_time: str = "30 minutes", partition_by: str | None = None,
+               new_partition: Callable[[DataFrame], Column] | None = None) -> StreamingQuery:
+    """Start a streaming load: every micro-batch goes through a staged load.
+
+    With ``partition_by`` each micro-batch rewrites only the target partitions
+    it touches (see ``partitioned_load``).
+    """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        result = staged_load(spark, parse(batch), key, dedupe, rule, staging_path, target_path,
-                             insert_only=insert_only)
+        if partition_by:
+            result = partitioned_load(spark, parse(batch), key, dedupe, rule, staging_path, target_path,
+                                      partition_by, new_partition, insert_only=insert_only)
+        else:
+            result = staged_load(spark, parse(batch), key, dedupe, rule, staging_path, target_path,
+                                 insert_only=insert_only)
         log.info("micro-batch %s: %s", batch_id, result.metrics)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)

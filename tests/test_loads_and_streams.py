@@ -132,7 +132,7 @@ def test_partitioned_load_rewrites_only_touched_partitions(spark, data_dir):
 
     def load(batch):
         return partitioned_load(spark, batch, "evaluation_id", eval_plan.latest_evaluations, merge.upsert,
-                                f"{work}/staging", target, jobs.PARTITION, jobs._first_folder_date).target
+                                f"{work}/staging", target, jobs.PARTITION, jobs.first_folder_date).target
 
     def listing():
         out = {}
