@@ -111,3 +111,58 @@ def load_analyses_lookback(spark: SparkSession, root: str, as_of: dt.datetime =
 def safe_sample_analyses(spark: SparkSession, root: str) -> DataFrame:
     """A small sample of loaded analyses with operational columns only."""
     return plan.safe_sample(load_analyses(spark, root))
+
+
+def _duck_customer(field: str) -> str:
+    return ("nullif(trim(CASE WHEN json_type(doc, '$.CustomerMetadata') = 'VARCHAR' "
+            f"THEN json_extract_string(json_extract_string(doc, '$.CustomerMetadata'), '$.{field}') "
+            f"ELSE json_extract_string(doc, '$.CustomerMetadata.{field}') END, ' '), '')")
+
+
+def _duck_field(name: str) -> str:
+    source = {f.lower(): f for f in plan.TOP_FIELDS}[name]
+    return f"nullif(trim(json_extract_string(doc, '$.{source}'), ' '), '')"
+
+
+_DUCK_ANALYSIS_DOCS = r"""
+WITH docs AS (
+  SELECT source_file AS path, body::JSON AS doc,
+         regexp_extract(source_file, '/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json$', 1) AS year,
+         regexp_extract(source_file, '/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json$', 2) AS month,
+         regexp_extract(source_file, '/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json$', 3) AS day
+  FROM analysis_documents
+  WHERE source_file LIKE '%.json'
+    AND regexp_matches(source_file, '/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json$')
+    AND NOT regexp_matches(source_file, '(^|/)(pre-processed|processing-failed|redacted|ivr|temporary)/')
+    AND json_valid(body) AND json_type(body) = 'OBJECT')
+"""
+
+# DuckDB statement of analysis_fields.
+ANALYSIS_FIELDS_SQL = _DUCK_ANALYSIS_DOCS + "SELECT " + ", ".join(
+    f"{_duck_customer('InputS3Uri')} AS source_file" if c == "source_file"
+    else f"{_duck_customer('ContactId')} AS contact_id" if c == "contact_id"
+    else f"TIMESTAMPTZ '{settings.AS_OF:%Y-%m-%d %H:%M:%S}+00' AS processed_at" if c == "processed_at"
+    else f"nullif(trim({c}, ' '), '') AS {c}" if c in ("year", "month", "day")
+    else f"{_duck_field(c)} AS {c}"
+    for c in plan.ANALYSIS_COLUMNS) + " FROM docs"
+
+# DuckDB statement of batch_metrics_analyses.
+BATCH_METRICS_ANALYSES_SQL = r"""
+WITH read_rows AS (
+  SELECT regexp_matches(source_file, '/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json$') AS dated,
+         CASE WHEN json_type(body::JSON, '$.CustomerMetadata') = 'VARCHAR'
+              THEN nullif(trim(json_extract_string(json_extract_string(body, '$.CustomerMetadata'), '$.ContactId'), ' '), '')
+              ELSE nullif(trim(json_extract_string(body, '$.CustomerMetadata.ContactId'), ' '), '') END AS contact_id
+  FROM analysis_documents
+  WHERE source_file LIKE '%.json'
+    AND NOT regexp_matches(source_file, '(^|/)(pre-processed|processing-failed|redacted|ivr|temporary)/')
+    AND json_valid(body) AND json_type(body) = 'OBJECT')
+SELECT count(*) AS rows_read,
+       count(*) FILTER (WHERE NOT dated) AS rejected_partitions,
+       count(*) FILTER (WHERE dated AND contact_id IS NULL) AS missing_keys,
+       count(*) FILTER (WHERE dated AND contact_id IS NOT NULL) AS valid_rows,
+       count(DISTINCT contact_id) FILTER (WHERE dated) AS distinct_keys,
+       count(*) FILTER (WHERE dated AND contact_id IS NOT NULL)
+         - count(DISTINCT contact_id) FILTER (WHERE dated) AS duplicates_removed
+FROM read_rows
+"""

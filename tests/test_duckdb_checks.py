@@ -2,7 +2,7 @@
 
 import pytest
 
-from contactlake.jobs import audit, contacts, evaluations, raw_zone, warehouse
+from contactlake.jobs import analyses, audit, contacts, evaluations, raw_zone, warehouse
 from tests.compare import as_multiset, duck_rows, spark_rows
 
 TABLES = ["contact_records", "contact_table", "evaluation_documents", "analysis_documents",
@@ -31,6 +31,8 @@ CASES = [
     (evaluations.evaluation_scores, evaluations.EVALUATION_SCORES_SQL, False),
     (evaluations.strict_timestamps, evaluations.STRICT_TIMESTAMPS_SQL, False),
     (evaluations.latest_evaluations, evaluations.LATEST_EVALUATIONS_SQL, False),
+    (analyses.analysis_fields, analyses.ANALYSIS_FIELDS_SQL, False),
+    (analyses.batch_metrics_analyses, analyses.BATCH_METRICS_ANALYSES_SQL, False),
     (contacts.local_times, contacts.LOCAL_TIMES_SQL, False),
     (lambda spark, root: contacts.hierarchy_levels(spark, root).drop("agent_hierarchy_groups"),
      contacts.HIERARCHY_LEVEL_NAMES_SQL, False),
