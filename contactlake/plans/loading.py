@@ -95,7 +95,7 @@ def with_partition(schema: StructType, partition_by: str) -> StructType:
 def partitioned_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Callable[[DataFrame], DataFrame],
                      rule: Callable[[DataFrame, DataFrame, str], DataFrame], staging_path: str, target_path: str,
                      partition_by: str, new_partition: Callable[[DataFrame], Column],
-                     insert_only: bool = False) -> LoadResult:
+                     insert_only: bool = False, dry_run: bool = False) -> LoadResult:
     """A staged load whose publish rewrites only the partitions the batch touches.
 
     The target is partitioned by ``partition_by``, a value that stays with a
@@ -105,9 +105,10 @@ def partitioned_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Ca
     other rows, and partitions the batch does not touch are not rewritten.
     The list of touched partition values is collected to the driver; it is
     bounded by the partitions of one batch (folder days, say), not by rows.
+    With ``dry_run`` the staging table is filled and the target is left alone.
     """
     staged, metrics = stage_batch(typed, key, dedupe, staging_path)
-    if staged is None:
+    if staged is None or dry_run:
         schema = with_partition(dedupe(typed).schema, partition_by)
         return LoadResult(tables.read_or_empty(spark, target_path, schema), metrics, False)
     schema = with_partition(staged.schema, partition_by)

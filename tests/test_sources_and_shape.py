@@ -102,3 +102,17 @@ def test_dry_run_leaves_target_alone(spark, data_dir):
                          f"{work}/staging", f"{work}/target", dry_run=True)
     assert not result.written and result.target.count() == 0
     assert spark.read.parquet(f"{work}/staging").count() > 0
+
+
+def test_partitioned_dry_run_leaves_target_alone(spark, data_dir):
+    from contactlake.jobs import evaluations as jobs
+    from contactlake.plans.loading import partitioned_load
+    root = f"{data_dir}/odd"
+    typed = eval_plan.parse(eval_plan.preprocess(spark.read.parquet(f"{root}/evaluation_documents.parquet")),
+                            dt.datetime(2024, 5, 31, 23, 59, 59))
+    work = new_work_folder(spark, "partitioned-dry-run")
+    result = partitioned_load(spark, typed, "evaluation_id", eval_plan.latest_evaluations, merge.upsert,
+                              f"{work}/staging", f"{work}/target", jobs.PARTITION, jobs.first_folder_date,
+                              dry_run=True)
+    assert not result.written and result.target.count() == 0
+    assert spark.read.parquet(f"{work}/staging").count() > 0
