@@ -116,3 +116,24 @@ def test_partitioned_dry_run_leaves_target_alone(spark, data_dir):
                               dry_run=True)
     assert not result.written and result.target.count() == 0
     assert spark.read.parquet(f"{work}/staging").count() > 0
+
+
+def test_json_file_stream_reads_each_file_once(spark, raw_tree):
+    from contactlake.plans.zone import read_zone
+    from contactlake.session import pack_small_files
+    from contactlake.streaming import files
+    pack_small_files(spark, 64 * 1024 * 1024, 1024 * 1024)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(64 * 1024 * 1024)
+    work = new_work_folder(spark, "json-stream")
+
+    def run():
+        query = files.start_preprocess(files.json_file_stream(spark, raw_tree), eval_plan.preprocess,
+                                       f"{work}/zone", f"{work}/checkpoint", require_lineage=True)
+        query.awaitTermination()
+        return sorted(r["evaluationId"] for r in read_zone(spark, f"{work}/zone", eval_plan.ZONE_COLUMNS).collect())
+
+    assert run() == ["e-1", "e-2", "e-3"]
+    # Made-up late delivery for the test.
+    _write(f"{raw_tree}/2024/05/21/late.json", [json.dumps({"evaluationId": "e-7", "metadata": {}})])
+    assert run() == ["e-1", "e-2", "e-3", "e-7"]
+    assert run() == ["e-1", "e-2", "e-3", "e-7"]
