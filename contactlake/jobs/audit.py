@@ -17,16 +17,18 @@ def reassemble_query_text(spark: SparkSession, root: str) -> DataFrame:
     return audit.reassemble_text(_t(spark, root, "query_text"))
 
 
-def transaction_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Every statement attributed to its user and session."""
+def transaction_activity(spark: SparkSession, root: str, xid: int | None = None) -> DataFrame:
+    """Every statement attributed to its user and session (one transaction's,
+    in time order, when ``xid`` is given)."""
     return audit.attribute_activity(_t(spark, root, "query_log"), _t(spark, root, "db_users"),
-                                    _t(spark, root, "db_sessions"))
+                                    _t(spark, root, "db_sessions"), xid)
 
 
-def transaction_statements(spark: SparkSession, root: str) -> DataFrame:
-    """Every statement with its transaction, times, user, abort flag and SQL."""
+def transaction_statements(spark: SparkSession, root: str, xid: int | None = None) -> DataFrame:
+    """Every statement with its transaction, times, user, abort flag and SQL
+    (one transaction's, in time order, when ``xid`` is given)."""
     return audit.statements(_t(spark, root, "query_log"), _t(spark, root, "query_text"),
-                            _t(spark, root, "db_users"))
+                            _t(spark, root, "db_users"), xid)
 
 
 def dropped_table_audit(spark: SparkSession, root: str) -> DataFrame:

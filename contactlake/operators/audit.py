@@ -29,23 +29,35 @@ def reassemble_text(chunks: DataFrame, key: str = "query", seq: str = "sequence"
     return blocks.groupBy(key).agg(F.array_join(F.transform(ordered, lambda p: p["t"]), "").alias(out))
 
 
-def attribute_activity(log: DataFrame, users: DataFrame, sessions: DataFrame) -> DataFrame:
+def attribute_activity(log: DataFrame, users: DataFrame, sessions: DataFrame, xid: int | None = None) -> DataFrame:
     """Every logged statement with its user and the session that ran it.
 
     A reused process number matches every session that had it; no match
-    leaves the session fields NULL.
+    leaves the session fields NULL.  With ``xid`` only that transaction's
+    statements are returned, in start-time order.
     """
+    if xid is not None:
+        log = log.filter(F.col("xid") == F.lit(xid))
     joined = (log.join(users, log["userid"] == users["usesysid"], "left")
               .join(sessions, log["pid"] == sessions["process"], "left"))
-    return joined.select(log["query"], log["xid"], log["starttime"], log["userid"], users["usename"],
-                         log["pid"], sessions["remotehost"], sessions["remoteport"], sessions["application_name"])
+    out = joined.select(log["query"], log["xid"], log["starttime"], log["userid"], users["usename"],
+                        log["pid"], sessions["remotehost"], sessions["remoteport"], sessions["application_name"])
+    return out.orderBy("starttime", "query") if xid is not None else out
 
 
-def statements(log: DataFrame, chunks: DataFrame, users: DataFrame) -> DataFrame:
-    """Every statement that has text, with its transaction, times, user and SQL."""
+def statements(log: DataFrame, chunks: DataFrame, users: DataFrame, xid: int | None = None) -> DataFrame:
+    """Every statement that has text, with its transaction, times, user and SQL.
+
+    With ``xid`` only that transaction's statements are rebuilt (the chunks
+    are narrowed to its statements before reassembly), in start-time order.
+    """
+    if xid is not None:
+        log = log.filter(F.col("xid") == F.lit(xid))
+        chunks = chunks.join(log.select("query"), "query", "left_semi")
     text = reassemble_text(chunks)
     joined = log.join(text, "query", "inner").join(users, log["userid"] == users["usesysid"], "left")
-    return joined.select("starttime", "endtime", "xid", "query", "userid", "usename", "aborted", "full_sql")
+    out = joined.select("starttime", "endtime", "xid", "query", "userid", "usename", "aborted", "full_sql")
+    return out.orderBy("starttime", "query") if xid is not None else out
 
 
 def dropped_table_audit(log: DataFrame, chunks: DataFrame, users: DataFrame, sessions: DataFrame) -> DataFrame:

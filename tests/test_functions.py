@@ -133,3 +133,17 @@ def test_reassemble_text_in_blocks_matches_one_pass(spark):
     for block_size in (1, 3, 1024):
         got = {r["query"]: r["full_sql"] for r in reassemble_text(df, block_size=block_size).collect()}
         assert got == want
+
+
+def test_one_transaction_views(spark, data_dir):
+    from contactlake.jobs import audit
+    root = f"{data_dir}/sf0.01"
+    everything = audit.transaction_statements(spark, root).collect()
+    xid = everything[0]["xid"]
+    one = audit.transaction_statements(spark, root, xid=xid).collect()
+    assert sorted(map(str, one)) == sorted(str(r) for r in everything if r["xid"] == xid)
+    assert [r["starttime"] for r in one] == sorted(r["starttime"] for r in one)
+    activity = audit.transaction_activity(spark, root, xid=xid).collect()
+    assert {r["query"] for r in one} <= {r["query"] for r in activity}
+    assert {r["xid"] for r in activity} == {xid}
+    assert [r["starttime"] for r in activity] == sorted(r["starttime"] for r in activity)
