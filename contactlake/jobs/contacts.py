@@ -329,3 +329,18 @@ HIERARCHY_LEVEL_NAMES_SQL = (
                            f"json_extract_string(groups, '$[0].Level{i}.GroupName'))") + f" AS {c}"
                 for i, c in enumerate(plan.LEVEL_COLUMNS, start=1))
     + " FROM h")
+
+
+def _duck_nested(path: str) -> str:
+    col = ".".join(f'"{part}"' for part in path.split("."))
+    return f"coalesce(CAST(to_json({col}) AS VARCHAR), 'null')"
+
+
+# DuckDB statement of contact_nested_json (its JSON text keeps NULL fields,
+# which Spark's to_json leaves out, so compare it with NULL fields dropped).
+CONTACT_NESTED_JSON_SQL = (
+    "SELECT " + _duck_text('"ContactId"') + " AS contact_id, source_file, "
+    + ", ".join(f"{_duck_nested(source)} AS {name}" for name, _, kind, source in plan.CONTACT_COLUMNS
+                if kind == "json")
+    + ", coalesce(CASE WHEN json_valid(\"References\") AND json_type(\"References\") = 'ARRAY' "
+      "THEN CAST(\"References\"::JSON AS VARCHAR) END, 'null') AS references_data FROM contact_records")
