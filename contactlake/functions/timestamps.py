@@ -23,8 +23,8 @@ def _trim_ws(col: Column) -> Column:
 def _offset_seconds(zone: Column) -> Column:
     """Seconds east of UTC for a zone suffix: '', 'Z', '+hh:mm' or '+hhmm'."""
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    hours = F.substring(zone, 2, 2).cast("int")
-    minutes = F.substring(zone, -2, 2).cast("int")
+    hours = F.substring(zone, 2, 2).try_cast("int")
+    minutes = F.substring(zone, -2, 2).try_cast("int")
     return F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (hours * 3600 + minutes * 60))
 
 

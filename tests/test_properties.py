@@ -79,3 +79,30 @@ def test_newer_wins_final_times_do_not_depend_on_order(spark, versions):
     for k, t in versions:
         latest[k] = max(latest.get(k, t), t)
     assert run(versions) == sorted(latest.items())
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40), min_size=1, max_size=30))
+def test_parsers_never_fail_on_junk(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(utc_wall_time(F.col("t")).alias("a"), strict_instant(F.col("t")).alias("b")).collect()
+    assert len(rows) == len(texts)
+
+
+def test_hot_contact_keeps_its_latest_version(spark):
+    from contactlake.plans import contacts as plan
+    # Made-up versions: one contact holds a third of all rows.
+    base = dt.datetime(2024, 5, 1)
+    rows = [("hot", base + dt.timedelta(minutes=i), f"f{i:05d}") for i in range(3000)]
+    rows += [(f"c{i}", base + dt.timedelta(minutes=i % 7), f"g{i:05d}") for i in range(6000)]
+    schema = "contact_id string, last_update_timestamp timestamp_ntz, source_file string"
+    flat = spark.createDataFrame(rows, schema).repartition(8)
+    for c in plan.COMPLETENESS_FIELDS:
+        flat = flat.withColumn(c, F.lit(None).cast("string"))
+    flat = flat.withColumn("etl_loaded_timestamp", F.lit(None).cast("timestamp_ntz"))
+    latest = plan.latest_contacts(flat)
+    got = {r["contact_id"]: r["source_file"] for r in latest.collect()}
+    assert len(got) == 6001
+    assert got["hot"] == "f02999"
+    text = latest._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in text
