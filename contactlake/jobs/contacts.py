@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlake.functions import clean_text
+from contactlake.functions import clean_text, wall_time_literal
 from contactlake.jobs import settings
 from contactlake.operators import merge
 from contactlake.operators.chains import chain_roots
@@ -110,7 +110,7 @@ def latest_recent_contacts(spark: SparkSession, root: str, as_of: dt.datetime =
     """Latest update per contact among versions updated in the last ``days``."""
     since = as_of - dt.timedelta(days=days)
     flat = _flat(spark, root, ["contact_id", "last_update_timestamp"])
-    recent = flat.filter(F.col("last_update_timestamp") >= F.lit(since).cast("timestamp_ntz"))
+    recent = flat.filter(F.col("last_update_timestamp") >= wall_time_literal(since))
     return latest_per_key(recent, "contact_id", "last_update_timestamp",
                           ts_name="last_update_timestamp", count_name=None)
 
@@ -183,6 +183,7 @@ PARTITION = "partition_date"
 
 
 def start_date(rows: DataFrame) -> Column:
+    """Partition value for a contact first loaded from ``rows``: its start date."""
     return F.coalesce(F.date_format("initiation_timestamp", "yyyy-MM-dd"), F.lit("undated"))
 
 

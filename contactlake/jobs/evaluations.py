@@ -103,6 +103,7 @@ PARTITION = "partition_date"
 
 
 def first_folder_date(rows: DataFrame) -> Column:
+    """Partition value for an evaluation first loaded from ``rows``: its folder date."""
     return F.concat_ws("-", F.col("year"), F.col("month"), F.col("day"))
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlake.functions import clean_text
+from contactlake.functions import clean_text, wall_time_literal
 from contactlake.jobs import contacts as contact_jobs
 from contactlake.jobs import settings
 from contactlake.operators import quality, reconcile
@@ -136,7 +136,7 @@ def reconcile_loaded(spark: SparkSession, root: str) -> DataFrame:
 def _offset_rows(spark: SparkSession, root: str, as_of: dt.datetime, hours: int) -> DataFrame:
     flat = plan.flatten_contacts(read_table(spark, root, "contact_records"), as_of,
                                  ["contact_id", "initiation_timestamp", "last_update_timestamp"])
-    since = F.lit(as_of - dt.timedelta(days=1)).cast("timestamp_ntz")
+    since = wall_time_literal(as_of - dt.timedelta(days=1))
     recent = flat.filter(F.col("contact_id").isNotNull() & (F.col("initiation_timestamp") >= since))
     latest = keep_first(recent, ["contact_id"], [F.col("last_update_timestamp").desc_nulls_last(),
                                                  F.col("initiation_timestamp").desc_nulls_last()])

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from contactlake.functions import wall_time_literal
 from contactlake.jobs import contacts as jobs
 from contactlake.operators.dedupe import keep_first
 from contactlake.plans import contacts as plan
@@ -127,7 +128,7 @@ def test_backfill_reads_only_its_window(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     loaded = spark.read.parquet(f"{root}/contact_table.parquet")
     backfilled = jobs.backfill_contacts(spark, root, start=dt.datetime(2024, 5, 30), hours=48)
-    new_rows = backfilled.filter(F.col("etl_loaded_timestamp") == F.lit(AS_OF).cast("timestamp_ntz")).collect()
+    new_rows = backfilled.filter(F.col("etl_loaded_timestamp") == wall_time_literal(AS_OF)).collect()
     assert new_rows, "the window holds deliveries"
     assert all(r["source_file"] >= "raw/ctr/2024/05/30" for r in new_rows)
     assert backfilled.count() >= loaded.count()
