@@ -279,3 +279,15 @@ SELECT * EXCLUDE (rn) FROM (
   FROM ({EVALUATION_METADATA_SQL}) AS typed WHERE evaluation_id IS NOT NULL) AS ranked
 WHERE rn = 1
 """
+
+
+# DuckDB statement of constraint_violations.
+CONSTRAINT_VIOLATIONS_SQL = (
+    "SELECT column_name, violation, violation_count FROM ("
+    + " UNION ALL ".join(
+        [f"SELECT 'evaluation_id' AS column_name, 'null_key' AS violation, "
+         f"count(*) FILTER (WHERE evaluation_id IS NULL) AS violation_count FROM ({EVALUATION_METADATA_SQL}) AS t"]
+        + [f"SELECT '{name}', 'too_wide', count(*) FILTER (WHERE octet_length(encode({name})) > {width}) "
+           f"FROM ({EVALUATION_METADATA_SQL}) AS t"
+           for name, width in plan.column_widths().items()])
+    + ") AS counts WHERE violation_count > 0 ORDER BY column_name, violation")

@@ -31,6 +31,8 @@ CASES = [
     (evaluations.evaluation_scores, evaluations.EVALUATION_SCORES_SQL, False),
     (evaluations.strict_timestamps, evaluations.STRICT_TIMESTAMPS_SQL, False),
     (evaluations.latest_evaluations, evaluations.LATEST_EVALUATIONS_SQL, False),
+    (evaluations.constraint_violations, evaluations.CONSTRAINT_VIOLATIONS_SQL, True),
+    (raw_zone.normalize_field_names, raw_zone.NORMALIZE_FIELD_NAMES_SQL, False),
     (analyses.analysis_fields, analyses.ANALYSIS_FIELDS_SQL, False),
     (analyses.batch_metrics_analyses, analyses.BATCH_METRICS_ANALYSES_SQL, False),
     (contacts.local_times, contacts.LOCAL_TIMES_SQL, False),
