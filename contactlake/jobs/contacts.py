@@ -96,7 +96,7 @@ def completeness_scores(spark: SparkSession, root: str) -> DataFrame:
     """How many of the six agent and queue fields each version carries."""
     flat = _flat(spark, root, ["contact_id", "source_file", "last_update_timestamp"] + plan.COMPLETENESS_FIELDS)
     return flat.select("contact_id", "source_file", "last_update_timestamp",
-                       plan.completeness_score(flat).cast("int").alias("completeness_score"))
+                       plan.completeness_score().cast("int").alias("completeness_score"))
 
 
 def latest_update_per_contact(spark: SparkSession, root: str) -> DataFrame:

@@ -311,16 +311,11 @@ def _projection(schema_json: str, loaded_at: dt.datetime, wanted: tuple[str, ...
     return tuple(maps), tuple(_column(schema, s, loaded_at) for s in specs)
 
 
-def completeness_score_of() -> Column:
+def completeness_score() -> Column:
     """0-6: how many of the agent and queue fields are present after cleaning."""
     return sum((F.col(c).isNotNull().cast("int") for c in COMPLETENESS_FIELDS), F.lit(0))
 
 
-def completeness_score(df: DataFrame) -> Column:
-    """The completeness score over ``df``'s flattened columns."""
-    return completeness_score_of()
-
-
 def dedupe_versions(flat: DataFrame) -> DataFrame:
     """One row per ``(contact_id, last_update_timestamp)``, by latest file and
     then latest load, without regard to completeness.  Distinct versions
@@ -340,7 +335,7 @@ def _tiebreak(cols: list[str]) -> Column:
 def complete_version_order(cols: list[str]) -> list[Column]:
     """Ranking among copies of one version: most complete, latest file, latest
     load, then a hash (of the raw record when the frame carries it)."""
-    return [completeness_score_of().desc(), F.col("source_file").desc_nulls_last(),
+    return [completeness_score().desc(), F.col("source_file").desc_nulls_last(),
             F.col(LOADED).desc_nulls_last(), _tiebreak(cols).desc()]
 
 
@@ -378,7 +373,7 @@ def stage_ranks(flat: DataFrame) -> DataFrame:
     version_rank = F.row_number().over(Window.partitionBy(KEY, UPDATED).orderBy(*complete_version_order(cols)))
     latest_rank = F.row_number().over(Window.partitionBy(KEY).orderBy(*latest_version_order(cols)))
     return keyed.select(*[c for c in cols if c != VERSION_HASH],
-                        completeness_score_of().cast("int").alias("completeness_score"),
+                        completeness_score().cast("int").alias("completeness_score"),
                         (version_rank == 1).alias("is_kept_version"), (latest_rank == 1).alias("is_latest"))
 
 

@@ -76,7 +76,7 @@ def test_fused_window_equals_two_steps(spark, data_dir):
         fused = plan.latest_contacts(flat)
         step = keep_first(plan.dedupe_complete_versions(flat), ["contact_id"],
                           [F.col("last_update_timestamp").desc_nulls_last(),
-                           plan.completeness_score(flat).desc(), F.col("source_file").desc_nulls_last()])
+                           plan.completeness_score().desc(), F.col("source_file").desc_nulls_last()])
         key = ["contact_id", "last_update_timestamp", "source_file"]
         assert sorted(map(str, fused.select(key).collect())) == sorted(map(str, step.select(key).collect()))
 
@@ -157,7 +157,7 @@ def test_trace_contact_equals_stage_by_stage(spark, data_dir):
         want = []
         for stage, frame in stages:
             want += [(stage, r["contact_id"], r["last_update_timestamp"], r["source_file"], r["score"])
-                     for r in frame.select("*", plan.completeness_score(frame).alias("score")).collect()]
+                     for r in frame.select("*", plan.completeness_score().alias("score")).collect()]
         got = [tuple(r) for r in jobs.trace_contact(spark, root).collect()]
         assert sorted(map(str, got)) == sorted(map(str, want))
         order = {"source": 0, "flattened": 1, "deduplicated": 2, "latest": 3}
