@@ -47,3 +47,28 @@ def test_latest_evaluation_is_the_greatest_version(spark, data_dir):
             best[r["evaluation_id"]] = r
     got = {r["evaluation_id"]: rank(r) for r in evaluations.latest_evaluations(spark, root).collect()}
     assert got == {k: rank(v) for k, v in best.items()}
+
+
+def test_metadata_as_object_or_text_gives_the_same_row(spark):
+    import datetime as dt
+    import json
+    from contactlake.plans import analyses as analysis_plan
+    # Made-up evaluation and analysis records, once with nested objects and once with JSON text.
+    meta = {"contactId": " c-1 ", "evaluationDefinitionVersion": "4", "score": {"percentage": {"int": 40}},
+            "evaluationSubmitTimestamp": "2024-01-02T10:00:00+0200", "autoEvaluated": False}
+    as_object = json.dumps({"schemaVersion": "4.0", "evaluationId": "e-1", "metadata": meta})
+    as_text = json.dumps({"schemaVersion": "4.0", "evaluationId": "e-1", "metadata": json.dumps(meta)})
+    docs = spark.createDataFrame([("ce-raw/2024/01/02/a.json", as_object), ("ce-raw/2024/01/02/b.json", as_text)],
+                                 "source_file string, body string")
+    rows = plan.parse(plan.preprocess(docs), dt.datetime(2024, 5, 31)).drop("source_file", "metadata").collect()
+    assert rows[0] == rows[1]
+    assert rows[0]["contact_id"] == "c-1" and rows[0]["evaluation_score_percentage"] == 40.0
+    assert rows[0]["evaluation_definition_version"] == 4 and rows[0]["auto_evaluated"] is False
+    customer = {"ContactId": " k-9 ", "InputS3Uri": "s3://x/y.wav"}
+    a_object = json.dumps({"AccountId": "1", "CustomerMetadata": customer, "Transcript": []})
+    a_text = json.dumps({"AccountId": "1", "CustomerMetadata": json.dumps(customer), "Transcript": []})
+    adocs = spark.createDataFrame([("cl-raw/2024/01/02/a.json", a_object), ("cl-raw/2024/01/02/b.json", a_text)],
+                                  "source_file string, body string")
+    typed = analysis_plan.fields(analysis_plan.preprocess(adocs), dt.datetime(2024, 5, 31)) \
+        .drop("customermetadata").collect()
+    assert typed[0] == typed[1] and typed[0]["contact_id"] == "k-9" and typed[0]["source_file"] == "s3://x/y.wav"

@@ -45,3 +45,10 @@ def test_flatten_reads_only_needed_columns(spark, data_dir):
     text = plan_text(df)
     read_schema = next(line for line in text.splitlines() if "ReadSchema" in line or "FileScan" in line)
     assert "Attributes" not in read_schema and "MediaStreams" not in read_schema
+
+
+def test_one_hash_exchange_per_deduplication(spark, data_dir):
+    for df in (contacts.latest_contacts(spark, f"{data_dir}/sf0.001"),
+               evaluations.latest_evaluations(spark, f"{data_dir}/sf0.001")):
+        text = plan_text(df)
+        assert text.count("Exchange hashpartitioning") == 1
