@@ -190,7 +190,12 @@ def start_date(rows: DataFrame) -> Column:
 def _load(spark: SparkSession, root: str, purpose: str, dedupe, rule, as_of: dt.datetime,
           lookback: Column | None = None, tz: str | None = None) -> DataFrame:
     """Load raw versions into a copy of the loaded table, partitioned by start
-    date so a batch rewrites only the partitions it touches."""
+    date so a batch rewrites only the partitions it touches.
+
+    The copy stands in for the warehouse target so the job never writes into
+    its input folder; a scheduled load calls ``partitioned_load`` on the
+    target table itself, which is then rewritten only where a batch lands.
+    """
     work = new_work_folder(spark, purpose)
     loaded = read_table(spark, root, "contact_table").select(*plan.CONTACT_COLUMN_NAMES)
     loaded.withColumn(PARTITION, start_date(loaded)).write.partitionBy(PARTITION).parquet(f"{work}/target")

@@ -43,6 +43,13 @@ def schema_diff(spark: SparkSession, a: DataFrame, b: DataFrame) -> DataFrame:
             .orderBy("ordinal_position"))
 
 
+def columns_like(spark: SparkSession, df: DataFrame, pattern: str) -> DataFrame:
+    """Columns whose name matches a SQL LIKE pattern, with position and type."""
+    return (schema_frame(spark, df, "a").filter(F.col("a_column").like(pattern))
+            .select("ordinal_position", F.col("a_column").alias("column_name"), F.col("a_type").alias("data_type"))
+            .orderBy("ordinal_position"))
+
+
 def duplicate_keys(df: DataFrame, key: str, count_name: str = "record_count") -> DataFrame:
     """Keys seen more than once, most frequent first, then by key."""
     return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))

@@ -137,3 +137,27 @@ def test_json_file_stream_reads_each_file_once(spark, raw_tree):
     _write(f"{raw_tree}/2024/05/21/late.json", [json.dumps({"evaluationId": "e-7", "metadata": {}})])
     assert run() == ["e-1", "e-2", "e-3", "e-7"]
     assert run() == ["e-1", "e-2", "e-3", "e-7"]
+
+
+def test_register_partitions_merges_schemas_and_finds_new_days(spark):
+    work = new_work_folder(spark, "register-test")
+    zone = f"{work}/zone"
+    first = spark.createDataFrame([("a", "2024", "05", "01")], "v string, year string, month string, day string")
+    tables.write_partitioned(first, zone)
+    table = tables.register_partitions(spark, "zone_register_test", zone)
+    assert table.count() == 1
+    later = spark.createDataFrame([("b", 7, "2024", "05", "02")], "v string, n int, year string, month string, day string")
+    tables.write_partitioned(later, zone)
+    table = tables.register_partitions(spark, "zone_register_test", zone)
+    assert table.count() == 2
+    merged = spark.read.option("mergeSchema", "true").parquet(zone)
+    assert "n" in merged.columns
+
+
+def test_columns_like(spark, data_dir):
+    from contactlake.operators.quality import columns_like
+    table = spark.read.parquet(f"{data_dir}/sf0.001/contact_table.parquet")
+    rows = columns_like(spark, table, "%hierarchy%").collect()
+    assert [r["column_name"] for r in rows] == ["agent_hierarchy_groups"] + [
+        f"agent_hierarchy_level_{i}_group_name" for i in range(1, 6)]
+    assert rows[0]["ordinal_position"] == 121 and rows[0]["data_type"] == "string"
