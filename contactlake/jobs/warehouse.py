@@ -73,19 +73,24 @@ def hierarchy_blank_counts(spark: SparkSession, root: str) -> DataFrame:
                                 [f"level_{i}_blank_count" for i in range(1, 6)])
 
 
-def _expected_level(json_text, level: int):
-    name = F.coalesce(F.get_json_object(json_text, f"$.Level{level}.GroupName"),
-                      F.get_json_object(json_text, f"$[0].Level{level}.GroupName"))
+def _expected_level(parsed, level: int):
+    name = F.coalesce(F.try_variant_get(parsed, f"$.Level{level}.GroupName", "string"),
+                      F.try_variant_get(parsed, f"$[0].Level{level}.GroupName", "string"))
     return clean_text(name)
 
 
 def hierarchy_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose stored level names disagree with names recomputed from the
-    stored hierarchy JSON (NULL equals NULL; comparison is exact)."""
-    rows = _table(spark, root).filter(F.col("agent_hierarchy_groups").isNotNull())
+    stored hierarchy JSON (NULL equals NULL; comparison is exact).
+
+    The JSON text is parsed once per row into a variant; the ten name
+    lookups then read the parsed value.
+    """
+    rows = (_table(spark, root).filter(F.col("agent_hierarchy_groups").isNotNull())
+            .withColumn("__groups", F.try_parse_json("agent_hierarchy_groups")))
     pairs = []
     for i, actual in enumerate(plan.LEVEL_COLUMNS, start=1):
-        pairs.append((_expected_level(F.col("agent_hierarchy_groups"), i).alias(f"expected_level_{i}"),
+        pairs.append((_expected_level(F.col("__groups"), i).alias(f"expected_level_{i}"),
                       F.col(actual).alias(f"actual_level_{i}")))
     cols = [c for pair in pairs for c in pair]
     out = rows.select("contact_id", *cols)

@@ -221,8 +221,9 @@ def hierarchy_level(schema: StructType, level: int) -> Column:
     when it arrives as an array), trimmed, blank as NULL."""
     col, dtype = resolve_path(schema, HIERARCHY_PATH)
     if isinstance(dtype, StringType):
-        text = F.coalesce(F.get_json_object(col, f"$.Level{level}.GroupName"),
-                          F.get_json_object(col, f"$[0].Level{level}.GroupName"))
+        parsed = F.try_parse_json(col)
+        text = F.coalesce(F.try_variant_get(parsed, f"$.Level{level}.GroupName", "string"),
+                          F.try_variant_get(parsed, f"$[0].Level{level}.GroupName", "string"))
         return clean_text(text)
     col, dtype = first_element(col, dtype)
     col, dtype = step_into(col, dtype, f"Level{level}")

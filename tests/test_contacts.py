@@ -162,3 +162,16 @@ def test_trace_contact_equals_stage_by_stage(spark, data_dir):
         assert sorted(map(str, got)) == sorted(map(str, want))
         order = {"source": 0, "flattened": 1, "deduplicated": 2, "latest": 3}
         assert [order[r[0]] for r in got] == sorted(order[r[0]] for r in got)
+
+
+def test_hierarchy_levels_from_json_text(spark):
+    # Made-up contact rows whose hierarchy arrives as JSON text instead of a struct.
+    schema = "ContactId string, source_file string, Agent struct<HierarchyGroups: string>"
+    rows = [("c1", "f", ('{"Level1":{"GroupName":" Sales "},"Level3":{"GroupName":"  "}}',)),
+            ("c2", "f", ('[{"Level2":{"GroupName":"North"}}]',)),
+            ("c3", "f", ('{"Level1":',)), ("c4", "f", ("null",)), ("c5", "f", None)]
+    flat = plan.flatten_contacts(spark.createDataFrame(rows, schema), AS_OF, ["contact_id"] + plan.LEVEL_COLUMNS)
+    got = {r["contact_id"]: tuple(r)[1:] for r in flat.collect()}
+    assert got["c1"] == ("Sales", None, None, None, None)
+    assert got["c2"] == (None, "North", None, None, None)
+    assert got["c3"] == got["c4"] == got["c5"] == (None,) * 5
