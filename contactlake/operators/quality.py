@@ -20,6 +20,10 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
@@ -58,13 +62,12 @@ def duplicate_keys(df: DataFrame, key: str, count_name: str = "record_count") ->
 
 
 def column_population(df: DataFrame) -> DataFrame:
+    """Total rows and non-NULL count for every column, one row per column in
+    table order, from a single aggregate."""
     names = list(df.columns)
     row = df.agg(F.count(F.lit(1)).alias("__total_rows"),
                  *[F.count(F.col(_quoted(n))).alias(f"__c{i}") for i, n in enumerate(names)])
-    parts = []
-    for i, name in enumerate(names):
-        literal = "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        parts.append(f"{literal}, {i + 1}, __c{i}")
+    parts = [f"{_sql_string(name)}, {i + 1}, __c{i}" for i, name in enumerate(names)]
     out = row.selectExpr("__total_rows",
                          f"stack({len(names)}, {', '.join(parts)}) as (column_name, ordinal_position, non_null_count)")
     return out.select("column_name", F.col("ordinal_position").cast("int").alias("ordinal_position"),
@@ -85,10 +88,7 @@ def blank_profile(df: DataFrame) -> DataFrame:
     if not names:
         return df.sparkSession.createDataFrame([], "column_name string, empty_value_count bigint")
     row = blank_counts(df, names, [f"__b{i}" for i in range(len(names))])
-    parts = []
-    for i, name in enumerate(names):
-        literal = "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        parts.append(f"{literal}, __b{i}")
+    parts = [f"{_sql_string(name)}, __b{i}" for i, name in enumerate(names)]
     out = row.selectExpr(f"stack({len(names)}, {', '.join(parts)}) as (column_name, empty_value_count)")
     return (out.filter(F.col("empty_value_count") > 0)
             .orderBy(F.col("empty_value_count").desc(), F.col("column_name").asc()))
