@@ -276,7 +276,7 @@ def flatten_contacts(records: DataFrame, loaded_at: dt.datetime,
     """
     schema = records.schema
     wanted = tuple(c for c in CONTACT_COLUMN_NAMES if columns is None or c in set(columns))
-    maps, projection = _projection(schema.json(), loaded_at, wanted, id(records.sparkSession.sparkContext))
+    maps, projection = _projection(schema.json(), loaded_at, wanted, _session_key(records))
     source = records.withColumns(dict(maps)) if maps else records
     if maps:
         source = source.withColumn(_CALL_DATA, F.from_json(map_value(F.col(_ATTRS), "callData"), STRING_MAP))
@@ -284,6 +284,14 @@ def flatten_contacts(records: DataFrame, loaded_at: dt.datetime,
     return source.select(*projection, *extra)
 
 
+def _session_key(df: DataFrame) -> int:
+    """Identity of the JVM context the cached Column objects belong to."""
+    try:
+        return id(df.sparkSession.sparkContext)
+    except Exception:
+        return 0  # Spark Connect columns are plain expression trees, valid in any session
+
+
 def raw_record_hash(schema: StructType) -> Column:
     """xxhash64 of every raw top-level field (maps hashed through their JSON text)."""
     parts = []

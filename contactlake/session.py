@@ -43,8 +43,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     round-robin repartition to the default parallelism is cheap; a large scan
     already has many splits and is left exactly as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a Spark Connect session exposes no partition count; leave the scan as it is
+    return df.repartition(cores) if splits < cores else df
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +57,10 @@ def shared_folder(spark: SparkSession) -> str:
     Jobs that stage tables, keep stream checkpoints or cut lineage write
     there, never to a machine-local temporary folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    try:
+        folder = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        folder = None  # a Spark Connect session has no SparkContext; use the setting
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
