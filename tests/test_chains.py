@@ -40,3 +40,13 @@ def test_chain_roots_match_brute_force(spark, name):
     df = spark.createDataFrame(list(links.items()), "contact_id string, previous_contact_id string")
     got = {r["contact_id"]: (r["root_contact_id"], r["depth"]) for r in chain_roots(df).collect()}
     assert got == brute_force(links)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_contact_chains_on_current_contacts(spark, data_dir, folder):
+    from contactlake.jobs import contacts
+    root = f"{data_dir}/{folder}"
+    current = contacts.latest_contacts(spark, root).select("contact_id", "previous_contact_id").collect()
+    links = {r["contact_id"]: r["previous_contact_id"] for r in current}
+    got = {r["contact_id"]: (r["root_contact_id"], r["depth"]) for r in contacts.contact_chains(spark, root).collect()}
+    assert got == brute_force(links)
