@@ -175,3 +175,31 @@ def test_hierarchy_levels_from_json_text(spark):
     assert got["c1"] == ("Sales", None, None, None, None)
     assert got["c2"] == (None, "North", None, None, None)
     assert got["c3"] == got["c4"] == got["c5"] == (None,) * 5
+
+
+def _key_rows(rows):
+    return sorted(str((r["contact_id"], r["last_update_timestamp"], r["source_file"])) for r in rows)
+
+
+def test_load_contacts_matches_newer_wins_by_hand(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    target = spark.read.parquet(f"{root}/contact_table.parquet").collect()
+    batch = {r["contact_id"]: r for r in jobs.latest_contacts(spark, root).collect()}
+    want, seen = [], set()
+    for t in target:
+        b = batch.get(t["contact_id"])
+        seen.add(t["contact_id"])
+        newer = b is not None and (t["last_update_timestamp"] is None or (
+            b["last_update_timestamp"] is not None and b["last_update_timestamp"] > t["last_update_timestamp"]))
+        want.append(b if newer else t)
+    want += [b for k, b in batch.items() if k not in seen]
+    assert _key_rows(jobs.load_contacts(spark, root).collect()) == _key_rows(want)
+
+
+def test_load_contact_history_appends_unseen_versions(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    target = spark.read.parquet(f"{root}/contact_table.parquet").collect()
+    versions = {(r["contact_id"], r["last_update_timestamp"]) for r in target}
+    batch = jobs.dedupe_complete_versions(spark, root).collect()
+    want = list(target) + [b for b in batch if (b["contact_id"], b["last_update_timestamp"]) not in versions]
+    assert _key_rows(jobs.load_contact_history(spark, root).collect()) == _key_rows(want)
