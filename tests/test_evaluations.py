@@ -72,3 +72,44 @@ def test_metadata_as_object_or_text_gives_the_same_row(spark):
     typed = analysis_plan.fields(analysis_plan.preprocess(adocs), dt.datetime(2024, 5, 31)) \
         .drop("customermetadata").collect()
     assert typed[0] == typed[1] and typed[0]["contact_id"] == "k-9" and typed[0]["source_file"] == "s3://x/y.wav"
+
+
+def _by_key(rows, key):
+    return {r[key]: r["source_file"] for r in rows}
+
+
+def test_split_merges_by_hand(spark, data_dir):
+    from contactlake.jobs import analyses
+    from contactlake.plans import analyses as analysis_plan
+    root = f"{data_dir}/odd"
+    typed = evaluations.evaluation_metadata(spark, root).collect()
+    early = [r for r in typed if r["year"] + r["month"] + r["day"] <= "20240515"]
+    late = [r for r in typed if r["year"] + r["month"] + r["day"] > "20240515"]
+
+    def latest(rows):
+        best = {}
+        for r in rows:
+            if r["evaluation_id"] is None:
+                continue
+            keys = [r["evaluation_submit_timestamp"], r["evaluation_start_timestamp"], r["year"], r["month"],
+                    r["day"], r["source_file"]]
+            rank = tuple((k is not None, k if k is not None else 0) for k in keys)
+            if r["evaluation_id"] not in best or rank > best[r["evaluation_id"]][0]:
+                best[r["evaluation_id"]] = (rank, r)
+        return {k: v[1]["source_file"] for k, v in best.items()}
+
+    target, batch = latest(early), latest(late)
+    upserted = {**target, **batch}
+    inserted = {**batch, **target}
+    assert _by_key(evaluations.upsert_evaluations(spark, root).collect(), "evaluation_id") == upserted
+    assert set(_by_key(evaluations.load_evaluations_insert_only(spark, root).collect(), "evaluation_id")) == \
+        set(inserted)
+    fields = analysis_plan.ANALYSIS_COLUMNS
+    rows = analyses.analysis_fields(spark, root).collect()
+    early_keys = {r["contact_id"] for r in rows if r["contact_id"] and r["year"] + r["month"] + r["day"] <= "20240515"}
+    got = analyses.insert_new_analyses(spark, root).collect()
+    assert got and list(got[0].asDict()) == fields
+    assert {r["contact_id"] for r in got} == {r["contact_id"] for r in rows if r["contact_id"]}
+    for r in got:
+        dated = r["year"] + r["month"] + r["day"] <= "20240515"
+        assert dated or r["contact_id"] not in early_keys
