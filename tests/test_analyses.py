@@ -32,3 +32,25 @@ def test_fingerprint_ignores_the_load_clock(spark, data_dir):
     assert fa == fb and all(len(f) == 64 and f == f.lower() for f in fa)
     distinct_rows = a.drop("processed_at").distinct().count()
     assert a.select(plan.fingerprint(a).alias("f")).agg(F.count_distinct("f")).first()[0] == distinct_rows
+
+
+def test_recent_preprocess_and_lookback_loads_equal_filtered_full_runs(spark, data_dir):
+    from contactlake.jobs import evaluations
+    from contactlake.plans import evaluations as eval_plan
+    from tests.compare import as_multiset, spark_rows
+    root = f"{data_dir}/sf0.01"
+    days = F.concat("year", "month", "day")
+    full = jobs.preprocess_analyses(spark, root)
+    recent = jobs.preprocess_analyses_recent(spark, root)
+    want = full.filter(days.isin("20240517", "20240518", "20240519", "20240520"))
+    assert as_multiset(spark_rows(recent)) == as_multiset(spark_rows(want))
+    as_of = dt.datetime(2024, 5, 20, 12, 30)
+    lookback = jobs.load_analyses_lookback(spark, root)
+    zone = plan.preprocess(spark.read.parquet(f"{root}/analysis_documents.parquet"))
+    expected = plan.latest_analyses(plan.fields(zone.filter(days.isin("20240519", "20240520")), as_of))
+    assert as_multiset(spark_rows(lookback)) == as_multiset(spark_rows(expected.select(*plan.ANALYSIS_COLUMNS)))
+    eval_lookback = evaluations.load_evaluations_lookback(spark, root)
+    ezone = eval_plan.preprocess(spark.read.parquet(f"{root}/evaluation_documents.parquet"))
+    eexpected = eval_plan.latest_evaluations(eval_plan.parse(ezone.filter(days.isin("20240519", "20240520")), as_of))
+    assert as_multiset(spark_rows(eval_lookback)) == \
+        as_multiset(spark_rows(eexpected.select(*eval_plan.EVALUATION_COLUMN_NAMES)))
