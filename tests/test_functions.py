@@ -147,3 +147,10 @@ def test_one_transaction_views(spark, data_dir):
     assert {r["query"] for r in one} <= {r["query"] for r in activity}
     assert {r["xid"] for r in activity} == {xid}
     assert [r["starttime"] for r in activity] == sorted(r["starttime"] for r in activity)
+
+
+def test_local_time_shift_crosses_midnight(spark):
+    from contactlake.functions import to_local_wall_time
+    df = spark.createDataFrame([("2024-01-02T23:00:00Z",), (None,)], "t string")
+    got = [r[0] for r in df.select(to_local_wall_time(utc_wall_time(F.col("t")), "Africa/Johannesburg")).collect()]
+    assert got == [dt.datetime(2024, 1, 3, 1, 0), None]
