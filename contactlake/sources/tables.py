@@ -46,13 +46,16 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
 
 
 def overwrite_staging(df: DataFrame, path: str) -> DataFrame:
-    """Empty the staging table and load the batch into it; returns the staged rows."""
+    """Empty the staging table at ``path`` and load the batch into it; returns
+    the staged rows.  ``path`` must be a staging table the caller owns."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def publish(df: DataFrame, target_path: str) -> DataFrame:
-    """Replace the target table with ``df`` (which may read the target itself)."""
+    """Replace the target table at ``target_path`` with ``df`` (which may read
+    the target itself).  Every row of the old table is replaced; use
+    ``publish_partitions`` to rewrite only the partitions a batch touches."""
     spark = df.sparkSession
     copy_path = target_path.rstrip("/") + "__publish"
     df.write.mode("overwrite").parquet(copy_path)
