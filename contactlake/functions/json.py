@@ -17,6 +17,7 @@ STRING_MAP = "map<string,string>"
 
 
 def is_nested(dtype: DataType | None) -> bool:
+    """True for struct, array and map types."""
     return isinstance(dtype, (StructType, ArrayType, MapType))
 
 

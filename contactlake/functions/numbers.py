@@ -21,10 +21,12 @@ def lenient_integer(col: Column, type_name: str = "bigint") -> Column:
 
 
 def lenient_double(col: Column) -> Column:
+    """Text or number to double; spaces are ignored and failures give NULL."""
     return F.trim(col.cast("string")).try_cast("double")
 
 
 def lenient_boolean(col: Column) -> Column:
+    """Text to boolean ('true', 'false', 't', 'yes', '1', ...); failures give NULL."""
     return F.trim(col.cast("string")).try_cast("boolean")
 
 

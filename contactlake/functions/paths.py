@@ -16,22 +16,27 @@ _EXCLUDED = "(^|/)(" + "|".join(f.replace("-", r"\-") for f in EXCLUDED_FOLDERS)
 
 
 def is_json_file(path: Column) -> Column:
+    """True when the path names a .json file."""
     return path.endswith(".json")
 
 
 def in_excluded_folder(path: Column) -> Column:
+    """True when any folder on the path is one of the excluded folders."""
     return path.rlike(_EXCLUDED)
 
 
 def path_year(path: Column) -> Column:
+    """The year folder of a dated file path, '' when the path has no date."""
     return F.regexp_extract(path, DATED_FILE, 1)
 
 
 def path_month(path: Column) -> Column:
+    """The month folder of a dated file path, '' when the path has no date."""
     return F.regexp_extract(path, DATED_FILE, 2)
 
 
 def path_day(path: Column) -> Column:
+    """The day folder of a dated file path, '' when the path has no date."""
     return F.regexp_extract(path, DATED_FILE, 3)
 
 

@@ -60,6 +60,7 @@ def step_into(col: Column | None, dtype: DataType | None, name: str) -> tuple[Co
 
 
 def typed_null(type_name: str) -> Column:
+    """A NULL of the given Spark type."""
     return F.lit(None).cast(type_name)
 
 

@@ -25,6 +25,7 @@ def _sql_string(text: str) -> str:
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Names of the string-typed columns, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 

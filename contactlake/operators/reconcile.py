@@ -62,5 +62,6 @@ def offset_rows(source_recent: DataFrame, target: DataFrame, key: str, ts: str,
 
 
 def offset_summary(rows: DataFrame) -> DataFrame:
+    """Joined-row counts per validation status of ``offset_rows``."""
     return (rows.groupBy("validation_status").agg(F.count(F.lit(1)).alias("record_count"))
             .orderBy("validation_status"))

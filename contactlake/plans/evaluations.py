@@ -85,6 +85,7 @@ _DOC, _META = "__doc", "__meta"
 
 
 def column_widths() -> dict[str, int]:
+    """Byte width of every width-limited string column of the evaluation table."""
     widths = {}
     for name, type_name, _, _ in EVALUATION_COLUMNS:
         if type_name == "string" and name not in UNLIMITED:
@@ -153,6 +154,7 @@ def _recency_order() -> list[Column]:
 
 
 def content_columns() -> list[str]:
+    """Evaluation columns that describe the record, i.e. all but the load time."""
     return [c for c in EVALUATION_COLUMN_NAMES if c != "processed_at"]
 
 

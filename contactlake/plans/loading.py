@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class LoadResult:
+    """The target after a load, the batch counts and whether anything was written."""
     target: DataFrame
     metrics: dict
     written: bool

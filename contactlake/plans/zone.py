@@ -19,6 +19,7 @@ class LineageError(RuntimeError):
 
 
 def zone_schema(columns: list[str]) -> StructType:
+    """An all-string schema for zone columns (partition values stay strings)."""
     return StructType([StructField(c, StringType()) for c in columns])
 
 

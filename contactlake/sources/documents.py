@@ -69,6 +69,7 @@ def with_path_partitions(docs: DataFrame) -> DataFrame:
 
 
 def readable(docs: DataFrame) -> Column:
+    """True for records that are read: JSON files outside excluded folders holding a JSON object."""
     return is_readable(F.col("source_file"), F.col("body"))
 
 

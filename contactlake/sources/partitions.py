@@ -44,6 +44,7 @@ def lookback_days(as_of: dt.datetime, days: int = 1, tz: str = "UTC") -> Column:
 
 
 def hour_filter(hours: list[dt.datetime]) -> Column:
+    """Rows whose (year, month, day, hour) partition is one of ``hours``."""
     cond = None
     for h in hours:
         one = ((F.col("year") == f"{h.year:04d}") & (F.col("month") == f"{h.month:02d}")
