@@ -154,3 +154,18 @@ def test_local_time_shift_crosses_midnight(spark):
     df = spark.createDataFrame([("2024-01-02T23:00:00Z",), (None,)], "t string")
     got = [r[0] for r in df.select(to_local_wall_time(utc_wall_time(F.col("t")), "Africa/Johannesburg")).collect()]
     assert got == [dt.datetime(2024, 1, 3, 1, 0), None]
+
+
+@pytest.mark.parametrize("text,lenient,strict", [
+    ("2024-01-02T10:00", dt.datetime(2024, 1, 2, 10, 0), None),
+    ("2024-01-02T10:00:00.1234567Z", dt.datetime(2024, 1, 2, 10, 0, 0, 123456), dt.datetime(2024, 1, 2, 10, 0, 0, 123456)),
+    ("2024-01-02 10:00:00 +02:00", dt.datetime(2024, 1, 2, 8, 0), None),
+    ("2024-02-30T10:00:00Z", None, None),
+    ("[not submitted]", None, None),
+])
+def test_strict_and_lenient_boundaries(spark, text, lenient, strict):
+    row = spark.createDataFrame([(text,)], "t string").select(
+        utc_wall_time(F.col("t")).alias("a"), strict_instant(F.col("t")).alias("b")).first()
+    assert row["a"] == lenient
+    got = row["b"].replace(tzinfo=None) if row["b"] is not None else None
+    assert got == strict
