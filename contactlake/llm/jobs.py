@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlake.llm import exact, simhash
+from contactlake.llm import exact, mixing, packing, simhash
 from contactlake.session import read_table
 
 
@@ -18,3 +20,16 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its fingerprint (16 hex digits) and near-duplicate group."""
     groups = simhash.near_duplicate_groups(read_table(spark, root, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The words to take of every document when sources weigh 3, 1 and 2 in turn and half as many words again are wanted."""
+    docs = read_table(spark, root, "documents")
+    sizes = mixing.source_sizes(docs)
+    return mixing.mix_sources(docs, mixing.repeating_weights(sizes, [3, 1, 2]), sizes=sizes)
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document's tokens placed in sequences of at most 1,024."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file)
