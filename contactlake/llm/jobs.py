@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlake.llm import exact, mixing, packing, simhash
+from contactlake.llm import exact, language, mixing, packing, simhash
 from contactlake.session import read_table
 
 
+def _fold(id_column: str = "doc_id") -> Column:
+    """Fold 0 to 4 of a document, from a checksum of its id."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5
+
+
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the row that stays of those with the same text."""
     return exact.exact_duplicates(read_table(spark, root, "documents"))
@@ -33,3 +38,11 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_file: str | None
     """Every document's tokens placed in sequences of at most 1,024."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by models that have not seen the documents of fold 0."""
+    docs = read_table(spark, root, "documents")
+    model = language.train(docs.where(_fold() != 0))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (_fold() == 0).alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")

@@ -114,3 +114,20 @@ def repeating_weights(sizes: DataFrame, weights: list[float]) -> DataFrame:
     order = Window.partitionBy().orderBy(F.col("source").asc_nulls_last())
     turn = F.get(F.array(*[F.lit(float(w)) for w in weights]), (F.row_number().over(order) - 1) % len(weights))
     return sizes.select("source").distinct().select("source", F.lit(0.0).alias("start"), turn.alias("weight"))
+
+
+def tempered_schedule(sizes: DataFrame, exponent: float = 0.8) -> tuple[DataFrame, float]:
+    """A curriculum that gives small sources more room in its second half, and the share at which no source loses words.
+
+    Sources are drawn in proportion to their size up to the middle of the
+    training, and to their size to the power of ``exponent`` from there on.
+    """
+    sources = sizes.groupBy("source").agg(F.sum("size").cast("double").alias("size"))
+    powers = F.pow("size", F.lit(exponent))
+    everything = Window.partitionBy()
+    tempered = sources.withColumn("later", F.coalesce(
+        F.try_divide(powers * F.sum("size").over(everything), F.sum(powers).over(everything)), F.lit(0.0)))
+    share = tempered.agg(F.max(F.try_divide("size", (F.col("size") + F.col("later")) / 2))).first()[0] or 1.0
+    phases = F.array(F.struct(F.lit(0.0).alias("start"), F.col("size").alias("weight")),
+                     F.struct(F.lit(0.5).alias("start"), F.col("later").alias("weight")))
+    return tempered.select("source", F.inline(phases)), share
