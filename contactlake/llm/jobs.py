@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlake.llm import exact, language, mixing, packing, simhash
+from contactlake.llm import exact, language, mixing, packing, quality, simhash
 from contactlake.session import read_table
 
 
@@ -46,3 +46,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.where(_fold() != 0))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (_fold() == 0).alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, by a model that has not seen the labels of fold 0."""
+    docs = read_table(spark, root, "documents")
+    model = quality.train(docs, read_table(spark, root, "labels").where(_fold() != 0))
+    scored = docs.select("doc_id", (_fold() == 0).alias("held_out"), quality.quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
