@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlake.llm import exact, language, mixing, packing, quality, simhash
+from contactlake.llm import backoff, exact, language, mixing, packing, passages, quality, simhash
 from contactlake.session import read_table
 
 
@@ -54,3 +54,15 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.train(docs, read_table(spark, root, "labels").where(_fold() != 0))
     scored = docs.select("doc_id", (_fold() == 0).alias("held_out"), quality.quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is to a language model of all documents outside fold 1."""
+    docs = read_table(spark, root, "documents")
+    scores = backoff.score_texts(docs, backoff.train(docs.where(_fold() != 1)))
+    return scores.select("doc_id", (_fold() == 1).alias("held_out"), *scores.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of 50 words or more that also stands in an earlier document."""
+    return passages.shared_passages(read_table(spark, root, "documents"))
