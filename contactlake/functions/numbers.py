@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 CHOICE_BRANCHES = ("double", "int", "long", "float", "decimal")
 
 
+# Digits with an optional sign, fraction and exponent; no suffixes and no names such as NaN.
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def lenient_integer(col: Column, type_name: str = "bigint") -> Column:
     """Cast text to an integer type the way a non-ANSI cast would.
 
@@ -21,8 +25,9 @@ def lenient_integer(col: Column, type_name: str = "bigint") -> Column:
 
 
 def lenient_double(col: Column) -> Column:
-    """Text or number to double; spaces are ignored and failures give NULL."""
-    return F.trim(col.cast("string")).try_cast("double")
+    """Text or number to double; spaces are ignored, and anything but a plain number gives NULL."""
+    text = F.trim(col.cast("string"))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def lenient_boolean(col: Column) -> Column:
@@ -39,7 +44,7 @@ def choice_double(text: Column) -> Column:
     """
     schema = "struct<" + ",".join(f"`{b}`:string" for b in CHOICE_BRANCHES) + ">"
     branches = F.from_json(text, schema)
-    from_object = F.coalesce(*[branches[b].try_cast("double") for b in CHOICE_BRANCHES])
+    from_object = F.coalesce(*[lenient_double(branches[b]) for b in CHOICE_BRANCHES])
     is_object = F.ltrim(text).startswith("{")
     return F.when(is_object, from_object).otherwise(lenient_double(text))
 

@@ -45,8 +45,17 @@ def has_path_date(path: Column) -> Column:
     return path.rlike(DATED_FILE)
 
 
+def framed_as_object(body: Column) -> Column:
+    """True when the text opens like a JSON object and ends with a brace.
+
+    JSON parsers let single quotes and text after an object pass; records with
+    them are not read.
+    """
+    return body.rlike(r"\A\s*\{\s*[\"}]") & body.rlike(r"\}\s*\z")
+
+
 def is_readable(path: Column, body: Column) -> Column:
     """A JSON file outside the excluded folders whose record is a JSON object."""
     return (F.coalesce(is_json_file(path), F.lit(False))
             & ~F.coalesce(in_excluded_folder(path), F.lit(False))
-            & F.json_object_keys(body).isNotNull())
+            & F.json_object_keys(body).isNotNull() & framed_as_object(body))

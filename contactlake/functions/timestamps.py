@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The zone of a date-time, allowing whitespace around the text.
-_ZONED_LOOSE = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?\s*(Z|[+-]\d{2}:?\d{2})\s*$"
+# A date, or a date and time with or without a zone, allowing whitespace around the text.
+_LENIENT = r"^\s*\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?\s*(Z|[+-]\d{2}(?::?\d{2})?)?)?\s*$"
 
 # Strict ISO form: date, 'T' or space, HH:MM:SS, optional fraction, optional zone.
 _STRICT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
@@ -21,10 +21,10 @@ def _trim_ws(col: Column) -> Column:
 
 
 def _offset_seconds(zone: Column) -> Column:
-    """Seconds east of UTC for a zone suffix: '', 'Z', '+hh:mm' or '+hhmm'."""
+    """Seconds east of UTC for a zone suffix: '', 'Z', '+hh', '+hh:mm' or '+hhmm'."""
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     hours = F.substring(zone, 2, 2).try_cast("int")
-    minutes = F.substring(zone, -2, 2).try_cast("int")
+    minutes = F.when(F.length(zone) == 3, F.lit(0)).otherwise(F.substring(zone, -2, 2).try_cast("int"))
     return F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (hours * 3600 + minutes * 60))
 
 
@@ -32,16 +32,14 @@ def utc_wall_time(col: Column) -> Column:
     """Lenient parse to UTC wall time (``timestamp_ntz``).
 
     Accepts '...Z', fractional seconds, 'T' or a space, a bare date
-    (midnight) and an offset such as '+02:00', which is converted to UTC.
-    Blank text, junk and impossible dates give NULL.  One regular expression
-    per value finds the zone; the cast itself tolerates surrounding
-    whitespace.
+    (midnight) and an offset such as '+02:00' or '+02', which is converted to
+    UTC.  Blank text, anything of another form and impossible dates give NULL.
     """
     text = col.cast("string")
-    zone = F.regexp_extract(text, _ZONED_LOOSE, 1)
+    zone = F.regexp_extract(text, _LENIENT, 1)
     # Casting to timestamp_ntz reads the wall time and ignores any zone
     # suffix; the offset is then subtracted explicitly.
-    wall = _try_cast(text, "timestamp_ntz")
+    wall = F.when(text.rlike(_LENIENT), _try_cast(text, "timestamp_ntz"))
     shift = _offset_seconds(zone)
     return F.when(shift == 0, wall).otherwise(F.timestamp_add("SECOND", -shift, wall))
 

@@ -15,7 +15,7 @@ from contactlake.operators.flatten import resolve_path
 from contactlake.operators.quality import latest_per_key
 from contactlake.plans import contacts as plan
 from contactlake.plans.loading import partitioned_load
-from contactlake.session import new_work_folder, read_table, spread_small_scan
+from contactlake.session import new_work_folder, read_table
 from contactlake.sources import partitions
 
 RECORDS = "contact_records"
@@ -27,7 +27,7 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 def _flat(spark: SparkSession, root: str, columns: list[str] | None = None,
           as_of: dt.datetime = settings.AS_OF, version_hash: bool = False) -> DataFrame:
-    return plan.flatten_contacts(spread_small_scan(_records(spark, root)), as_of, columns, version_hash)
+    return plan.flatten_contacts(_records(spark, root), as_of, columns, version_hash)
 
 
 def _ranked_columns(df: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def trace_contact(spark: SparkSession, root: str, contact_id: str = settings.TRA
     raw = _records(spark, root)
     key_col, _ = resolve_path(raw.schema, "ContactId")
     mine = raw.filter(clean_text(key_col) == F.lit(wanted)) if key_col is not None else raw.limit(0)
-    ranked = plan.stage_ranks(plan.flatten_contacts(spread_small_scan(mine), as_of, version_hash=True))
+    ranked = plan.stage_ranks(plan.flatten_contacts(mine, as_of, version_hash=True))
     stages = F.array(F.lit(0), F.lit(1), F.when(F.col("is_kept_version"), F.lit(2)),
                      F.when(F.col("is_latest"), F.lit(3)))
     names = F.element_at(F.array(*[F.lit(s) for s in ("source", "flattened", "deduplicated", "latest")]),
@@ -202,7 +202,7 @@ def _load(spark: SparkSession, root: str, purpose: str, dedupe, rule, as_of: dt.
     raw = _records(spark, root)
     if lookback is not None:
         raw = raw.filter(lookback)
-    typed = plan.flatten_contacts(spread_small_scan(raw), as_of, version_hash=True)
+    typed = plan.flatten_contacts(raw, as_of, version_hash=True)
     if tz:
         typed = plan.to_local_times(typed, tz, plan.LOCAL_TIME_COLUMNS)
     result = partitioned_load(spark, typed, plan.KEY, lambda batch: _ranked_columns(dedupe(batch)), rule,

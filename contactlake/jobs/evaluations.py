@@ -13,14 +13,14 @@ from contactlake.plans import contacts as contact_plan
 from contactlake.plans import evaluations as plan
 from contactlake.plans.loading import document_batch_metrics, partitioned_load
 from contactlake.plans.zone import read_zone, run_preprocess, zone_schema
-from contactlake.session import new_work_folder, read_table, spread_small_scan
+from contactlake.session import new_work_folder, read_table
 from contactlake.sources import partitions, tables
 
 DOCUMENTS = "evaluation_documents"
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, root, DOCUMENTS))
+    return read_table(spark, root, DOCUMENTS)
 
 
 def _parsed(spark: SparkSession, root: str, score_rule: str = "choice",
@@ -137,7 +137,7 @@ def evaluated_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Each current evaluation with the current state of the contact it scored."""
     evaluations = plan.latest_evaluations(_parsed(spark, root)).select(
         "evaluation_id", "contact_id", "evaluation_score_percentage", "evaluation_submit_timestamp")
-    flat = contact_plan.flatten_contacts(spread_small_scan(read_table(spark, root, "contact_records")),
+    flat = contact_plan.flatten_contacts(read_table(spark, root, "contact_records"),
                                          settings.AS_OF, version_hash=True)
     current = contact_plan.latest_contacts(flat).select(
         F.col("contact_id").alias("__contact"), "channel", "queue_name", "agent_username", "initiation_timestamp")

@@ -45,14 +45,14 @@ def stream_analysis_files(spark: SparkSession, root: str) -> DataFrame:
     return read_zone(spark, f"{work}/zone", analyses.ZONE_COLUMNS).select(*analyses.ZONE_COLUMNS)
 
 
-def stream_evaluations_upsert(spark: SparkSession, root: str) -> DataFrame:
+def stream_evaluations_upsert(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New preprocessed evaluation files upserted micro-batch by micro-batch;
     each micro-batch rewrites only the target partitions it touches."""
     work = new_work_folder(spark, "evaluation-upsert-stream")
     run_preprocess(read_table(spark, root, "evaluation_documents"), evaluations.preprocess, f"{work}/zone",
                    require_lineage=True)
     _run_twice(lambda: incremental.start_load(
-        incremental.zone_stream(spark, f"{work}/zone", evaluations.ZONE_COLUMNS, max_files_per_trigger=8),
+        incremental.zone_stream(spark, f"{work}/zone", evaluations.ZONE_COLUMNS, max_files_per_trigger),
         lambda batch: evaluations.parse(batch, settings.AS_OF), evaluations.KEY,
         evaluations.latest_evaluations, merge.upsert, f"{work}/staging", f"{work}/target",
         f"{work}/checkpoint", partition_by=evaluation_jobs.PARTITION,
@@ -62,7 +62,7 @@ def stream_evaluations_upsert(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, f"{work}/target", schema).select(*evaluations.EVALUATION_COLUMN_NAMES)
 
 
-def stream_contacts_merge(spark: SparkSession, root: str) -> DataFrame:
+def stream_contacts_merge(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Contact deliveries merged micro-batch by micro-batch into a copy of the
     loaded table with "newer version wins".
 
@@ -74,8 +74,10 @@ def stream_contacts_merge(spark: SparkSession, root: str) -> DataFrame:
     loaded = read_table(spark, root, "contact_table").select(*contact_plan.CONTACT_COLUMN_NAMES)
     loaded.write.mode("overwrite").parquet(f"{work}/target")
     records = read_table(spark, root, "contact_records")
-    stream = (spark.readStream.schema(records.schema).option("pathGlobFilter", "contact_records*.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(root))
+    reader = spark.readStream.schema(records.schema).option("pathGlobFilter", "contact_records*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(root)
     _run_twice(lambda: incremental.start_load(
         stream, lambda batch: contact_plan.flatten_contacts(batch, settings.AS_OF, version_hash=True),
         contact_plan.KEY, lambda batch: contact_plan.latest_contacts(batch).select(*contact_plan.CONTACT_COLUMN_NAMES), lambda t, b, k: merge.merge_newer(t, b, k, contact_plan.UPDATED),

@@ -199,12 +199,12 @@ _ATTRS, _CALL_DATA, _TAGS = "__attributes", "__call_data", "__tags"
 def _scalar(col: Column | None, dtype, kind: str) -> Column:
     if col is None:
         return F.lit(None)
+    if isinstance(dtype, (StructType, ArrayType, MapType)):
+        return F.lit(None)  # a nested value where a plain one belongs
     if kind == "text":
-        if isinstance(dtype, (StructType, ArrayType, MapType)):
-            return F.lit(None).cast("string")
         return clean_text(col.cast("string"))
     if kind == "long":
-        return col.cast("bigint") if not isinstance(dtype, StringType) else lenient_integer(col)
+        return col.try_cast("bigint") if not isinstance(dtype, StringType) else lenient_integer(col)
     if kind == "double":
         return lenient_double(col) if isinstance(dtype, StringType) else col.try_cast("double")
     if kind == "bool":
@@ -284,12 +284,12 @@ def flatten_contacts(records: DataFrame, loaded_at: dt.datetime,
     return source.select(*projection, *extra)
 
 
-def _session_key(df: DataFrame) -> int:
-    """Identity of the JVM context the cached Column objects belong to."""
+def _session_key(df: DataFrame) -> str:
+    """The application the cached Column objects belong to."""
     try:
-        return id(df.sparkSession.sparkContext)
+        return df.sparkSession.sparkContext.applicationId
     except Exception:
-        return 0  # Spark Connect columns are plain expression trees, valid in any session
+        return ""  # Spark Connect columns are plain expression trees, valid in any session
 
 
 def raw_record_hash(schema: StructType) -> Column:

@@ -72,6 +72,7 @@ def staged_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Callabl
 
     With ``dry_run`` the staging table is filled and the target is left alone.
     """
+    tables.finish_publish(spark, target_path)
     staged, metrics = stage_batch(typed, key, dedupe, staging_path)
     if staged is None:
         return LoadResult(tables.read_or_empty(spark, target_path, dedupe(typed).schema), metrics, False)
@@ -101,25 +102,27 @@ def partitioned_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Ca
 
     The target is partitioned by ``partition_by``, a value that stays with a
     key once it is first loaded: a batch row for a known key goes to that
-    key's partition, a new key gets ``new_partition`` of its row.  Updates
-    therefore never move a key, every touched partition still holds all its
+    key's partition, and all rows of a new key get the lowest ``new_partition``
+    among them.  A key that an earlier load left in several partitions is
+    compared with all of them.  Updates therefore never move a key, every touched partition still holds all its
     other rows, and partitions the batch does not touch are not rewritten.
     The list of touched partition values is collected to the driver; it is
     bounded by the partitions of one batch (folder days, say), not by rows.
     With ``dry_run`` the staging table is filled and the target is left alone.
     """
+    tables.finish_publish(spark, target_path)
     staged, metrics = stage_batch(typed, key, dedupe, staging_path)
     if staged is None or dry_run:
         schema = with_partition(dedupe(typed).schema, partition_by)
         return LoadResult(tables.read_or_empty(spark, target_path, schema), metrics, False)
     schema = with_partition(staged.schema, partition_by)
     current = tables.ensure_table(spark, target_path, schema, partition_by)
-    known = (current.select(key, partition_by).join(staged.select(key), key, "left_semi")
-             .groupBy(key).agg(F.min(partition_by).alias("__known")))
-    placed = (staged.join(known, key, "left")
-              .withColumn(partition_by, F.coalesce(F.col("__known"), new_partition(staged).cast("string")))
-              .drop("__known").select(*schema.names))
-    touched = [r[0] for r in placed.select(partition_by).distinct().collect()]
+    held = current.select(key, partition_by).join(staged.select(key), key, "left_semi")
+    known = held.groupBy(key).agg(F.min(partition_by).alias("__known"))
+    first = staged.groupBy(key).agg(F.min(new_partition(staged).cast("string")).alias("__first"))
+    placed = (staged.join(first, key).join(known, key, "left")
+              .withColumn(partition_by, F.coalesce("__known", "__first")).select(*schema.names))
+    touched = [r[0] for r in placed.select(partition_by).union(held.select(partition_by)).distinct().collect()]
     if insert_only:
         fresh = placed.join(current.select(key), key, "left_anti").select(*schema.names)
         fresh.write.mode("append").partitionBy(partition_by).parquet(target_path)

@@ -37,17 +37,21 @@ def run_preprocess(docs: DataFrame, preprocess: Callable[[DataFrame], DataFrame]
     written to the zone.  With ``require_lineage`` a row without a source file
     fails its task, so the write job aborts before committing anything, in
     the same pass that writes (no separate counting pass over the raw
-    records).  Nothing is written when nothing is accepted.  Returns whether
-    zone rows were written.
+    records), and the rejected files are listed after it.  Returns whether zone
+    rows were written.
     """
     rows = preprocess(docs)
     accepted = not rows.isEmpty()
+    if accepted:
+        _write_accepted(rows, zone_path, require_lineage)
     rejected = documents.rejected_documents(docs).select("source_file").distinct()
     if not rejected.isEmpty():
         rejected.write.mode("append").parquet(zone_path.rstrip("/") + "_rejected")
         log.info("rejected files without a path date were listed next to the zone")
-    if not accepted:
-        return False
+    return accepted
+
+
+def _write_accepted(rows: DataFrame, zone_path: str, require_lineage: bool) -> None:
     if require_lineage:
         rows = rows.filter(F.coalesce(F.assert_true(F.nullif(F.trim("source_file"), F.lit("")).isNotNull(),
                                                     _LINEAGE_MESSAGE), F.lit(True)))
@@ -57,7 +61,6 @@ def run_preprocess(docs: DataFrame, preprocess: Callable[[DataFrame], DataFrame]
         if _LINEAGE_MESSAGE in str(error):
             raise LineageError("an accepted row has no source file; the write was aborted") from error
         raise
-    return True
 
 
 _LINEAGE_MESSAGE = "accepted row without a source file"

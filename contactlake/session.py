@@ -34,23 +34,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A table stored as a few large row groups is read by a few tasks, and the
-    CPU-heavy JSON and text parsing that follows would then use a few cores.
-    Such a scan is small by construction (fewer splits than cores), so a
-    round-robin repartition to the default parallelism is cheap; a large scan
-    already has many splits and is left exactly as it is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # a Spark Connect session exposes no partition count; leave the scan as it is
-    return df.repartition(cores) if splits < cores else df
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from contactlake.functions import has_path_date, is_readable, path_day, path_month, path_year
 from contactlake.functions.json import STRING_MAP
-from contactlake.functions.paths import in_excluded_folder, is_json_file
+from contactlake.functions.paths import framed_as_object, in_excluded_folder, is_json_file
 from contactlake.sources.partitions import recent_day_folders
 
 DOCUMENT_SCHEMA = "source_file string, body string"
@@ -56,7 +56,9 @@ def read_recent_days(spark: SparkSession, root: str, as_of: dt.datetime, days: i
     for folder in recent_day_folders(root, as_of, days, tz):
         try:
             part = read_json_tree(spark, folder, glob)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
         out = part if out is None else out.unionByName(part)
     return out
@@ -86,7 +88,8 @@ def accepted_documents(docs: DataFrame, parsed_as: str | None = None) -> DataFra
         return with_path_partitions(docs.filter(readable(docs) & has_path_date(path)))
     on_path = docs.filter(F.coalesce(is_json_file(path), F.lit(False))
                           & ~F.coalesce(in_excluded_folder(path), F.lit(False)) & has_path_date(path))
-    parsed = on_path.withColumn(parsed_as, F.from_json("body", STRING_MAP))
+    parsed = on_path.filter(framed_as_object(F.col("body"))).withColumn(
+        parsed_as, F.from_json("body", STRING_MAP))
     return with_path_partitions(parsed.filter(F.col(parsed_as).isNotNull()))
 
 

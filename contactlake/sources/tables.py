@@ -1,20 +1,23 @@
 """Table sinks: the partitioned Parquet zone, staging tables and publishing.
 
 Plain Parquet tables cannot be merged in place, so a load rule is applied as
-a pure function and its result is published: written in full to a sibling
-copy, then copied over the target.  The copy stays until the overwrite has
-succeeded, so a failed publish can be repeated.  On a catalog with MERGE
-support (Delta, Iceberg) the same rules map to ``MERGE INTO``.
+a pure function and its result is published: written in full to a fresh copy
+beside the target, noted in the target's journal, then copied over the target
+and noted as done.  If a run ends in between, the next load first finishes
+that publish from its copy.  On a catalog with MERGE support (Delta, Iceberg)
+the same rules map to ``MERGE INTO``.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 ZONE_PARTITIONS = ("year", "month", "day")
 
@@ -28,7 +31,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The Parquet table at ``path``, or an empty frame of ``schema`` when it does not exist yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -56,11 +61,48 @@ def publish(df: DataFrame, target_path: str) -> DataFrame:
     """Replace the target table at ``target_path`` with ``df`` (which may read
     the target itself).  Every row of the old table is replaced; use
     ``publish_partitions`` to rewrite only the partitions a batch touches."""
-    spark = df.sparkSession
-    copy_path = target_path.rstrip("/") + "__publish"
-    df.write.mode("overwrite").parquet(copy_path)
-    spark.read.parquet(copy_path).write.mode("overwrite").parquet(target_path)
-    return spark.read.parquet(target_path)
+    _publish(df, target_path, "")
+    return df.sparkSession.read.parquet(target_path)
+
+
+_JOURNAL = "copy string, partition_by string, schema string, done boolean"
+
+
+def _publish(df: DataFrame, target_path: str, partition_by: str) -> None:
+    copy = f"{target_path.rstrip('/')}__publish/{uuid.uuid4().hex}"
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(copy)
+    entry = (copy, partition_by, df.schema.json())
+    _note(df.sparkSession, target_path, entry, False)
+    _copy_over(df.sparkSession, target_path, *entry)
+    _note(df.sparkSession, target_path, entry, True)
+
+
+def _note(spark: SparkSession, target_path: str, entry: tuple[str, str, str], done: bool) -> None:
+    rows = spark.createDataFrame([(*entry, done)], _JOURNAL)
+    rows.coalesce(1).write.mode("append").parquet(target_path.rstrip("/") + "__journal")
+
+
+def _copy_over(spark: SparkSession, target_path: str, copy: str, partition_by: str, schema: str) -> None:
+    """Overwrite the target, or the partitions that ``copy`` holds, with the copy."""
+    writer = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(copy).write.mode("overwrite")
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer.parquet(target_path)
+
+
+def finish_publish(spark: SparkSession, target_path: str) -> None:
+    """Complete a publish that an earlier run began and did not end.
+
+    Loads call this before they look at the target.  A target has one writer at
+    a time, so at most one publish is open.
+    """
+    journal = read_or_empty(spark, target_path.rstrip("/") + "__journal", StructType.fromDDL(_JOURNAL))
+    open_entries = journal.groupBy("copy", "partition_by", "schema").agg(F.max("done").alias("done")).where("not done")
+    for row in open_entries.collect():
+        entry = (row["copy"], row["partition_by"], row["schema"])
+        _copy_over(spark, target_path, *entry)
+        _note(spark, target_path, entry, True)
 
 
 def in_partitions(column: str, values: list) -> Column:
@@ -73,16 +115,12 @@ def in_partitions(column: str, values: list) -> Column:
 def publish_partitions(df: DataFrame, target_path: str, partition_by: str, schema: StructType) -> DataFrame:
     """Replace only the partitions of the target that ``df`` holds rows for.
 
-    ``df`` is written in full to a sibling copy first (it may read the
-    target), then copied into the target with dynamic partition overwrite, so
-    partitions absent from ``df`` keep their files.
+    ``df`` is written in full to a copy first (it may read the target), then
+    copied into the target with dynamic partition overwrite, so partitions
+    absent from ``df`` keep their files.
     """
-    spark = df.sparkSession
-    copy_path = target_path.rstrip("/") + "__publish"
-    df.write.mode("overwrite").partitionBy(partition_by).parquet(copy_path)
-    (spark.read.schema(schema).parquet(copy_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(target_path))
-    return spark.read.schema(schema).parquet(target_path)
+    _publish(df, target_path, partition_by)
+    return df.sparkSession.read.schema(schema).parquet(target_path)
 
 
 def append_rows(df: DataFrame, target_path: str) -> DataFrame:
@@ -101,15 +139,23 @@ def _column_ddl(schema: StructType, required: Sequence[str]) -> str:
 
 def create_table(spark: SparkSession, name: str, schema: StructType, location: str,
                  required: Sequence[str] = (), replace: bool = False) -> None:
-    """Create a Parquet table; an existing one is kept unless ``replace``."""
-    verb = "CREATE OR REPLACE TABLE" if replace else "CREATE TABLE IF NOT EXISTS"
-    spark.sql(f"{verb} {name} ({_column_ddl(schema, required)}) USING parquet LOCATION '{location}'")
+    """Create a Parquet table; an existing one is kept unless ``replace``.
+
+    A replacing table is empty and gets a fresh folder under ``location``; the
+    files of the old one are left alone.
+    """
+    location = _replaced(spark, name, location) if replace else location
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_column_ddl(schema, required)}) USING parquet LOCATION '{location}'")
+
+
+def _replaced(spark: SparkSession, name: str, location: str) -> str:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return f"{location.rstrip('/')}/{uuid.uuid4().hex}"
 
 
 def create_like(spark: SparkSession, name: str, like: str, location: str, replace: bool = False) -> None:
     """Create a table with exactly the columns of ``like`` (a staging twin)."""
-    if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    location = _replaced(spark, name, location) if replace else location
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} LIKE {like} USING parquet LOCATION '{location}'")
 
 
@@ -124,10 +170,15 @@ def register_partitions(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Expose a partitioned Parquet zone as one catalog table.
 
     Compatible file schemas are merged, and partition folders that appeared
-    since the last run are picked up.
+    since the last run are picked up.  Partition values are text, so month
+    ``05`` stays ``05``.
     """
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
+        files = spark.read.option("mergeSchema", "true").parquet(path).schema
+        columns = [field for field in files.fields if field.name not in ZONE_PARTITIONS]
+        days = [StructField(column, StringType()) for column in ZONE_PARTITIONS]
+        spark.sql(f"CREATE TABLE {name} ({_column_ddl(StructType(columns + days), ())}) USING parquet "
+                  f"OPTIONS (mergeSchema true) PARTITIONED BY ({', '.join(ZONE_PARTITIONS)}) LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
