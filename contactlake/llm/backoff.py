@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contactlake.llm.tables import staged
+from contactlake.llm.tables import small_batches, staged
 from contactlake.llm.words import slices, split_words, word_hashes
 
 # Words of at least this share of all tokens are classes of their own in the bigram table: 2,000 at most.
@@ -90,7 +90,7 @@ def train(docs: DataFrame, text_column: str = "text") -> BackoffModel:
 
     Words are told apart by 64-bit hashes.  A NULL text counts as empty.
     """
-    texts = docs.select(F.col(text_column).alias("text"))
+    texts = small_batches(docs).select(F.col(text_column).alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

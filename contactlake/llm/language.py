@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactlake.llm.tables import small_batches
 from contactlake.llm.words import mixed, slices
 
 ORDER = 4
@@ -160,7 +161,7 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     distinct n-grams of these texts reach the driver.  Rows without a language
     or text are left out; without any labelled row the model knows no language.
     """
-    rows = docs.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where("lang is not null")
+    rows = small_batches(docs).select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where("lang is not null")
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
@@ -219,7 +220,7 @@ def _score(text: str, model: LanguageModel) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             parts = []
-            for part in slices(batch, 1 << 20):
+            for part in slices(batch, 1 << 18):
                 texts = [text or "" for text in part.to_pylist()]
                 if not model.languages:
                     parts.append((np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts)), np.zeros(len(texts), bool)))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contactlake.llm.tables import staged, total_before
+from contactlake.llm.tables import small_batches, staged, total_before
+from contactlake.llm.words import slices
 
 WINDOW_TOKENS = 1024
 END_ID = 0
@@ -84,22 +85,25 @@ def tokenize(docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TOKENS,
     end = np.array([END_ID], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(tokenizer_file).encode
+        tokenizer = _tokenizer(tokenizer_file)
         for batch in batches:
-            rows, cut = [], []
-            for row, text in enumerate(batch.column(1)):
-                ids = encode(text.as_py() or "") + end
-                for start in range(0, len(ids), 4 * window):
-                    piece = ids[start:start + 4 * window]
-                    rows.append(row)
-                    cut.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
-                                *([piece] if keep_ids else [])))
-            columns = list(zip(*cut)) or [[]] * (len(fields) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *[pa.array(c, pa.int64()) for c in columns[:4]],
-                 *[pa.array(c, pa.binary()) for c in columns[4:]]], names=[f.name for f in fields])
-
-    return docs.select(id_column, text_column).mapInArrow(pieces, T.StructType(fields))
+            at = 0
+            for part in slices(batch.column(1)):
+                rows, cut = [], []
+                for row, text in enumerate(part, start=at):
+                    ids = tokenizer.encode(text.as_py() or "") + end
+                    for start in range(0, len(ids), 4 * window):
+                        piece = ids[start:start + 4 * window]
+                        rows.append(row)
+                        cut.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
+                                    *([piece] if keep_ids else [])))
+                at += len(part)
+                columns = list(zip(*cut))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows, pa.int64())), *[pa.array(c, pa.int64()) for c in columns[:4]],
+                     *[pa.array(c, pa.binary()) for c in columns[4:]]], names=[f.name for f in fields])
+
+    return small_batches(docs).select(id_column, text_column).mapInArrow(pieces, T.StructType(fields))
 
 
 @dataclass

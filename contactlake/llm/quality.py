@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactlake.llm.tables import staged
+from contactlake.llm.tables import small_batches, staged
 from contactlake.llm.words import Words, mixed, slices, split_words, word_hashes
 
 BITS = 18
@@ -125,7 +125,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
                     "label": part.column(1).cast(pa.int32())})
 
     # The sample has a bounded number of rows, so it is sent to the documents and not the other way round.
-    drawn = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(sample), "id")
+    drawn = small_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(sample), "id")
     rows = drawn.select("text", "label").mapInArrow(count, "numbers binary, share binary, label int").collect()
     rows.sort(key=lambda row: (row["numbers"], row["share"], row["label"]))
     return fit([(np.frombuffer(row["numbers"], "<i4"), np.frombuffer(row["share"], "<f4").astype(float), row["label"]) for row in rows])
@@ -136,6 +136,6 @@ def quality_score(text: str, model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(np.concatenate([model.scores(part) for part in slices(texts, 1 << 20)] or [np.zeros(0)]))
+            yield pa.array(np.concatenate([model.scores(part) for part in slices(texts, 1 << 19)] or [np.zeros(0)]))
 
     return score(text)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactlake.llm.components import components
-from contactlake.llm.tables import free_name, staged
+from contactlake.llm.tables import small_batches, staged
 from contactlake.llm.words import slices, split_words
 
 SHINGLE_WORDS = 3
@@ -54,7 +54,7 @@ def simhash(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
             parts = [_text_fingerprints(part, words).view(np.int64) for part in slices(texts)]
             yield pa.array(np.concatenate(parts or [np.zeros(0, np.int64)]))
 
-    return docs.select(F.col(id_column), fingerprint(text_column).alias("fingerprint"))
+    return small_batches(docs).select(F.col(id_column), fingerprint(text_column).alias("fingerprint"))
 
 
 def near_duplicates(fingerprints: DataFrame, id_column: str = "doc_id", max_bits: int = MAX_BITS) -> DataFrame:

@@ -21,6 +21,16 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(df: DataFrame, rows: int = 500) -> DataFrame:
+    """``df``, after limiting how many of its rows go to a Python worker at once.
+
+    Texts have no longest length, and the usual 10,000 of them can take more
+    memory than a worker has.  The limit holds for the whole session.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return df
+
+
 def free_name(columns: Iterable[str], wanted: str) -> str:
     """``wanted``, with underscores added until no column has that name in any case."""
     taken = {column.lower() for column in columns}

@@ -26,7 +26,7 @@ class Words:
     first: np.ndarray
 
 
-def slices(texts: pa.Array, limit: int = 1 << 22) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[pa.Array]:
     """Cut a text column into runs of about ``limit`` bytes; a longer text is a run of its own."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
