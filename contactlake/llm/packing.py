@@ -13,11 +13,12 @@ from re import compile as pattern
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contactlake.llm.tables import small_batches, staged, total_before
+from contactlake.llm.tables import small_batches, staged
 from contactlake.llm.words import slices
 
 WINDOW_TOKENS = 1024
@@ -75,17 +76,19 @@ def tokenize(docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TOKENS,
     """Cut every document's token ids, and the id 0 after them, into pieces of ``window`` ids and a rest.
 
     Returns per piece the document's id, ``start``, ``length``, ``ids_crc32``
-    (of the ids as little-endian 32-bit integers), ``doc_tokens`` and, with
+    (of the ids as little-endian 32-bit integers), ``doc_tokens``, the ``task``
+    that cut it, its ``turn`` among the task's pieces of that length and, with
     ``keep_ids``, the ``ids``.  A NULL text counts as empty and has one id.
     """
     fields = [docs.select(id_column).schema[0], *[T.StructField(name, T.LongType()) for name in
-              ("start", "length", "ids_crc32", "doc_tokens")]]
+              ("start", "length", "ids_crc32", "doc_tokens", "task", "turn")]]
     if keep_ids:
         fields.append(T.StructField("ids", T.BinaryType()))
     end = np.array([END_ID], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file)
+        task, turns = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             at = 0
             for part in slices(batch.column(1)):
@@ -94,14 +97,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TOKENS,
                     ids = tokenizer.encode(text.as_py() or "") + end
                     for start in range(0, len(ids), 4 * window):
                         piece = ids[start:start + 4 * window]
+                        length = len(piece) // 4
                         rows.append(row)
-                        cut.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
+                        cut.append((start // 4, length, zlib.crc32(piece), len(ids) // 4, task, turns[length],
                                     *([piece] if keep_ids else [])))
+                        turns[length] += 1
                 at += len(part)
                 columns = list(zip(*cut))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows, pa.int64())), *[pa.array(c, pa.int64()) for c in columns[:4]],
-                     *[pa.array(c, pa.binary()) for c in columns[4:]]], names=[f.name for f in fields])
+                    [batch.column(0).take(pa.array(rows, pa.int64())), *[pa.array(c, pa.int64()) for c in columns[:6]],
+                     *[pa.array(c, pa.binary()) for c in columns[6:]]], names=[f.name for f in fields])
 
     return small_batches(docs).select(id_column, text_column).mapInArrow(pieces, T.StructType(fields))
 
@@ -163,10 +168,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TO
 
     Whole windows make sequences of their own; ``fill_patterns`` combines the
     rests.  It sees only how many pieces have each length, at most ``window``
-    numbers.  Pieces of a length are numbered across all tasks in an order
-    fixed by their documents' ids, and the number decides the sequence.
+    numbers.  Pieces of a length are numbered task by task, and the number
+    decides the sequence.  Only counts per task and length are summed up for
+    that, so the ids are written once and not shuffled while those counts are
+    small enough to broadcast.
 
-    Returns the columns of ``tokenize`` with ``sequence_id`` and ``offset``.  Rows
+    Returns per piece its document's id, ``start``, ``length``, ``ids_crc32``,
+    ``doc_tokens``, with ``keep_ids`` the ``ids``, ``sequence_id`` and ``offset``.  Rows
     that repeat an id are packed each; an empty table gives an empty result.
     """
     pieces = staged(tokenize(docs, tokenizer_file, window, id_column, text_column, keep_ids), "pieces")
@@ -194,6 +202,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TO
             offset[rows] = found[:, 3] + turn % found[:, 2] * size
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
 
-    keyed = pieces.withColumn("key", F.xxhash64(id_column, "start", "ids_crc32")).withColumn("one", F.lit(1).cast("long"))
-    numbered = total_before(keyed, ["length"], "key", "one", "number")
-    return numbered.withColumn("place", place("length", "number")).select(*pieces.columns, "place.*")
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    dealt_before = staged(pieces.groupBy("length", "task").count().select(
+        "length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")), "piece-counts")
+    numbered = pieces.join(dealt_before, ["length", "task"])
+    kept = [column for column in pieces.columns if column not in ("task", "turn")]
+    return numbered.withColumn("place", place("length", F.col("before") + F.col("turn"))).select(*kept, "place.*")
