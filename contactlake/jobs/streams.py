@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contactlake.jobs import contacts as contact_jobs
 from contactlake.jobs import evaluations as evaluation_jobs
 from contactlake.jobs import settings
 from contactlake.operators import merge
@@ -67,12 +68,13 @@ def stream_contacts_merge(spark: SparkSession, root: str, max_files_per_trigger:
     loaded table with "newer version wins".
 
     Every micro-batch is flattened, reduced to the latest version per contact
-    and merged; a late file is just a new file, and a stale version in it
-    loses to the newer one already loaded.
+    and merged into the start dates it touches; a late file is just a new
+    file, and a stale version in it loses to the newer one already loaded.
     """
     work = new_work_folder(spark, "contact-stream")
     loaded = read_table(spark, root, "contact_table").select(*contact_plan.CONTACT_COLUMN_NAMES)
-    loaded.write.mode("overwrite").parquet(f"{work}/target")
+    (loaded.withColumn(contact_jobs.PARTITION, contact_jobs.start_date(loaded))
+     .write.partitionBy(contact_jobs.PARTITION).parquet(f"{work}/target"))
     records = read_table(spark, root, "contact_records")
     reader = spark.readStream.schema(records.schema).option("pathGlobFilter", "contact_records*.parquet")
     if max_files_per_trigger:
@@ -80,6 +82,8 @@ def stream_contacts_merge(spark: SparkSession, root: str, max_files_per_trigger:
     stream = reader.parquet(root)
     _run_twice(lambda: incremental.start_load(
         stream, lambda batch: contact_plan.flatten_contacts(batch, settings.AS_OF, version_hash=True),
-        contact_plan.KEY, lambda batch: contact_plan.latest_contacts(batch).select(*contact_plan.CONTACT_COLUMN_NAMES), lambda t, b, k: merge.merge_newer(t, b, k, contact_plan.UPDATED),
-        f"{work}/staging", f"{work}/target", f"{work}/checkpoint"))
+        contact_plan.KEY, lambda batch: contact_plan.latest_contacts(batch).select(*contact_plan.CONTACT_COLUMN_NAMES),
+        lambda t, b, k: merge.merge_newer(t, b, k, contact_plan.UPDATED),
+        f"{work}/staging", f"{work}/target", f"{work}/checkpoint", partition_by=contact_jobs.PARTITION,
+        new_partition=contact_jobs.start_date))
     return spark.read.parquet(f"{work}/target").select(*contact_plan.CONTACT_COLUMN_NAMES)
