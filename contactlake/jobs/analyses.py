@@ -11,7 +11,7 @@ from contactlake.operators import merge
 from contactlake.plans import analyses as plan
 from contactlake.plans.loading import document_batch_metrics, staged_load
 from contactlake.plans.zone import read_zone, run_preprocess, zone_schema
-from contactlake.session import new_work_folder, read_table
+from contactlake.session import new_work_folder, pack_small_files, read_table
 from contactlake.sources import documents, partitions, tables
 
 DOCUMENTS = "analysis_documents"
@@ -57,6 +57,21 @@ def latest_analyses(spark: SparkSession, root: str) -> DataFrame:
     return plan.latest_analyses(_typed(spark, root))
 
 
+def transcript_turns(spark: SparkSession, root: str) -> DataFrame:
+    """One row per spoken or written turn of every analysed contact, for search and text analysis."""
+    return plan.transcript_turns(latest_analyses(spark, root))
+
+
+def read_analysis_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted analyses among the files below ``folder``, each with its path there.
+
+    Each file is one record.  Small files are read together, up to 128 MiB a
+    task, and files that the path rules exclude are not parsed.
+    """
+    pack_small_files(spark, open_cost_bytes=64 * 1024)
+    return plan.preprocess(documents.read_file_tree(spark, folder), keep_path=True)
+
+
 def analysis_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """A content fingerprint per typed analysis row, independent of load time."""
     typed = _typed(spark, root)
@@ -146,6 +161,23 @@ ANALYSIS_FIELDS_SQL = _DUCK_ANALYSIS_DOCS + "SELECT " + ", ".join(
     else f"{_duck_field(c)} AS {c}"
     for c in plan.ANALYSIS_COLUMNS) + " FROM docs"
 
+# DuckDB statement of latest_analyses; rows that tie on all four are copies.
+LATEST_ANALYSES_SQL = f"""
+SELECT * FROM ({ANALYSIS_FIELDS_SQL}) AS typed WHERE contact_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY year DESC NULLS LAST, month DESC NULLS LAST,
+                           day DESC NULLS LAST, source_file DESC NULLS LAST) = 1
+"""
+
+# DuckDB statement of transcript_turns, for turns whose fields are text and whole numbers.
+TRANSCRIPT_TURNS_SQL = f"""
+SELECT contact_id, place::INT AS turn_position, channel, json_extract_string(turn, '$.Id'),
+       json_extract_string(turn, '$.ParticipantId'), json_extract_string(turn, '$.BeginOffsetMillis')::BIGINT,
+       json_extract_string(turn, '$.EndOffsetMillis')::BIGINT, json_extract_string(turn, '$.Sentiment'),
+       json_extract_string(turn, '$.Content')
+FROM (SELECT *, unnest(json_extract(transcript, '$[*]')) AS turn, generate_subscripts(json_extract(transcript, '$[*]'), 1) AS place
+      FROM ({LATEST_ANALYSES_SQL}) AS latest) AS listed
+"""
+
 # DuckDB statement of batch_metrics_analyses.
 BATCH_METRICS_ANALYSES_SQL = r"""
 WITH read_rows AS (

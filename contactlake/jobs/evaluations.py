@@ -61,6 +61,11 @@ def latest_evaluations(spark: SparkSession, root: str) -> DataFrame:
     return plan.latest_evaluations(_parsed(spark, root))
 
 
+def evaluation_answers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per answered question of every current evaluation, for coaching and form reviews."""
+    return plan.answers(latest_evaluations(spark, root))
+
+
 def duplicate_evaluations(spark: SparkSession, root: str) -> DataFrame:
     """Evaluation ids parsed more than once, most frequent first."""
     return quality.duplicate_keys(_parsed(spark, root), plan.KEY)
@@ -291,3 +296,14 @@ CONSTRAINT_VIOLATIONS_SQL = (
            f"FROM ({EVALUATION_METADATA_SQL}) AS t"
            for name, width in plan.column_widths().items()])
     + ") AS counts WHERE violation_count > 0 ORDER BY column_name, violation")
+
+# DuckDB statement of evaluation_answers, for questions whose fields are text.
+EVALUATION_ANSWERS_SQL = f"""
+SELECT evaluation_id, place::INT AS question_position, agent_id, evaluation_definition_title,
+       json_extract_string(question, '$.questionRefId'), json_extract_string(question, '$.sectionRefId'),
+       json_extract_string(question, '$.questionText'), json_extract_string(question, '$.answer.value.text'),
+       json_extract_string(question, '$.answer.notApplicable')::BOOLEAN,
+       json_extract_string(question, '$.score.percentage')::DOUBLE
+FROM (SELECT *, unnest(json_extract(questions, '$[*]')) AS question, generate_subscripts(json_extract(questions, '$[*]'), 1) AS place
+      FROM ({LATEST_EVALUATIONS_SQL}) AS latest) AS listed
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from contactlake.functions import clean_text, instant_literal, map_value_ignore_case, repair_utf8, row_fingerprint
 from contactlake.operators.dedupe import drop_missing_keys, keep_first
+from contactlake.operators.items import explode_objects, item_text, item_whole_number
 from contactlake.sources.documents import accepted_documents
 
 KEY = "contact_id"
@@ -40,13 +41,13 @@ SAFE_COLUMNS = ["accountid", "channel", "jobstatus", "languagecode", "version",
 _DOC, _CM = "__doc", "__customer_metadata"
 
 
-def preprocess(docs: DataFrame) -> DataFrame:
+def preprocess(docs: DataFrame, keep_path: bool = False) -> DataFrame:
     """Accepted raw records to zone rows: the twelve top-level fields (scalars
     keep their text, nested values become JSON text) and the path date.
-    The source path itself is not kept."""
+    The source path comes first with ``keep_path`` and is left out otherwise."""
     accepted = accepted_documents(docs, parsed_as=_DOC)
     fields = [map_value_ignore_case(F.col(_DOC), f).alias(f) for f in TOP_FIELDS]
-    return accepted.select(*fields, "year", "month", "day")
+    return accepted.select(*(["source_file"] if keep_path else []), *fields, "year", "month", "day")
 
 
 def fields(zone_rows: DataFrame, processed_at: dt.datetime) -> DataFrame:
@@ -82,6 +83,17 @@ def latest_analyses(typed: DataFrame) -> DataFrame:
     return keep_first(keyed, [KEY], order)
 
 
+def transcript_turns(typed: DataFrame) -> DataFrame:
+    """One row per turn of each analysis's transcript, in the stored order."""
+    turns = explode_objects(typed.select(KEY, "channel", "transcript"), "transcript", "turn_position", "turn")
+    return turns.select(
+        KEY, "turn_position", "channel", item_text("turn", "$.Id").alias("turn_id"),
+        item_text("turn", "$.ParticipantId").alias("participant_id"),
+        item_whole_number("turn", "$.BeginOffsetMillis").alias("begin_offset_millis"),
+        item_whole_number("turn", "$.EndOffsetMillis").alias("end_offset_millis"),
+        item_text("turn", "$.Sentiment").alias("sentiment"), item_text("turn", "$.Content").alias("content"))
+
+
 def repair_text(typed: DataFrame) -> DataFrame:
     """Every string column made valid UTF-8 (invalid bytes become U+FFFD)."""
     return typed.select(*[repair_utf8(F.col(c)).alias(c) if c in STRING_COLUMNS else F.col(c)

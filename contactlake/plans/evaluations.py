@@ -19,6 +19,7 @@ from contactlake.functions import (cheap_tiebreak, choice_double, clean_text, in
                                    lenient_boolean, lenient_integer, map_value_ignore_case,
                                    plain_double, row_fingerprint, strict_instant)
 from contactlake.operators.dedupe import drop_missing_keys, keep_first
+from contactlake.operators.items import explode_objects, item_flag, item_text
 from contactlake.sources.documents import accepted_documents
 
 KEY = "evaluation_id"
@@ -170,3 +171,16 @@ def latest_evaluations_fingerprinted(parsed: DataFrame) -> DataFrame:
     keyed = drop_missing_keys(parsed, KEY)
     order = _recency_order() + [row_fingerprint(content_columns()).desc()]
     return keep_first(keyed, [KEY], order)
+
+
+def answers(typed: DataFrame) -> DataFrame:
+    """One row per answered question of each evaluation, in the stored order."""
+    kept = typed.select(KEY, "agent_id", "evaluation_definition_title", "questions")
+    return explode_objects(kept, "questions", "question_position", "question").select(
+        KEY, "question_position", "agent_id", "evaluation_definition_title",
+        item_text("question", "$.questionRefId").alias("question_ref_id"),
+        item_text("question", "$.sectionRefId").alias("section_ref_id"),
+        item_text("question", "$.questionText").alias("question_text"),
+        item_text("question", "$.answer.value.text").alias("answer_text"),
+        item_flag("question", "$.answer.notApplicable").alias("not_applicable"),
+        choice_double(item_text("question", "$.score.percentage")).alias("score_percentage"))

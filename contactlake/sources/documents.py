@@ -14,6 +14,7 @@ already.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -43,6 +44,25 @@ def read_json_tree(spark: SparkSession, paths: Sequence[str] | str, glob: str =
     return raw.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body"))
 
 
+def read_file_tree(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
+    """Files below ``folder``, one record each whatever its line breaks, as ``(source_file, body)``.
+
+    ``source_file`` is the path below ``folder``.  Names that a store cannot
+    hold as they are (colons, say) may be stored percent-encoded; the result
+    has them decoded.
+    """
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .option("wholetext", "true").text(folder))
+    inside = f"/{folder.rstrip('/').rsplit('/', 1)[-1]}/"
+    below = F.get(F.split(_percent_decoded(F.col("_metadata.file_path")), re.escape(inside), 2), 1)
+    return files.select(_percent_decoded(below).alias("source_file"), F.col("value").alias("body"))
+
+
+def _percent_decoded(path: Column) -> Column:
+    """``path`` with its percent codes decoded; plus signs stay, and so does a path that has no valid codes."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+
 def read_recent_days(spark: SparkSession, root: str, as_of: dt.datetime, days: int = 4, tz: str = "UTC",
                      glob: str = "*.json") -> DataFrame | None:
     """Raw records from the folders ``root/YYYY/MM/DD`` of today and the

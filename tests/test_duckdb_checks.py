@@ -2,7 +2,7 @@
 
 import pytest
 
-from contactlake.jobs import analyses, audit, contacts, evaluations, raw_zone, warehouse
+from contactlake.jobs import analyses, audit, contacts, evaluations, raw_zone, reports, warehouse
 from tests.compare import as_multiset, duck_rows, spark_rows
 
 TABLES = ["contact_records", "contact_table", "evaluation_documents", "analysis_documents",
@@ -48,6 +48,11 @@ CASES = [
     (contacts.batch_metrics_contacts, contacts.BATCH_METRICS_CONTACTS_SQL, False),
     (warehouse.reconcile_latest, warehouse.RECONCILE_LATEST_SQL, True),
     (warehouse.reconcile_loaded, warehouse.RECONCILE_LOADED_SQL, True),
+    (evaluations.evaluation_answers, evaluations.EVALUATION_ANSWERS_SQL, False),
+    (analyses.latest_analyses, analyses.LATEST_ANALYSES_SQL, False),
+    (analyses.transcript_turns, analyses.TRANSCRIPT_TURNS_SQL, False),
+    (reports.queue_intervals, reports.QUEUE_INTERVALS_SQL, False),
+    (reports.agent_scorecard, reports.AGENT_SCORECARD_SQL, False),
     (evaluations.batch_metrics_evaluations, evaluations.BATCH_METRICS_EVALUATIONS_SQL, False),
 ]
 
