@@ -10,7 +10,7 @@ from contactlake.jobs import settings
 from contactlake.operators import merge
 from contactlake.plans import analyses as plan
 from contactlake.plans.loading import document_batch_metrics, staged_load
-from contactlake.plans.zone import read_zone, run_preprocess, zone_schema
+from contactlake.plans.zone import run_preprocess, zone_schema
 from contactlake.session import new_work_folder, pack_small_files, read_table
 from contactlake.sources import documents, partitions, tables
 
@@ -91,11 +91,7 @@ def batch_metrics_analyses(spark: SparkSession, root: str) -> DataFrame:
 
 def insert_new_analyses(spark: SparkSession, root: str) -> DataFrame:
     """Later analyses inserted for contacts not yet loaded; loaded contacts keep their first."""
-    zone = plan.preprocess(_docs(spark, root))
-    early = partitions.on_or_before(settings.SPLIT_DATE)
-    target = plan.latest_analyses(plan.fields(zone.filter(early), settings.AS_OF))
-    batch = plan.latest_analyses(plan.fields(zone.filter(~early), settings.AS_OF))
-    return merge.insert_new(target, batch, plan.KEY)
+    return plan.latest_analyses(_typed(spark, root), first=partitions.on_or_before(settings.SPLIT_DATE))
 
 
 def run_load(spark: SparkSession, zone: DataFrame, work: str, as_of: dt.datetime) -> DataFrame:
@@ -110,7 +106,7 @@ def load_analyses(spark: SparkSession, root: str, as_of: dt.datetime = settings.
     """Whole analysis job into an empty target: preprocess, type, dedupe, insert new."""
     work = new_work_folder(spark, "analysis-load")
     run_preprocess(_docs(spark, root), plan.preprocess, f"{work}/zone")
-    zone = read_zone(spark, f"{work}/zone", plan.ZONE_COLUMNS)
+    zone = tables.read_or_empty(spark, f"{work}/zone", zone_schema(plan.ZONE_COLUMNS))
     return run_load(spark, zone, work, as_of).select(*plan.ANALYSIS_COLUMNS)
 
 
@@ -118,8 +114,9 @@ def load_analyses_lookback(spark: SparkSession, root: str, as_of: dt.datetime =
                            days: int = 1, tz: str = "UTC") -> DataFrame:
     """Incremental analysis load of today's and yesterday's partitions (UTC dates)."""
     work = new_work_folder(spark, "analysis-lookback")
-    run_preprocess(_docs(spark, root), plan.preprocess, f"{work}/zone")
-    zone = read_zone(spark, f"{work}/zone", plan.ZONE_COLUMNS).filter(partitions.lookback_days(as_of, days, tz))
+    run_preprocess(_recent_docs(_docs(spark, root), as_of, days + 1, tz), plan.preprocess, f"{work}/zone")
+    zone = tables.read_or_empty(spark, f"{work}/zone", zone_schema(plan.ZONE_COLUMNS))
+    zone = zone.filter(partitions.lookback_days(as_of, days, tz))
     return run_load(spark, zone, work, as_of).select(*plan.ANALYSIS_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from contactlake.operators.quality import latest_per_key
 from contactlake.plans import contacts as plan
 from contactlake.plans.loading import partitioned_load
 from contactlake.session import new_work_folder, read_table
-from contactlake.sources import partitions
+from contactlake.sources import partitions, tables
 
 RECORDS = "contact_records"
 
@@ -187,63 +187,65 @@ def start_date(rows: DataFrame) -> Column:
     return F.coalesce(F.date_format("initiation_timestamp", "yyyy-MM-dd"), F.lit("undated"))
 
 
-def _load(spark: SparkSession, root: str, purpose: str, dedupe, rule, as_of: dt.datetime,
-          lookback: Column | None = None, tz: str | None = None) -> DataFrame:
-    """Load raw versions into a copy of the loaded table, partitioned by start
-    date so a batch rewrites only the partitions it touches.
+def create_target(loaded: DataFrame, target: str) -> str:
+    """Write rows that are already loaded as a contact table partitioned by start date."""
+    rows = loaded.select(*plan.CONTACT_COLUMN_NAMES)
+    tables.write_partitioned(rows.withColumn(PARTITION, start_date(rows)), target, [PARTITION])
+    return target
 
-    The copy stands in for the warehouse target so the job never writes into
-    its input folder; a scheduled load calls ``partitioned_load`` on the
-    target table itself, which is then rewritten only where a batch lands.
+
+def _load(spark: SparkSession, root: str, target: str, dedupe, as_of: dt.datetime, lookback: Column | None = None,
+          tz: str | None = None, history: bool = False) -> DataFrame:
+    """Load raw versions into the contact table at ``target``, created if absent.
+
+    Only the start dates that the batch touches are rewritten; a history load
+    rewrites nothing.
     """
-    work = new_work_folder(spark, purpose)
-    loaded = read_table(spark, root, "contact_table").select(*plan.CONTACT_COLUMN_NAMES)
-    loaded.withColumn(PARTITION, start_date(loaded)).write.partitionBy(PARTITION).parquet(f"{work}/target")
     raw = _records(spark, root)
     if lookback is not None:
         raw = raw.filter(lookback)
     typed = plan.flatten_contacts(raw, as_of, version_hash=True)
     if tz:
         typed = plan.to_local_times(typed, tz, plan.LOCAL_TIME_COLUMNS)
-    result = partitioned_load(spark, typed, plan.KEY, lambda batch: _ranked_columns(dedupe(batch)), rule,
-                              f"{work}/staging", f"{work}/target", PARTITION, start_date)
+    staging = new_work_folder(spark, "contact-staging")
+    result = partitioned_load(spark, typed, plan.KEY, lambda batch: _ranked_columns(dedupe(batch)), newer_wins,
+                              staging, target, PARTITION, start_date, insert_only=history,
+                              version=plan.UPDATED if history else None)
     return result.target.select(*plan.CONTACT_COLUMN_NAMES)
 
 
-def _newer_wins(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    return merge.merge_newer(target, batch, key, plan.UPDATED)
+def newer_wins(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The load rule of the contact table; a replaced row stays in its partition."""
+    return merge.merge_newer(target, batch, key, plan.UPDATED, kept=[PARTITION])
 
 
-def load_contacts(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF,
+def load_contacts(spark: SparkSession, root: str, target: str, as_of: dt.datetime = settings.AS_OF,
                   tz: str | None = None) -> DataFrame:
-    """Current-state load of every raw version into a copy of the loaded table:
+    """Current-state load of every raw version into the table at ``target``:
     latest version per contact, then "newer version wins".  With ``tz`` the
     event and load times are stored as local wall time."""
-    return _load(spark, root, "contact-load", plan.latest_contacts, _newer_wins, as_of, tz=tz)
+    return _load(spark, root, target, plan.latest_contacts, as_of, tz=tz)
 
 
-def load_contacts_lookback(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF,
+def load_contacts_lookback(spark: SparkSession, root: str, target: str, as_of: dt.datetime = settings.AS_OF,
                            hours: int = 24) -> DataFrame:
     """Incremental current-state load of the current and the previous ``hours``
     delivery hours only."""
-    return _load(spark, root, "contact-lookback", plan.latest_contacts, _newer_wins, as_of,
-                 partitions.lookback_hours(as_of, hours))
+    return _load(spark, root, target, plan.latest_contacts, as_of, partitions.lookback_hours(as_of, hours))
 
 
-def backfill_contacts(spark: SparkSession, root: str, start: dt.datetime = settings.BACKFILL_START,
+def backfill_contacts(spark: SparkSession, root: str, target: str, start: dt.datetime = settings.BACKFILL_START,
                       hours: int = 48, as_of: dt.datetime = settings.AS_OF) -> DataFrame:
     """Reload the delivery hours ``[start, start + hours)`` after an outage;
     stale versions in them lose to newer ones already loaded."""
-    return _load(spark, root, "contact-backfill", plan.latest_contacts, _newer_wins, as_of,
-                 partitions.backfill_hours(start, hours))
+    return _load(spark, root, target, plan.latest_contacts, as_of, partitions.backfill_hours(start, hours))
 
 
-def load_contact_history(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF,
+def load_contact_history(spark: SparkSession, root: str, target: str, as_of: dt.datetime = settings.AS_OF,
                          prefer_complete: bool = True) -> DataFrame:
     """History load: every unseen (contact, update time) version is appended once."""
     dedupe = plan.dedupe_complete_versions if prefer_complete else plan.dedupe_versions
-    return _load(spark, root, "contact-history", dedupe,
-                 lambda t, b, k: merge.append_versions(t, b, k, plan.UPDATED), as_of)
+    return _load(spark, root, target, dedupe, as_of, history=True)
 
 
 # DuckDB statements of the contact jobs, used to check the Spark jobs.

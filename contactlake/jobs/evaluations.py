@@ -11,10 +11,10 @@ from contactlake.jobs import settings
 from contactlake.operators import merge, quality
 from contactlake.plans import contacts as contact_plan
 from contactlake.plans import evaluations as plan
-from contactlake.plans.loading import document_batch_metrics, partitioned_load
-from contactlake.plans.zone import read_zone, run_preprocess, zone_schema
+from contactlake.plans.loading import document_batch_metrics, partitioned_load, staged_load
+from contactlake.plans.zone import run_preprocess, zone_schema
 from contactlake.session import new_work_folder, read_table
-from contactlake.sources import partitions, tables
+from contactlake.sources import documents, partitions, tables
 
 DOCUMENTS = "evaluation_documents"
 
@@ -83,24 +83,30 @@ def batch_metrics_evaluations(spark: SparkSession, root: str) -> DataFrame:
     return document_batch_metrics(docs, typed, plan.KEY)
 
 
-def _split(spark: SparkSession, root: str, score_rule: str, latest) -> tuple[DataFrame, DataFrame]:
-    zone = plan.preprocess(_docs(spark, root))
-    early = partitions.on_or_before(settings.SPLIT_DATE)
-    target = latest(plan.parse(zone.filter(early), settings.AS_OF, score_rule))
-    batch = latest(plan.parse(zone.filter(~early), settings.AS_OF, score_rule))
-    return target, batch
-
-
 def upsert_evaluations(spark: SparkSession, root: str) -> DataFrame:
-    """Later evaluations upserted over the early ones: matched rows are overwritten."""
-    target, batch = _split(spark, root, "choice", plan.latest_evaluations)
-    return merge.upsert(target, batch, plan.KEY)
+    """Later evaluations upserted over the early ones: matched rows are overwritten.
+
+    A late row wins whenever its evaluation has one, so both halves are parsed
+    and ranked in one pass instead of being joined.
+    """
+    return plan.latest_evaluations(_parsed(spark, root), first=~partitions.on_or_before(settings.SPLIT_DATE))
 
 
 def load_evaluations_insert_only(spark: SparkSession, root: str) -> DataFrame:
-    """Earlier load rule: the first load of an evaluation is final."""
-    target, batch = _split(spark, root, "plain", plan.latest_evaluations_fingerprinted)
-    return merge.insert_new(target, batch, plan.KEY)
+    """Earlier load rule: the first load of an evaluation is final.
+
+    The early folder dates are loaded first, then the later ones; each load
+    reads its own partitions of the zone and appends evaluations not yet there.
+    """
+    work = new_work_folder(spark, "evaluation-insert")
+    run_preprocess(_docs(spark, root), plan.preprocess, f"{work}/zone", require_lineage=True)
+    zone = tables.read_or_empty(spark, f"{work}/zone", zone_schema(plan.ZONE_COLUMNS))
+    early = partitions.on_or_before(settings.SPLIT_DATE)
+    for number, dates in enumerate((early, ~early)):
+        typed = plan.parse(zone.filter(dates), settings.AS_OF, "plain")
+        result = staged_load(spark, typed, plan.KEY, plan.latest_evaluations_fingerprinted, merge.insert_new,
+                             f"{work}/staging-{number}", f"{work}/target", insert_only=True)
+    return result.target.select(*plan.EVALUATION_COLUMN_NAMES)
 
 
 # Partition of the evaluation table: the folder date of an evaluation's first load.
@@ -125,7 +131,7 @@ def load_evaluations(spark: SparkSession, root: str, as_of: dt.datetime = settin
     """Whole evaluation job into an empty target: preprocess, type, dedupe, upsert."""
     work = new_work_folder(spark, "evaluation-load")
     run_preprocess(_docs(spark, root), plan.preprocess, f"{work}/zone", require_lineage=True)
-    zone = read_zone(spark, f"{work}/zone", plan.ZONE_COLUMNS)
+    zone = tables.read_or_empty(spark, f"{work}/zone", zone_schema(plan.ZONE_COLUMNS))
     return run_load(spark, zone, work, as_of).select(*plan.EVALUATION_COLUMN_NAMES)
 
 
@@ -133,8 +139,10 @@ def load_evaluations_lookback(spark: SparkSession, root: str, as_of: dt.datetime
                               days: int = 1, tz: str = settings.LOCAL_TZ) -> DataFrame:
     """Incremental evaluation load of today's and yesterday's partitions (local dates)."""
     work = new_work_folder(spark, "evaluation-lookback")
-    run_preprocess(_docs(spark, root), plan.preprocess, f"{work}/zone", require_lineage=True)
-    zone = read_zone(spark, f"{work}/zone", plan.ZONE_COLUMNS).filter(partitions.lookback_days(as_of, days, tz))
+    recent = partitions.lookback_days(as_of, days, tz)
+    run_preprocess(documents.with_path_partitions(_docs(spark, root)).filter(recent).select("source_file", "body"),
+                   plan.preprocess, f"{work}/zone", require_lineage=True)
+    zone = tables.read_or_empty(spark, f"{work}/zone", zone_schema(plan.ZONE_COLUMNS)).filter(recent)
     return run_load(spark, zone, work, as_of).select(*plan.EVALUATION_COLUMN_NAMES)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.functions import clean_text, instant_literal, map_value_ignore_case, repair_utf8, row_fingerprint
@@ -74,11 +74,15 @@ def fingerprint(rows: DataFrame):
     return row_fingerprint([c for c in ANALYSIS_COLUMNS if c != "processed_at"])
 
 
-def latest_analyses(typed: DataFrame) -> DataFrame:
+def latest_analyses(typed: DataFrame, first: Column | None = None) -> DataFrame:
     """One analysis per contact: latest folder date, then source recording, then
-    the row fingerprint, so only identical rows can tie."""
+    the row fingerprint, so only identical rows can tie.
+
+    Rows for which ``first`` is true win over all others of their contact.
+    """
     keyed = drop_missing_keys(typed, KEY)
-    order = [F.col("year").desc_nulls_last(), F.col("month").desc_nulls_last(), F.col("day").desc_nulls_last(),
+    preferred = [] if first is None else [first.desc()]
+    order = preferred + [F.col("year").desc_nulls_last(), F.col("month").desc_nulls_last(), F.col("day").desc_nulls_last(),
              F.col("source_file").desc_nulls_last(), fingerprint(keyed).desc()]
     return keep_first(keyed, [KEY], order)
 

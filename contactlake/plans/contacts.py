@@ -25,7 +25,6 @@ from contactlake.functions import (cheap_tiebreak, clean_text, json_path, lenien
 from contactlake.functions.json import STRING_MAP
 from contactlake.operators.dedupe import drop_missing_keys, keep_first
 from contactlake.operators.flatten import first_element, resolve_path, step_into
-from contactlake.operators.merge import append_versions, merge_newer
 
 KEY = "contact_id"
 UPDATED = "last_update_timestamp"
@@ -302,7 +301,7 @@ def raw_record_hash(schema: StructType) -> Column:
 
 
 @functools.lru_cache(maxsize=64)
-def _projection(schema_json: str, loaded_at: dt.datetime, wanted: tuple[str, ...], context_id: int):
+def _projection(schema_json: str, loaded_at: dt.datetime, wanted: tuple[str, ...], application: str):
     """Build the flatten projection once per schema, clock and column set.
 
     Column expressions here are unresolved (they name columns), so the same
@@ -393,23 +392,3 @@ def to_local_times(flat: DataFrame, tz: str, columns: list[str]) -> DataFrame:
 
 
 LOCAL_TIME_COLUMNS = TIMESTAMP_COLUMNS + [LOADED]
-
-
-def load_contacts(target: DataFrame, records: DataFrame, loaded_at: dt.datetime, tz: str | None = None) -> DataFrame:
-    """Current-state load: flatten, latest version per contact, newer wins.
-
-    With ``tz`` the event and load times are stored as local wall time.
-    """
-    flat = flatten_contacts(records, loaded_at)
-    if tz:
-        flat = to_local_times(flat, tz, LOCAL_TIME_COLUMNS)
-    return merge_newer(target.select(*CONTACT_COLUMN_NAMES), latest_contacts(flat), KEY, UPDATED)
-
-
-def load_contact_history(target: DataFrame, records: DataFrame, loaded_at: dt.datetime,
-                         prefer_complete: bool = True) -> DataFrame:
-    """History load: every distinct version is kept once.  Among copies of one
-    version the most complete wins, or simply the latest file."""
-    flat = flatten_contacts(records, loaded_at)
-    batch = dedupe_complete_versions(flat) if prefer_complete else dedupe_versions(flat)
-    return append_versions(target.select(*CONTACT_COLUMN_NAMES), batch, KEY, UPDATED)

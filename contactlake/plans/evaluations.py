@@ -159,10 +159,13 @@ def content_columns() -> list[str]:
     return [c for c in EVALUATION_COLUMN_NAMES if c != "processed_at"]
 
 
-def latest_evaluations(parsed: DataFrame) -> DataFrame:
-    """One row per evaluation: latest submit, then start time, folder date, file."""
+def latest_evaluations(parsed: DataFrame, first: Column | None = None) -> DataFrame:
+    """One row per evaluation: latest submit, then start time, folder date, file.
+
+    Rows for which ``first`` is true win over all others of their evaluation.
+    """
     keyed = drop_missing_keys(parsed, KEY)
-    order = _recency_order() + [cheap_tiebreak(content_columns()).desc()]
+    order = ([] if first is None else [first.desc()]) + _recency_order() + [cheap_tiebreak(content_columns()).desc()]
     return keep_first(keyed, [KEY], order)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from contactlake.operators import merge
 from contactlake.sources import documents, tables
 
 log = logging.getLogger(__name__)
@@ -97,15 +98,18 @@ def with_partition(schema: StructType, partition_by: str) -> StructType:
 def partitioned_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Callable[[DataFrame], DataFrame],
                      rule: Callable[[DataFrame, DataFrame, str], DataFrame], staging_path: str, target_path: str,
                      partition_by: str, new_partition: Callable[[DataFrame], Column],
-                     insert_only: bool = False, dry_run: bool = False) -> LoadResult:
+                     insert_only: bool = False, dry_run: bool = False, version: str | None = None) -> LoadResult:
     """A staged load whose publish rewrites only the partitions the batch touches.
 
     The target is partitioned by ``partition_by``, a value that stays with a
     key once it is first loaded: a batch row for a known key goes to that
     key's partition, and all rows of a new key get the lowest ``new_partition``
     among them.  A key that an earlier load left in several partitions is
-    compared with all of them.  Updates therefore never move a key, every touched partition still holds all its
-    other rows, and partitions the batch does not touch are not rewritten.
+    compared with all of them.  Updates therefore never move a key, every touched
+    partition still holds all its other rows, and partitions the batch does not
+    touch are not rewritten.  With ``insert_only`` rows of unseen keys are
+    appended and no file is rewritten; naming a ``version`` column as well
+    appends every unseen (key, version) pair.
     The list of touched partition values is collected to the driver; it is
     bounded by the partitions of one batch (folder days, say), not by rows.
     With ``dry_run`` the staging table is filled and the target is left alone.
@@ -122,11 +126,12 @@ def partitioned_load(spark: SparkSession, typed: DataFrame, key: str, dedupe: Ca
     first = staged.groupBy(key).agg(F.min(new_partition(staged).cast("string")).alias("__first"))
     placed = (staged.join(first, key).join(known, key, "left")
               .withColumn(partition_by, F.coalesce("__known", "__first")).select(*schema.names))
-    touched = [r[0] for r in placed.select(partition_by).union(held.select(partition_by)).distinct().collect()]
     if insert_only:
-        fresh = placed.join(current.select(key), key, "left_anti").select(*schema.names)
-        fresh.write.mode("append").partitionBy(partition_by).parquet(target_path)
+        fresh = (merge.unseen_versions(current, placed, key, version) if version
+                 else placed.join(current.select(key), key, "left_anti"))
+        tables.write_partitioned(fresh.select(*schema.names), target_path, [partition_by])
         return LoadResult(spark.read.schema(schema).parquet(target_path), metrics, True)
+    touched = [r[0] for r in placed.select(partition_by).union(held.select(partition_by)).distinct().collect()]
     affected = current.filter(tables.in_partitions(partition_by, touched))
     merged = rule(affected, placed, key).select(*schema.names)
     target = tables.publish_partitions(merged, target_path, partition_by, schema)

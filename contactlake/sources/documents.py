@@ -115,7 +115,7 @@ def accepted_documents(docs: DataFrame, parsed_as: str | None = None) -> DataFra
 
 def rejected_documents(docs: DataFrame) -> DataFrame:
     """Read records whose path has no date: listed, never written."""
-    return with_path_partitions(docs.filter(readable(docs) & ~has_path_date(F.col("source_file"))))
+    return with_path_partitions(docs.filter(~has_path_date(F.col("source_file")) & readable(docs)))
 
 
 def path_partitions(docs: DataFrame) -> DataFrame:

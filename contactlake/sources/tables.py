@@ -23,8 +23,12 @@ ZONE_PARTITIONS = ("year", "month", "day")
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ZONE_PARTITIONS) -> None:
-    """Append Parquet files under ``by`` partition folders (dynamic partitions)."""
-    df.write.mode("append").partitionBy(*by).parquet(path)
+    """Append Parquet files under ``by`` partition folders, few files to each.
+
+    Rows are brought together by partition first; adaptive execution splits a
+    large partition over several tasks.
+    """
+    df.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -70,7 +74,7 @@ _JOURNAL = "copy string, partition_by string, schema string, done boolean"
 
 def _publish(df: DataFrame, target_path: str, partition_by: str) -> None:
     copy = f"{target_path.rstrip('/')}__publish/{uuid.uuid4().hex}"
-    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(copy)
     entry = (copy, partition_by, df.schema.json())
     _note(df.sparkSession, target_path, entry, False)

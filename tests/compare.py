@@ -6,6 +6,9 @@ import math
 
 import duckdb
 
+from contactlake.jobs import contacts
+from contactlake.session import new_work_folder
+
 
 def canonical_json(text: str):
     """JSON text in a canonical form, so text columns compare by parsed value."""
@@ -45,3 +48,9 @@ def duck_rows(sql: str, root: str, tables):
 
 def as_multiset(rows):
     return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
+
+
+def loaded_copy(spark, root):
+    """A contact table to load into, holding the rows of ``contact_table``."""
+    loaded = spark.read.parquet(f"{root}/contact_table.parquet")
+    return contacts.create_target(loaded, new_work_folder(spark, "loaded-copy"))

@@ -1,13 +1,17 @@
 """Contact flattening and version selection on built rows and on the odd tables."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from contactlake.functions import wall_time_literal
 from contactlake.jobs import contacts as jobs
+from contactlake.jobs import streams
 from contactlake.operators.dedupe import keep_first
 from contactlake.plans import contacts as plan
+from contactlake.session import new_work_folder
+from tests.compare import loaded_copy
 
 AS_OF = dt.datetime(2024, 5, 31, 23, 59, 59)
 
@@ -127,7 +131,7 @@ def test_history_dedupe_by_file_only(spark):
 def test_backfill_reads_only_its_window(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     loaded = spark.read.parquet(f"{root}/contact_table.parquet")
-    backfilled = jobs.backfill_contacts(spark, root, start=dt.datetime(2024, 5, 30), hours=48)
+    backfilled = jobs.backfill_contacts(spark, root, loaded_copy(spark, root), start=dt.datetime(2024, 5, 30), hours=48)
     new_rows = backfilled.filter(F.col("etl_loaded_timestamp") == wall_time_literal(AS_OF)).collect()
     assert new_rows, "the window holds deliveries"
     assert all(r["source_file"] >= "raw/ctr/2024/05/30" for r in new_rows)
@@ -136,8 +140,8 @@ def test_backfill_reads_only_its_window(spark, data_dir):
 
 def test_local_time_load_shifts_times(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    utc = {r["contact_id"]: r for r in jobs.load_contacts(spark, root).collect()}
-    local = {r["contact_id"]: r for r in jobs.load_contacts(spark, root, tz="Africa/Johannesburg").collect()}
+    utc = {r["contact_id"]: r for r in jobs.load_contacts(spark, root, loaded_copy(spark, root)).collect()}
+    local = {r["contact_id"]: r for r in jobs.load_contacts(spark, root, loaded_copy(spark, root), tz="Africa/Johannesburg").collect()}
     shifted = [k for k, r in local.items()
                if r["etl_loaded_timestamp"] == AS_OF + dt.timedelta(hours=2) and r["initiation_timestamp"]]
     assert shifted
@@ -193,7 +197,7 @@ def test_load_contacts_matches_newer_wins_by_hand(spark, data_dir):
             b["last_update_timestamp"] is not None and b["last_update_timestamp"] > t["last_update_timestamp"]))
         want.append(b if newer else t)
     want += [b for k, b in batch.items() if k not in seen]
-    assert _key_rows(jobs.load_contacts(spark, root).collect()) == _key_rows(want)
+    assert _key_rows(jobs.load_contacts(spark, root, loaded_copy(spark, root)).collect()) == _key_rows(want)
 
 
 def test_load_contact_history_appends_unseen_versions(spark, data_dir):
@@ -202,4 +206,46 @@ def test_load_contact_history_appends_unseen_versions(spark, data_dir):
     versions = {(r["contact_id"], r["last_update_timestamp"]) for r in target}
     batch = jobs.dedupe_complete_versions(spark, root).collect()
     want = list(target) + [b for b in batch if (b["contact_id"], b["last_update_timestamp"]) not in versions]
-    assert _key_rows(jobs.load_contact_history(spark, root).collect()) == _key_rows(want)
+    assert _key_rows(jobs.load_contact_history(spark, root, loaded_copy(spark, root)).collect()) == _key_rows(want)
+
+
+def _files(target):
+    return {f for _, _, names in os.walk(target.removeprefix("file:")) for f in names if f.endswith(".parquet")}
+
+
+def test_contact_in_two_partitions_leaves_no_stale_row_and_others_keep_their_files(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    newest = jobs.latest_contacts(spark, root).filter("initiation_timestamp IS NOT NULL").limit(1).collect()[0]
+    old = dt.datetime(2001, 1, 1)
+    # Made-up rows: the contact was loaded under two start dates, another one under a third.
+    rows = spark.createDataFrame([(newest["contact_id"], dt.datetime(2001, 1, 2)), (newest["contact_id"], dt.datetime(2001, 1, 3)),
+                                  ("another contact", dt.datetime(2001, 1, 4))], "contact_id string, initiation_timestamp timestamp_ntz")
+    loaded = spark.read.parquet(f"{root}/contact_table.parquet").limit(0).unionByName(
+        rows.withColumn("last_update_timestamp", wall_time_literal(old)), allowMissingColumns=True)
+    target = jobs.create_target(loaded, new_work_folder(spark, "two-partitions"))
+    untouched = _files(f"{target}/partition_date=2001-01-04")
+    result = jobs.load_contacts(spark, root, target)
+    assert {r[0] for r in result.filter(F.col("contact_id") == newest["contact_id"]).select("last_update_timestamp").collect()} \
+        == {newest["last_update_timestamp"]}
+    assert untouched and _files(f"{target}/partition_date=2001-01-04") == untouched
+
+
+def test_history_load_keeps_every_file_and_replays_to_nothing(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    target = loaded_copy(spark, root)
+    before = _files(target)
+    first = jobs.load_contact_history(spark, root, target).count()
+    assert before < _files(target)
+    assert jobs.load_contact_history(spark, root, target).count() == first
+
+
+def test_stream_resumes_from_its_checkpoint_and_stamps_its_own_time(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    target, checkpoint = loaded_copy(spark, root), new_work_folder(spark, "stream-checkpoint")
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    streamed = streams.stream_contacts_merge(spark, root, target, checkpoint)
+    times = streamed.agg(F.max("etl_loaded_timestamp"), F.count("*")).first()
+    assert times[0] >= started
+    files = _files(target)
+    again = streams.stream_contacts_merge(spark, root, target, checkpoint)
+    assert again.count() == times[1] and _files(target) == files

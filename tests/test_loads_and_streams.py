@@ -6,7 +6,7 @@ from contactlake.plans import analyses as analysis_plan
 from contactlake.plans import evaluations as eval_plan
 from contactlake.plans.loading import staged_load
 from contactlake.session import new_work_folder
-from tests.compare import as_multiset, spark_rows
+from tests.compare import as_multiset, loaded_copy, spark_rows
 
 
 def test_load_evaluations_equals_latest(spark, data_dir):
@@ -56,7 +56,7 @@ def test_empty_batch_writes_nothing(spark):
     assert not result.written and result.target.count() == 0
 
 
-def test_stream_restart_adds_nothing(spark, data_dir):
+def test_streamed_zones_equal_batch_zones(spark, data_dir):
     root = f"{data_dir}/odd"
     streamed = streams.stream_evaluation_files(spark, root)
     batch = evaluations.preprocess_evaluations(spark, root)
@@ -90,8 +90,8 @@ def test_lineage_guard_refuses_to_write(spark):
 def test_stream_contacts_merge_equals_batch_load(spark, data_dir):
     from contactlake.jobs import contacts
     root = f"{data_dir}/odd"
-    streamed = streams.stream_contacts_merge(spark, root).select("contact_id", "last_update_timestamp")
-    batch = contacts.load_contacts(spark, root).select("contact_id", "last_update_timestamp")
+    streamed = streams.stream_contacts_merge(spark, root, loaded_copy(spark, root)).select("contact_id", "last_update_timestamp")
+    batch = contacts.load_contacts(spark, root, loaded_copy(spark, root)).select("contact_id", "last_update_timestamp")
     assert as_multiset(spark_rows(streamed)) == as_multiset(spark_rows(batch))
 
 
