@@ -101,7 +101,7 @@ def finish_publish(spark: SparkSession, target_path: str) -> None:
     Loads call this before they look at the target.  A target has one writer at
     a time, so at most one publish is open.
     """
-    journal = read_or_empty(spark, target_path.rstrip("/") + "__journal", StructType.fromDDL(_JOURNAL))
+    journal = ensure_table(spark, target_path.rstrip("/") + "__journal", StructType.fromDDL(_JOURNAL))
     open_entries = journal.groupBy("copy", "partition_by", "schema").agg(F.max("done").alias("done")).where("not done")
     for row in open_entries.collect():
         entry = (row["copy"], row["partition_by"], row["schema"])
