@@ -2,22 +2,22 @@
 
 Every contact names at most one previous contact, so the links form a
 functional graph.  Walking it one step per join would need as many joins as
-the longest chain; pointer doubling needs only about log2 of it.  Level k
-holds, per contact, the contact reached after 2**k steps, the smallest id seen
-on the way (to label cycles) and how many of those steps moved to a different
-contact.  A contact without a usable link points to itself, so chain ends are
-fixed points.
+the longest chain; pointer doubling needs only about log2 of it.  A contact is
+settled once its pointer reaches the root of its chain.  Each level moves the
+pointers of the contacts that are still open, twice as far as the level
+before; settled contacts are only looked up, so a root that many contacts
+share does not gather them again at every level.
+
+While an open chain exists, every level settles some of it.  A level that
+settles nothing therefore leaves only contacts whose links run into a cycle
+(including a contact that names itself).  They have no root; doubling goes on
+among them alone until every pointer lies on its cycle, and a second doubling
+pass counts the steps taken before entering it.
 
 Each level is written as a Parquet table under the shared checkpoint folder
 and read back: the self-join would otherwise double the lineage at every
 level, and a written level is computed exactly once and survives the loss
 of the executors that computed it.
-
-If no real cycle exists, the walk stops as soon as every pointer sits on a
-chain end.  Cycles (including a contact that names itself) never settle, so
-then the doubling continues until 2**k reaches the number of contacts, after
-which every pointer lies on its cycle, and a second doubling pass counts the
-steps taken before entering it.
 """
 
 from __future__ import annotations
@@ -28,35 +28,6 @@ from pyspark.sql import functions as F
 from contactlake.session import new_work_folder
 
 
-def _level0(nodes: DataFrame) -> DataFrame:
-    ids = nodes.select(F.col("id").alias("__target"))
-    # Contacts without a previous id skip the join: a NULL key would send all
-    # of them to one task.
-    with_prev = nodes.filter(F.col("prev").isNotNull())
-    linked = with_prev.join(ids, with_prev["prev"] == ids["__target"], "left").unionByName(
-        nodes.filter(F.col("prev").isNull()).withColumn("__target", F.lit(None).cast("string")))
-    nxt = F.coalesce(F.col("__target"), F.col("id"))
-    return linked.select(
-        "id",
-        nxt.alias("jump"),
-        F.least(F.col("id"), nxt).alias("low"),
-        (nxt != F.col("id")).cast("long").alias("moves"),
-        F.col("__target").isNull().alias("is_end"),
-    )
-
-
-def _double(level: DataFrame) -> DataFrame:
-    a, b = level.alias("a"), level.alias("b")
-    joined = a.join(b, F.col("a.jump") == F.col("b.id"), "inner")
-    return joined.select(
-        F.col("a.id").alias("id"),
-        F.col("b.jump").alias("jump"),
-        F.least(F.col("a.low"), F.col("b.low")).alias("low"),
-        (F.col("a.moves") + F.col("b.moves")).alias("moves"),
-        F.col("a.is_end").alias("is_end"),
-    )
-
-
 def chain_roots(contacts: DataFrame, key: str = "contact_id", prev: str = "previous_contact_id") -> DataFrame:
     """``(contact_id, root_contact_id, depth)`` for every contact.
 
@@ -66,33 +37,43 @@ def chain_roots(contacts: DataFrame, key: str = "contact_id", prev: str = "previ
     a contact already on the path, root is NULL and depth is the number of
     distinct contacts on the path minus one.
     """
-    spark = contacts.sparkSession
-    work = new_work_folder(spark, "contact-chains")
+    work = new_work_folder(contacts.sparkSession, "contact-chains")
     nodes = contacts.select(F.col(key).alias("id"), F.col(prev).alias("prev")).filter(F.col("id").isNotNull())
-    level = _materialise(_level0(nodes), f"{work}/level-0")
-    fixed = level.filter(F.col("jump") == F.col("id")).select(F.col("id").alias("__fixed"))
-    levels = [level]
-    span, total = 1, None
-    while True:
-        # Settled when every pointer sits on a contact that points to itself:
-        # a chain end, or a contact that names itself.
-        unsettled = level.join(fixed, F.col("jump") == F.col("__fixed"), "left_anti").limit(1).count()
-        if unsettled == 0:
-            return _settled_result(level)
-        total = level.count() if total is None else total
-        if span >= total:
-            return _cyclic_result(levels, work)
-        level = _materialise(_double(level), f"{work}/level-{len(levels)}")
-        levels.append(level)
-        span *= 2
-
-
-def _settled_result(level: DataFrame) -> DataFrame:
-    ends = level.select(F.col("id").alias("__end_id"), F.col("is_end").alias("__end_is_end"))
-    out = level.join(ends, F.col("jump") == F.col("__end_id"), "left")
-    root = F.when(F.col("__end_is_end"), F.col("jump"))
-    return out.select(F.col("id").alias("contact_id"), root.alias("root_contact_id"),
-                      F.col("moves").cast("int").alias("depth"))
+    links = _materialise(_first_links(nodes), f"{work}/links")
+    settled, pending = links.filter("settled"), links.filter("NOT settled")
+    number = 0
+    while not pending.isEmpty():
+        level = _materialise(_advance(pending, settled.unionByName(pending)), f"{work}/level-{number}")
+        reached = level.filter("settled")
+        if reached.isEmpty():
+            looped = links.join(pending.select("id"), "id", "left_semi")
+            return _result(settled).unionByName(_cycle_depths(looped, work))
+        settled, pending = settled.unionByName(reached), level.filter("NOT settled")
+        number += 1
+    return _result(settled)
+
+
+def _first_links(nodes: DataFrame) -> DataFrame:
+    """Every contact with its known previous contact; one without is its own root."""
+    ids = nodes.select(F.col("id").alias("target"))
+    # Contacts without a previous id skip the join: a NULL key would send all
+    # of them to one task.
+    with_prev = nodes.filter(F.col("prev").isNotNull())
+    linked = with_prev.join(ids, F.col("prev") == F.col("target"), "left").unionByName(
+        nodes.filter(F.col("prev").isNull()).withColumn("target", F.lit(None).cast("string")))
+    return linked.select("id", F.coalesce("target", "id").alias("jump"),
+                         F.col("target").isNotNull().cast("long").alias("moves"), F.col("target").isNull().alias("settled"))
+
+
+def _advance(pending: DataFrame, known: DataFrame) -> DataFrame:
+    """Move every pending pointer on to where the contact it points to has got."""
+    return pending.alias("a").join(known.alias("b"), F.col("a.jump") == F.col("b.id")).select(
+        "a.id", "b.jump", (F.col("a.moves") + F.col("b.moves")).alias("moves"), "b.settled")
+
+
+def _result(settled: DataFrame) -> DataFrame:
+    return settled.select(F.col("id").alias("contact_id"), F.col("jump").alias("root_contact_id"),
+                          F.col("moves").cast("int").alias("depth"))
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -100,26 +81,32 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _cyclic_result(levels: list[DataFrame], work: str) -> DataFrame:
+def _cycle_depths(links: DataFrame, work: str) -> DataFrame:
+    """Distinct contacts on the way, less one, for contacts whose links all run into cycles.
+
+    Level k holds the contact reached after 2**k steps and the smallest id
+    seen on the way, which labels the cycle once 2**k covers all contacts.
+    """
+    levels = [_materialise(links.select("id", "jump", F.least("id", "jump").alias("low")), f"{work}/cycle-0")]
+    total = levels[0].count()
+    while 2 ** (len(levels) - 1) < total:
+        a, b = levels[-1].alias("a"), levels[-1].alias("b")
+        doubled = a.join(b, F.col("a.jump") == F.col("b.id")).select(
+            "a.id", "b.jump", F.least("a.low", "b.low").alias("low"))
+        levels.append(_materialise(doubled, f"{work}/cycle-{len(levels)}"))
     top = levels[-1]
-    on_cycle = top.select(F.col("jump").alias("cid")).distinct()
-    labels = top.join(on_cycle, top["id"] == on_cycle["cid"], "inner").select(F.col("id").alias("cid"), "low")
+    on_cycle = top.select(F.col("jump").alias("id")).distinct()
+    labels = top.join(on_cycle, "id").select(F.col("id").alias("entry"), "low")
     sizes = labels.groupBy("low").agg(F.count(F.lit(1)).alias("cycle_len"))
     # Steps before entering the cycle: one doubling pass over the stored levels.
-    flags = levels[0].join(on_cycle, levels[0]["id"] == on_cycle["cid"], "left") \
-        .select("id", F.col("cid").isNull().cast("long").alias("tail"))
-    for k, lvl in enumerate(levels[:-1]):
-        hop = lvl.select("id", "jump").join(flags.select(F.col("id").alias("__j"), F.col("tail").alias("__t")),
-                                            F.col("jump") == F.col("__j"), "inner")
-        flags = _materialise(flags.join(hop.select("id", "__t"), "id")
-                             .select("id", (F.col("tail") + F.col("__t")).alias("tail")), f"{work}/tail-{k}")
-    entry = top.select("id", F.col("jump").alias("entry"), "is_end")
-    entry = entry.join(labels, entry["entry"] == labels["cid"], "inner").join(sizes, "low")
-    entry = entry.join(levels[0].select(F.col("id").alias("__e"), F.col("is_end").alias("__entry_is_end")),
-                       F.col("entry") == F.col("__e"), "inner")
-    out = entry.join(flags, "id")
-    terminal = (F.col("cycle_len") == 1) & F.col("__entry_is_end")
-    depth = F.col("tail") + F.col("cycle_len") - 1
-    return out.select(F.col("id").alias("contact_id"),
-                      F.when(terminal, F.col("entry")).alias("root_contact_id"),
-                      depth.cast("int").alias("depth"))
+    tails = levels[0].join(on_cycle.withColumn("inside", F.lit(True)), "id", "left").select(
+        "id", F.col("inside").isNull().cast("long").alias("tail"))
+    for k, level in enumerate(levels[:-1]):
+        ahead = tails.select(F.col("id").alias("jump"), F.col("tail").alias("further"))
+        hop = level.select("id", "jump").join(ahead, "jump").select("id", "further")
+        tails = _materialise(tails.join(hop, "id").select("id", (F.col("tail") + F.col("further")).alias("tail")),
+                             f"{work}/tail-{k}")
+    entries = top.select("id", F.col("jump").alias("entry")).join(labels, "entry").join(sizes, "low")
+    return entries.join(tails, "id").select(
+        F.col("id").alias("contact_id"), F.lit(None).cast("string").alias("root_contact_id"),
+        (F.col("tail") + F.col("cycle_len") - 1).cast("int").alias("depth"))

@@ -30,6 +30,8 @@ GRAPHS = {
     "cycle": {"a": "b", "b": "c", "c": "a", "d": "a", "e": "d", "f": None},
     "self_link": {"a": "a", "b": "a", "c": "b", "d": None},
     "two_cycle_and_tail": {"a": "b", "b": "a", "c": "a", "d": "c", "e": "d", "f": "e", "g": "f"},
+    "cycle_beside_long_chain": {"a": "b", "b": "a", "c": "b", **{f"n{i}": (f"n{i - 1}" if i else None) for i in range(19)}},
+    "shared_root": {"r": None, **{f"n{i}": "r" for i in range(9)}, "m": "n1"},
     "long_chain": {f"n{i}": (f"n{i - 1}" if i else None) for i in range(40)},
 }
 
