@@ -81,7 +81,8 @@ contacts AS (
 scores AS (
   SELECT agent_id, count(*) AS evaluations, avg(evaluation_score_percentage) AS mean_evaluation_score
   FROM ({evaluations.LATEST_EVALUATIONS_SQL}) AS latest WHERE agent_id IS NOT NULL GROUP BY agent_id)
-SELECT agent_id, coalesce(contacts_handled, 0), mean_interaction_seconds, coalesce(analysed_contacts, 0),
-       mean_customer_sentiment, coalesce(evaluations, 0), mean_evaluation_score
+SELECT agent_id, coalesce(contacts_handled, 0) AS contacts_handled, mean_interaction_seconds,
+       coalesce(analysed_contacts, 0) AS analysed_contacts, mean_customer_sentiment,
+       coalesce(evaluations, 0) AS evaluations, mean_evaluation_score
 FROM contacts FULL JOIN scores USING (agent_id)
 """
