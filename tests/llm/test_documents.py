@@ -206,6 +206,34 @@ def test_passages_find_exact_and_fuzzy_copies_and_nothing_else(spark):
     assert all(r.start_word <= 80 and r.end_word >= 120 and r.similarity >= 0.8 for r in found)
 
 
+def test_passages_apart_by_other_words_are_found_each(spark):
+    draw = random.Random(5)
+    fresh = lambda size: [f"w{draw.randrange(10 ** 9)}" for _ in range(size)]
+    one, two = fresh(52), fresh(52)
+    rows = [(n, " ".join(fresh(40) + one + fresh(29) + two + fresh(40))) for n in range(2)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.start_word, r.end_word) for r in found} == {(40, 92), (121, 173)}
+
+
+def test_passages_with_many_changed_or_inserted_words(spark):
+    draw = random.Random(6)
+    fresh = lambda size: [f"w{draw.randrange(10 ** 9)}" for _ in range(size)]
+    rows, kinds = [], {"10 %": 6, "15 %": 9, "18 %": 11, "inserted": 0}
+    for number, (kind, changed) in enumerate(kinds.items()):
+        for n in range(200):
+            passage = fresh(60)
+            copied = list(passage)
+            for place in draw.sample(range(60), changed):
+                copied[place] = fresh(1)[0]
+            if kind == "inserted":
+                copied[11:11] = fresh(1)
+            rows += [(1000 * number + n, " ".join(fresh(40) + passage + fresh(40))), (10000 + 1000 * number + n, " ".join(fresh(40) + copied + fresh(40)))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id == r.first_id + 10000 for r in found)
+    recall = Counter(list(kinds)[r.first_id // 1000] for r in found)
+    assert recall["10 %"] >= 190 and recall["15 %"] >= 180 and recall["18 %"] >= 165 and recall["inserted"] == 200, recall
+
+
 def test_backoff_counts_and_normalisation(spark, docs):
     counts = Counter(w for text in odd_texts() for w in [*words(text), None])
     model = backoff.train(docs)
