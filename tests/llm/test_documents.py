@@ -206,6 +206,16 @@ def test_passages_find_exact_and_fuzzy_copies_and_nothing_else(spark):
     assert all(r.start_word <= 80 and r.end_word >= 120 and r.similarity >= 0.8 for r in found)
 
 
+def test_passages_whose_parts_stand_in_earlier_documents(spark):
+    draw = random.Random(4)
+    fresh = lambda size: [f"w{draw.randrange(10 ** 9)}" for _ in range(size)]
+    passage = fresh(80)
+    parts = [passage[:45], passage[35:], passage, passage]
+    rows = [(n, " ".join(fresh(40) + part + fresh(40))) for n, part in enumerate(parts, 1)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(4, 40, 120, 3, 40, 120, 1.0)]
+
+
 def test_passages_apart_by_other_words_are_found_each(spark):
     draw = random.Random(5)
     fresh = lambda size: [f"w{draw.randrange(10 ** 9)}" for _ in range(size)]
