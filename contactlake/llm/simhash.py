@@ -102,9 +102,16 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The document with the smallest id of each near-duplicate group, with all its columns.
 
-    Rows that repeat that id are returned once.  Rows with a NULL id stay only
-    if their group has no other id.
+    Groups are made of texts, not ids: texts of different groups each stay,
+    also with a NULL id or the same one.  A document with a NULL id stands for
+    its group only if no other has an id.  Rows that repeat both id and text are
+    returned once.
     """
-    kept = (near_duplicate_groups(docs, id_column, text_column)
-            .where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col("component_id").alias("kept_id")))
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates([id_column])
+    text_hash = F.xxhash64(docs[text_column])
+    row = F.struct(docs[id_column].isNull().alias("unnamed"), docs[id_column].alias("id"), text_hash.alias("text_hash"))
+    prints = staged(simhash(docs.select(row.alias("row"), text_column), "row", text_column), "fingerprints")
+    lowest = prints.groupBy("fingerprint").agg(F.min("row").alias("row"))
+    groups = near_duplicates(lowest.select(F.col("fingerprint").alias("member"), "fingerprint"), "member")
+    kept = lowest.join(groups, "fingerprint").groupBy("component_id").agg(F.min("row").alias("row")).select("row.id", "row.text_hash")
+    same = docs[id_column].eqNullSafe(kept["id"]) & (text_hash == kept["text_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates([id_column, text_column])

@@ -92,6 +92,14 @@ def test_near_duplicates_link_all_close_fingerprints(spark, max_bits):
     assert {r.doc_id: r.component_id for r in simhash.near_duplicates(rows, max_bits=max_bits).collect()} == dict(enumerate(low))
 
 
+def test_near_duplicates_with_null_or_repeated_ids(spark):
+    draw = random.Random(7)
+    one, two, three, four, five = (" ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(80)) for _ in range(5))
+    rows = [(None, one), (None, two), (None, two), (1, three), (1, four), (1, four), (None, four), (3, five), (2, five)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, one), (None, two), (1, three), (1, four), (2, five)])
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 160)] + [(7, 7), (None, 3), (5, 4)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
