@@ -18,6 +18,8 @@ from contactlake.llm.words import mixed, slices
 
 ORDER = 4
 SAMPLE_DOCS = 400
+# With fewer calibration texts, a language takes the widest limit of all.
+FEW_DOCS = 30
 UNKNOWN = "und"
 # The control character that stands between texts.
 MARK = 1
@@ -158,18 +160,22 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     """Learn one model per language from about ``sample_docs`` labelled texts each, and calibrate on as many others.
 
     The sample is chosen by a hash of the text, so reruns agree.  Only counts of
-    distinct n-grams of these texts reach the driver.  Rows without a language
-    or text are left out; without any labelled row the model knows no language.
+    distinct n-grams of these texts reach the driver.  A language with fewer texts
+    is split in the same way, and at least one of them is learned from.  Rows without
+    a language or text are left out; without any labelled row the model knows no language.
     """
     rows = small_batches(docs).select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where("lang is not null")
-    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    draw, coin = (F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30)) for seed in (11, 12))
+    found = rows.where("text is not null").groupBy("lang").agg(F.count("*").alias("size"), F.min(coin).alias("lowest")).collect()
+    sizes = {row["lang"]: row["size"] for row in found}
     languages = sorted(sizes)
     if not languages:
         none = np.zeros(0)
         return LanguageModel([], {}, {}, none, none, none)
-    share = F.element_at(F.create_map(*[F.lit(x) for name in languages for x in (name, 2 * sample_docs / sizes[name])]), F.col("lang"))
-    draw = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    drawn = rows.where("text is not null").withColumn("draw", draw / share).where("draw < 1")
+    by_language = lambda values: F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("lang"))
+    share = by_language({name: 2 * sample_docs / size for name, size in sizes.items()})
+    learned = coin <= by_language({row["lang"]: max(0.5, row["lowest"]) for row in found})
+    drawn = rows.where("text is not null").where(draw < share).withColumn("learned", learned)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +184,7 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
                 found = _gram_counts(part["text"].tolist())
                 yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "gram": list(found), "seen": list(found.values())})
 
-    seen = (drawn.where("draw < 0.5").select("lang", "text").mapInArrow(count, "lang string, gram string, seen bigint")
+    seen = (drawn.where("learned").select("lang", "text").mapInArrow(count, "lang string, gram string, seen bigint")
             .groupBy("lang", "gram").agg(F.sum("seen").alias("seen")).toPandas())
     models = {lang: _kneser_ney(part.set_index("gram")["seen"].sort_index()) for lang, part in seen.groupby("lang")}
     languages = sorted(models)
@@ -201,15 +207,18 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
         backed = model.log_probabilities(codes, np.arange(length - 1, len(codes), length), length)
         model.grams[length] = _Table.of(grams, np.where(np.isnan(table), backed, np.log(table)))
 
-    others = drawn.where("draw >= 0.5").select("lang", "text", _score("text", model).alias("found")).where("lang = found.lang_pred")
-    usual = {row["lang"]: row["usual"] for row in others.groupBy("lang").agg(
-        F.median("found.cross_entropy").alias("usual")).collect()}
-    model.typical = np.array([usual.get(lang, 0.0) for lang in languages])
+    others = drawn.where("not learned").select("lang", "text", _score("text", model).alias("found")).where("lang = found.lang_pred")
+    usual = {row["lang"]: row["usual"] for row in others.groupBy("lang").agg(F.median("found.cross_entropy").alias("usual")).collect()}
+    if not usual:
+        return model
+    model.typical = np.array([usual.get(lang, max(usual.values())) for lang in languages])
     reach = F.sqrt(F.least(F.length("text"), F.lit(1000)))
-    typical = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (lang, float(usual.get(lang, 0.0)))]), F.col("lang"))
-    widest = {row["lang"]: row["widest"] for row in others.groupBy("lang").agg(
-        F.max((F.col("found.cross_entropy") - typical) * reach).alias("widest")).collect()}
-    model.limit = np.array([4 * widest.get(lang, np.inf) for lang in languages])
+    widest = {row["lang"]: (row["widest"], row["size"]) for row in others.groupBy("lang").agg(
+        F.max((F.col("found.cross_entropy") - by_language(usual)) * reach).alias("widest"), F.count("*").alias("size")).collect()}
+    if sum(size for _, size in widest.values()) >= FEW_DOCS:
+        pooled = max(excess for excess, _ in widest.values())
+        own = {lang: excess for lang, (excess, size) in widest.items() if size >= FEW_DOCS}
+        model.limit = np.array([4 * own.get(lang, pooled) for lang in languages])
     return model
 
 
@@ -246,7 +255,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
     wins; ``score`` is its share of the likelihood under equal priors.  A text is
     not accepted if its cross-entropy lies over four times as far above the usual
     one of its language as in any calibration text; mixed languages pass, other
-    languages and random letters do not.  A NULL text or one without a
+    languages and random letters do not.  Only a model with fewer than ``FEW_DOCS``
+    calibration texts in all languages accepts any text with a letter.  A NULL text or one without a
     letter is ``und`` with score 0, and not accepted.
     """
     return docs.withColumn("language", _score(text_column, model)).select(*docs.columns, "language.*")

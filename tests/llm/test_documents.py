@@ -285,6 +285,19 @@ def test_language_and_quality_on_held_out_documents(spark, data_dir):
     assert marked.where("good = (quality = 1)").count() >= 0.95 * marked.count()
 
 
+def test_small_languages_reject_other_text(spark, data_dir):
+    documents, fold = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang in ('fr', 'de', 'es')"), F.col("doc_id") % 3
+    rare = documents.where("lang = 'fr'").limit(1).withColumn("lang", F.lit("rare"))
+    model = language.train(documents.where(fold != 0).unionByName(rare))
+    assert "rare" in model.languages and np.isfinite(model.limit).all()
+    draw = random.Random(8)
+    # Random letters, made up for the test.
+    noise = [(n, " ".join("".join(draw.choice("bcdfghjklmnpqrstvwxz") for _ in range(6)) for _ in range(80))) for n in range(20)]
+    assert language.keep_identified(spark.createDataFrame(noise, "doc_id long, text string"), model).isEmpty()
+    held_out = documents.where(fold == 0)
+    assert language.keep_identified(held_out, model).count() >= 0.98 * held_out.count()
+
+
 def test_language_and_quality_of_odd_rows(spark, docs):
     model = language.train(docs)
     rows = {r.doc_id: r for r in language.identify(docs, model).collect()}
