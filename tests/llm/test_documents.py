@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -256,15 +257,24 @@ def test_backoff_counts_and_normalisation(spark, docs):
     counts = Counter(w for text in odd_texts() for w in [*words(text), None])
     model = backoff.train(docs)
     assert (model.tokens, model.types) == (sum(counts.values()), len(counts))
-    assert np.allclose((10 ** model.bigrams).sum(axis=1), 1)
-    known = sum(factor * r * n for r, (factor, n) in enumerate(zip(model.factors, [0] + [1] * 5)))
-    assert known > 0 and all(0 < factor <= 1 for factor in model.factors)
+    table = {r.key % (1 << 64): r for r in model.table.collect()}
+    hashes = {backoff.END, *backoff._tokens(pa.array(odd_texts()))[0]}
+    own = {word: table[int(word)] for word in hashes}
+    pairs = Counter((a, b) for text in odd_texts() for a, b in itertools.pairwise([None, *words(text), None]))
+    assert len(table) == len(counts) + len(pairs) and sum(r.seen for r in table.values()) == 2 * model.tokens
+    for before, history in own.items():
+        keys = [int(backoff._pair_keys(before, word)) for word in own]
+        after = sum(10 ** (history.weight + r.share + (table[key].share if key in table else 0)) for key, r in zip(keys, own.values()))
+        assert after + 10 ** history.weight * model.unseen_total == pytest.approx(1)
     scored = {r.doc_id: r for r in backoff.score_texts(docs, model).collect()}
     floor = model.tokens + 0.5 * (model.types + 1)
     for n, text in enumerate(odd_texts()):
         tokens = [*words(text), None]
         assert (scored[n].n_tokens, scored[n].n_known) == (len(tokens), len(tokens))
         assert scored[n].base_score == pytest.approx(sum(np.log10((counts[t] + 0.5) / floor) for t in tokens))
+        hashed = [backoff.END, *backoff._tokens(pa.array([text], pa.string()))[0]]
+        assert scored[n].score == pytest.approx(sum(own[a].weight + own[b].share + (r.share if (r := table.get(int(backoff._pair_keys(a, b)))) else 0)
+                                                    for a, b in itertools.pairwise(hashed)))
     assert backoff.score_texts(empty(spark), backoff.train(empty(spark))).isEmpty()
 
 
