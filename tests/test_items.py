@@ -17,3 +17,13 @@ def test_only_objects_give_rows_and_fields_keep_their_kind(spark):
     assert sorted(map(tuple, got.collect()), key=lambda row: row[:2]) == [
         (1, 1, " a 😀 ", 12, True), (1, 7, '{"x":1}', None, None), (1, 8, None, None, None),
         (1, 9, None, None, None), (1, 10, "5", -3, False), (1, 11, "5", -3, False), (1, 12, None, None, None)]
+
+
+def test_an_object_with_a_repeated_key_keeps_its_list(spark):
+    # Made up: one object names a key twice.
+    rows = spark.createDataFrame([(1, '[{"t": "a"}, {"t": "b", "t": "c"}, {"t": "d"}]')], "id int, list string")
+    found = explode_objects(rows, "list", "place", "item")
+    texts = found.select("id", "place", item_text("item", "$.t").alias("text"))
+    want = [(1, 1, "a"), (1, 2, "c"), (1, 3, "d")]
+    assert sorted(map(tuple, texts.collect())) == want
+    assert sorted(map(tuple, texts.join(texts.select("id").distinct(), "id").where("text is not null").collect())) == want
