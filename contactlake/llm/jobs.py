@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlake.llm import backoff, exact, language, mixing, packing, passages, quality, simhash
+from contactlake.llm import backoff, exact, infilling, language, licenses, mixing, packing, passages, phrases, quality, simhash
 from contactlake.session import read_table
 
 
@@ -66,3 +66,33 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of 50 words or more that also stands in an earlier document."""
     return passages.shared_passages(read_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most oftener than apart."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def infilling_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut to train filling in the middle, with digests of the new text and of the text read back from it."""
+    made = infilling.fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"))
+    return made.select("doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+# Phrases whose places are all listed, with their labels.
+RIGHTS_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences and rights notices of every document, and where its common phrases stand."""
+    found = licenses.license_mentions(read_table(spark, root, "documents").select("doc_id", "text"), phrases=RIGHTS_PHRASES)
+    base = F.filter("mentions", lambda mention: mention["phrase"])
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(base["first"]).cast("long").alias("first_word"),
+        F.array_max(base["first"]).cast("long").alias("last_word"), _joined(base["label"]).alias("base_labels"),
+        _joined(F.col("mentions.label")).alias("labels"), F.coalesce(F.array_max("mentions.sure"), F.lit(0.0)).alias("score"))
+
+
+def _joined(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
