@@ -11,7 +11,7 @@ from contactlake.operators import merge
 from contactlake.plans import analyses as plan
 from contactlake.plans.loading import document_batch_metrics, staged_load
 from contactlake.plans.zone import run_preprocess, zone_schema
-from contactlake.session import new_work_folder, pack_small_files, read_table
+from contactlake.session import new_table_name, new_work_folder, pack_small_files, read_table
 from contactlake.sources import documents, partitions, tables
 
 DOCUMENTS = "analysis_documents"
@@ -94,11 +94,11 @@ def insert_new_analyses(spark: SparkSession, root: str) -> DataFrame:
     return plan.latest_analyses(_typed(spark, root), first=partitions.on_or_before(settings.SPLIT_DATE))
 
 
-def run_load(spark: SparkSession, zone: DataFrame, work: str, as_of: dt.datetime) -> DataFrame:
-    """Typed zone rows deduplicated, staged and inserted into ``work/target`` if new."""
+def run_load(spark: SparkSession, zone: DataFrame, target: str, as_of: dt.datetime) -> DataFrame:
+    """Typed zone rows deduplicated, staged and inserted into the table ``target`` if new."""
     typed = plan.fields(zone, as_of)
-    result = staged_load(spark, typed, plan.KEY, plan.latest_analyses, merge.insert_new,
-                         f"{work}/staging", f"{work}/target", insert_only=True, sample=plan.safe_sample)
+    result = staged_load(spark, typed, plan.KEY, plan.latest_analyses, merge.insert_new, target, insert_only=True,
+                         sample=plan.safe_sample)
     return result.target
 
 
@@ -107,7 +107,7 @@ def load_analyses(spark: SparkSession, root: str, as_of: dt.datetime = settings.
     work = new_work_folder(spark, "analysis-load")
     run_preprocess(_docs(spark, root), plan.preprocess, f"{work}/zone")
     zone = tables.read_or_empty(spark, f"{work}/zone", zone_schema(plan.ZONE_COLUMNS))
-    return run_load(spark, zone, work, as_of).select(*plan.ANALYSIS_COLUMNS)
+    return run_load(spark, zone, new_table_name("analyses"), as_of).select(*plan.ANALYSIS_COLUMNS)
 
 
 def load_analyses_lookback(spark: SparkSession, root: str, as_of: dt.datetime = settings.INCREMENTAL_AS_OF,
@@ -117,7 +117,7 @@ def load_analyses_lookback(spark: SparkSession, root: str, as_of: dt.datetime =
     run_preprocess(_recent_docs(_docs(spark, root), as_of, days + 1, tz), plan.preprocess, f"{work}/zone")
     zone = tables.read_or_empty(spark, f"{work}/zone", zone_schema(plan.ZONE_COLUMNS))
     zone = zone.filter(partitions.lookback_days(as_of, days, tz))
-    return run_load(spark, zone, work, as_of).select(*plan.ANALYSIS_COLUMNS)
+    return run_load(spark, zone, new_table_name("analyses"), as_of).select(*plan.ANALYSIS_COLUMNS)
 
 
 def safe_sample_analyses(spark: SparkSession, root: str) -> DataFrame:

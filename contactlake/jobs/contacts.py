@@ -15,8 +15,8 @@ from contactlake.operators.flatten import resolve_path
 from contactlake.operators.quality import latest_per_key
 from contactlake.plans import contacts as plan
 from contactlake.plans.loading import partitioned_load
-from contactlake.session import new_work_folder, read_table
-from contactlake.sources import partitions, tables
+from contactlake.session import read_table
+from contactlake.sources import key_index, partitions, tables
 
 RECORDS = "contact_records"
 
@@ -188,15 +188,18 @@ def start_date(rows: DataFrame) -> Column:
 
 
 def create_target(loaded: DataFrame, target: str) -> str:
-    """Write rows that are already loaded as a contact table partitioned by start date."""
+    """Write rows that are already loaded as the new contact table ``target``, partitioned by start date."""
     rows = loaded.select(*plan.CONTACT_COLUMN_NAMES)
-    tables.write_partitioned(rows.withColumn(PARTITION, start_date(rows)), target, [PARTITION])
+    dated = rows.withColumn(PARTITION, start_date(rows))
+    tables.ensure_table(loaded.sparkSession, target, dated.schema, PARTITION)
+    tables.replace_partitions(dated, target, PARTITION)
+    key_index.ensure_index(loaded.sparkSession, target, plan.KEY, PARTITION)
     return target
 
 
 def _load(spark: SparkSession, root: str, target: str, dedupe, as_of: dt.datetime, lookback: Column | None = None,
           tz: str | None = None, history: bool = False) -> DataFrame:
-    """Load raw versions into the contact table at ``target``, created if absent.
+    """Load raw versions into the contact table ``target`` of the catalog, created if absent.
 
     Only the start dates that the batch touches are rewritten; a history load
     rewrites nothing.
@@ -207,9 +210,8 @@ def _load(spark: SparkSession, root: str, target: str, dedupe, as_of: dt.datetim
     typed = plan.flatten_contacts(raw, as_of, version_hash=True)
     if tz:
         typed = plan.to_local_times(typed, tz, plan.LOCAL_TIME_COLUMNS)
-    staging = new_work_folder(spark, "contact-staging")
     result = partitioned_load(spark, typed, plan.KEY, lambda batch: _ranked_columns(dedupe(batch)), newer_wins,
-                              staging, target, PARTITION, start_date, insert_only=history,
+                              target, PARTITION, start_date, insert_only=history,
                               version=plan.UPDATED if history else None)
     return result.target.select(*plan.CONTACT_COLUMN_NAMES)
 
@@ -221,7 +223,7 @@ def newer_wins(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 def load_contacts(spark: SparkSession, root: str, target: str, as_of: dt.datetime = settings.AS_OF,
                   tz: str | None = None) -> DataFrame:
-    """Current-state load of every raw version into the table at ``target``:
+    """Current-state load of every raw version into the table ``target``:
     latest version per contact, then "newer version wins".  With ``tz`` the
     event and load times are stored as local wall time."""
     return _load(spark, root, target, plan.latest_contacts, as_of, tz=tz)

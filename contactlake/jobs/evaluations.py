@@ -13,7 +13,7 @@ from contactlake.plans import contacts as contact_plan
 from contactlake.plans import evaluations as plan
 from contactlake.plans.loading import document_batch_metrics, partitioned_load, staged_load
 from contactlake.plans.zone import run_preprocess, zone_schema
-from contactlake.session import new_work_folder, read_table
+from contactlake.session import new_table_name, new_work_folder, read_table
 from contactlake.sources import documents, partitions, tables
 
 DOCUMENTS = "evaluation_documents"
@@ -98,14 +98,14 @@ def load_evaluations_insert_only(spark: SparkSession, root: str) -> DataFrame:
     The early folder dates are loaded first, then the later ones; each load
     reads its own partitions of the zone and appends evaluations not yet there.
     """
-    work = new_work_folder(spark, "evaluation-insert")
+    work, target = new_work_folder(spark, "evaluation-insert"), new_table_name("evaluations")
     run_preprocess(_docs(spark, root), plan.preprocess, f"{work}/zone", require_lineage=True)
     zone = tables.read_or_empty(spark, f"{work}/zone", zone_schema(plan.ZONE_COLUMNS))
     early = partitions.on_or_before(settings.SPLIT_DATE)
-    for number, dates in enumerate((early, ~early)):
+    for dates in (early, ~early):
         typed = plan.parse(zone.filter(dates), settings.AS_OF, "plain")
         result = staged_load(spark, typed, plan.KEY, plan.latest_evaluations_fingerprinted, merge.insert_new,
-                             f"{work}/staging-{number}", f"{work}/target", insert_only=True)
+                             target, insert_only=True)
     return result.target.select(*plan.EVALUATION_COLUMN_NAMES)
 
 
@@ -118,12 +118,12 @@ def first_folder_date(rows: DataFrame) -> Column:
     return F.concat_ws("-", F.col("year"), F.col("month"), F.col("day"))
 
 
-def run_load(spark: SparkSession, zone: DataFrame, work: str, as_of: dt.datetime) -> DataFrame:
-    """Typed zone rows deduplicated, staged and upserted into ``work/target``,
-    rewriting only the target partitions the batch touches."""
+def run_load(spark: SparkSession, zone: DataFrame, target: str, as_of: dt.datetime) -> DataFrame:
+    """Typed zone rows deduplicated, staged and upserted into the table ``target``,
+    rewriting only the partitions the batch touches."""
     typed = plan.parse(zone, as_of)
     result = partitioned_load(spark, typed, plan.KEY, plan.latest_evaluations, merge.upsert,
-                              f"{work}/staging", f"{work}/target", PARTITION, first_folder_date)
+                              target, PARTITION, first_folder_date)
     return result.target
 
 
@@ -132,7 +132,7 @@ def load_evaluations(spark: SparkSession, root: str, as_of: dt.datetime = settin
     work = new_work_folder(spark, "evaluation-load")
     run_preprocess(_docs(spark, root), plan.preprocess, f"{work}/zone", require_lineage=True)
     zone = tables.read_or_empty(spark, f"{work}/zone", zone_schema(plan.ZONE_COLUMNS))
-    return run_load(spark, zone, work, as_of).select(*plan.EVALUATION_COLUMN_NAMES)
+    return run_load(spark, zone, new_table_name("evaluations"), as_of).select(*plan.EVALUATION_COLUMN_NAMES)
 
 
 def load_evaluations_lookback(spark: SparkSession, root: str, as_of: dt.datetime = settings.INCREMENTAL_AS_OF,
@@ -143,7 +143,7 @@ def load_evaluations_lookback(spark: SparkSession, root: str, as_of: dt.datetime
     run_preprocess(documents.with_path_partitions(_docs(spark, root)).filter(recent).select("source_file", "body"),
                    plan.preprocess, f"{work}/zone", require_lineage=True)
     zone = tables.read_or_empty(spark, f"{work}/zone", zone_schema(plan.ZONE_COLUMNS)).filter(recent)
-    return run_load(spark, zone, work, as_of).select(*plan.EVALUATION_COLUMN_NAMES)
+    return run_load(spark, zone, new_table_name("evaluations"), as_of).select(*plan.EVALUATION_COLUMN_NAMES)
 
 
 def evaluated_contacts(spark: SparkSession, root: str) -> DataFrame:

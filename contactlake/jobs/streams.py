@@ -18,8 +18,8 @@ from contactlake.plans import analyses, evaluations
 from contactlake.plans import contacts as contact_plan
 from contactlake.plans.loading import with_partition
 from contactlake.plans.zone import read_zone, run_preprocess
-from contactlake.session import new_work_folder, read_table
-from contactlake.sources.tables import read_or_empty
+from contactlake.session import new_table_name, new_work_folder, read_table
+from contactlake.sources.tables import current_table, ensure_table
 from contactlake.streaming import files, incremental
 
 
@@ -49,24 +49,24 @@ def stream_analysis_files(spark: SparkSession, root: str) -> DataFrame:
 def stream_evaluations_upsert(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New preprocessed evaluation files upserted micro-batch by micro-batch;
     each micro-batch rewrites only the target partitions it touches."""
-    work = new_work_folder(spark, "evaluation-upsert-stream")
+    work, target = new_work_folder(spark, "evaluation-upsert-stream"), new_table_name("evaluations")
     run_preprocess(read_table(spark, root, "evaluation_documents"), evaluations.preprocess, f"{work}/zone",
                    require_lineage=True)
     incremental.start_load(
         incremental.zone_stream(spark, f"{work}/zone", evaluations.ZONE_COLUMNS, max_files_per_trigger),
         lambda batch: evaluations.parse(batch, _now()), evaluations.KEY,
-        evaluations.latest_evaluations, merge.upsert, f"{work}/staging", f"{work}/target",
-        f"{work}/checkpoint", partition_by=evaluation_jobs.PARTITION,
+        evaluations.latest_evaluations, merge.upsert, target, f"{work}/checkpoint",
+        partition_by=evaluation_jobs.PARTITION,
         new_partition=evaluation_jobs.first_folder_date).awaitTermination()
     empty = evaluations.parse(read_zone(spark, f"{work}/zone", evaluations.ZONE_COLUMNS).limit(0), settings.AS_OF)
     schema = with_partition(empty.schema, evaluation_jobs.PARTITION)
-    return read_or_empty(spark, f"{work}/target", schema).select(*evaluations.EVALUATION_COLUMN_NAMES)
+    return ensure_table(spark, target, schema, evaluation_jobs.PARTITION).select(*evaluations.EVALUATION_COLUMN_NAMES)
 
 
 def stream_contacts_merge(spark: SparkSession, root: str, target: str, checkpoint: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Contact deliveries merged micro-batch by micro-batch into the contact
-    table at ``target`` with "newer version wins".
+    table ``target`` with "newer version wins".
 
     Every micro-batch is flattened, reduced to the latest version per contact
     and merged into the start dates it touches; a late file is just a new
@@ -82,6 +82,6 @@ def stream_contacts_merge(spark: SparkSession, root: str, target: str, checkpoin
     incremental.start_load(
         reader.parquet(root), lambda batch: contact_plan.flatten_contacts(batch, _now(), version_hash=True),
         contact_plan.KEY, lambda batch: contact_plan.latest_contacts(batch).select(*contact_plan.CONTACT_COLUMN_NAMES),
-        contact_jobs.newer_wins, f"{work}/staging", target, checkpoint or f"{work}/checkpoint",
+        contact_jobs.newer_wins, target, checkpoint or f"{work}/checkpoint",
         partition_by=contact_jobs.PARTITION, new_partition=contact_jobs.start_date).awaitTermination()
-    return spark.read.parquet(target).select(*contact_plan.CONTACT_COLUMN_NAMES)
+    return current_table(spark, target).select(*contact_plan.CONTACT_COLUMN_NAMES)

@@ -56,6 +56,11 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/contactlake/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_table_name(purpose: str) -> str:
+    """A catalog name that no other run uses."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def pack_small_files(spark: SparkSession, group_bytes: int = 128 * 1024 * 1024,
                      open_cost_bytes: int = 4 * 1024 * 1024) -> None:
     """Pack many small raw files into each read task.

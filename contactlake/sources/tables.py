@@ -1,18 +1,17 @@
-"""Table sinks: the partitioned Parquet zone, staging tables and publishing.
-
-Plain Parquet tables cannot be merged in place, so a load rule is applied as
-a pure function and its result is published: written in full to a fresh copy
-beside the target, noted in the target's journal, then copied over the target
-and noted as done.  If a run ends in between, the next load first finishes
-that publish from its copy.  On a catalog with MERGE support (Delta, Iceberg)
-the same rules map to ``MERGE INTO``.
+"""Table sinks: the partitioned Parquet zone, catalog tables and publishing.
+
+Files of a table are never changed.  New rows of a partition, or of a whole
+table, are written once, to a new folder, and the catalog is then told to read
+that folder.  A reader finds a partition as it was or as it is, and a query
+that began before goes on with the old files.  Old folders stay until the
+storage's own rules expire them.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,72 +40,58 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> DataFrame:
-    """Open the Parquet table at ``path``, creating it empty first if absent.
-
-    The save mode "ignore" leaves an existing table untouched, so no read of a
-    missing folder is ever attempted.
-    """
-    writer = spark.createDataFrame([], schema).write.mode("ignore")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
-def overwrite_staging(df: DataFrame, path: str) -> DataFrame:
-    """Empty the staging table at ``path`` and load the batch into it; returns
-    the staged rows.  ``path`` must be a staging table the caller owns."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+# Folder below a table's own one that holds what was written after the table was created.
+_VERSIONS = "_versions"
 
 
-def publish(df: DataFrame, target_path: str) -> DataFrame:
-    """Replace the target table at ``target_path`` with ``df`` (which may read
-    the target itself).  Every row of the old table is replaced; use
-    ``publish_partitions`` to rewrite only the partitions a batch touches."""
-    _publish(df, target_path, "")
-    return df.sparkSession.read.parquet(target_path)
+def ensure_table(spark: SparkSession, name: str, schema: StructType, partition_by: str | None = None) -> DataFrame:
+    """Open the catalog table ``name``, creating it empty first if absent."""
+    parts = f" PARTITIONED BY ({partition_by})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_column_ddl(schema, ())}) USING parquet{parts}")
+    return current_table(spark, name)
 
 
-_JOURNAL = "copy string, partition_by string, schema string, done boolean"
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """The table as the catalog has it now, also after another session changed it."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
-def _publish(df: DataFrame, target_path: str, partition_by: str) -> None:
-    copy = f"{target_path.rstrip('/')}__publish/{uuid.uuid4().hex}"
-    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(copy)
-    entry = (copy, partition_by, df.schema.json())
-    _note(df.sparkSession, target_path, entry, False)
-    _copy_over(df.sparkSession, target_path, *entry)
-    _note(df.sparkSession, target_path, entry, True)
+def _new_version(spark: SparkSession, name: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return f"{described['data_type'].split(f'/{_VERSIONS}/')[0]}/{_VERSIONS}/{uuid.uuid4().hex}"
 
 
-def _note(spark: SparkSession, target_path: str, entry: tuple[str, str, str], done: bool) -> None:
-    rows = spark.createDataFrame([(*entry, done)], _JOURNAL)
-    rows.coalesce(1).write.mode("append").parquet(target_path.rstrip("/") + "__journal")
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` (which may read the table) and let the unpartitioned table ``name`` hold its rows only."""
+    spark, folder = df.sparkSession, _new_version(df.sparkSession, name)
+    df.select(*spark.table(name).columns).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    return current_table(spark, name)
 
 
-def _copy_over(spark: SparkSession, target_path: str, copy: str, partition_by: str, schema: str) -> None:
-    """Overwrite the target, or the partitions that ``copy`` holds, with the copy."""
-    writer = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(copy).write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(target_path)
+def replace_partitions(df: DataFrame, name: str, partition_by: str) -> DataFrame:
+    """Write ``df`` and let each partition that it has rows for hold those rows only.
 
+    ``df`` may read the table.  Partitions are switched one after another, each
+    at once.  If a run ends in between, the rest keeps its old rows, and a
+    second run of the same load switches them too.
+    """
+    spark, folder = df.sparkSession, _new_version(df.sparkSession, name)
+    df.select(*spark.table(name).columns).hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
+    files = spark.read.schema(df.schema).parquet(folder).inputFiles()
+    for written in sorted({unquote(file).rsplit("/", 1)[0] for file in files}):
+        switch_partition(spark, name, partition_by, written)
+    return current_table(spark, name)
 
-def finish_publish(spark: SparkSession, target_path: str) -> None:
-    """Complete a publish that an earlier run began and did not end.
 
-    Loads call this before they look at the target.  A target has one writer at
-    a time, so at most one publish is open.
-    """
-    journal = ensure_table(spark, target_path.rstrip("/") + "__journal", StructType.fromDDL(_JOURNAL))
-    open_entries = journal.groupBy("copy", "partition_by", "schema").agg(F.max("done").alias("done")).where("not done")
-    for row in open_entries.collect():
-        entry = (row["copy"], row["partition_by"], row["schema"])
-        _copy_over(spark, target_path, *entry)
-        _note(spark, target_path, entry, True)
+def switch_partition(spark: SparkSession, name: str, partition_by: str, folder: str) -> None:
+    """Let one partition of the table be read from ``folder``, whose last part names it (``column=value``)."""
+    value = unquote(folder.rsplit("/", 1)[1].split("=", 1)[1])
+    text = "NULL" if value == "__HIVE_DEFAULT_PARTITION__" else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    partition = f"PARTITION ({partition_by} = {text})"
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{folder}'")
 
 
 def in_partitions(column: str, values: list) -> Column:
@@ -116,21 +101,10 @@ def in_partitions(column: str, values: list) -> Column:
     return cond | F.col(column).isNull() if None in values else cond
 
 
-def publish_partitions(df: DataFrame, target_path: str, partition_by: str, schema: StructType) -> DataFrame:
-    """Replace only the partitions of the target that ``df`` holds rows for.
-
-    ``df`` is written in full to a copy first (it may read the target), then
-    copied into the target with dynamic partition overwrite, so partitions
-    absent from ``df`` keep their files.
-    """
-    _publish(df, target_path, partition_by)
-    return df.sparkSession.read.schema(schema).parquet(target_path)
-
-
-def append_rows(df: DataFrame, target_path: str) -> DataFrame:
-    """Add rows to the target table (insert-only rules need no rewrite)."""
-    df.write.mode("append").parquet(target_path)
-    return df.sparkSession.read.parquet(target_path)
+def append_rows(df: DataFrame, name: str) -> DataFrame:
+    """Add rows to the catalog table ``name``; no file is rewritten."""
+    df.select(*df.sparkSession.table(name).columns).write.insertInto(name)
+    return current_table(df.sparkSession, name)
 
 
 def _column_ddl(schema: StructType, required: Sequence[str]) -> str:
@@ -170,6 +144,22 @@ def add_columns(spark: SparkSession, tables: Sequence[str], columns: Sequence[tu
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({ddl})")
 
 
+def add_missing_columns(spark: SparkSession, tables: Sequence[str], schema: StructType) -> list[str]:
+    """Append to each table the columns of ``schema`` that it lacks, in their order; returns all names added.
+
+    Columns that a table has are never dropped, renamed, retyped or moved.
+    """
+    added = []
+    for table in tables:
+        held = {column.lower() for column in spark.table(table).columns}
+        missing = [(field.name, field.dataType.simpleString()) for field in schema.fields if field.name.lower() not in held]
+        if missing:
+            add_columns(spark, [table], missing)
+            current_table(spark, table)
+        added += [name for name, _ in missing if name not in added]
+    return added
+
+
 def register_partitions(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Expose a partitioned Parquet zone as one catalog table.
 

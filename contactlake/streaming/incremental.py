@@ -32,11 +32,11 @@ def zone_stream(spark: SparkSession, zone_path: str, columns: list[str],
 
 
 def start_load(stream: DataFrame, parse: Callable[[DataFrame], DataFrame], key: str,
-               dedupe: Callable[[DataFrame], DataFrame], rule, staging_path: str, target_path: str,
+               dedupe: Callable[[DataFrame], DataFrame], rule, target: str,
                checkpoint: str, insert_only: bool = False, available_now: bool = True,
                processing_time: str = "30 minutes", partition_by: str | None = None,
                new_partition: Callable[[DataFrame], Column] | None = None) -> StreamingQuery:
-    """Start a streaming load: every micro-batch goes through a staged load.
+    """Start a streaming load: every micro-batch goes through a staged load into the table ``target``.
 
     With ``partition_by`` each micro-batch rewrites only the target partitions
     it touches (see ``partitioned_load``).
@@ -45,11 +45,10 @@ def start_load(stream: DataFrame, parse: Callable[[DataFrame], DataFrame], key:
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if partition_by:
-            result = partitioned_load(spark, parse(batch), key, dedupe, rule, staging_path, target_path,
+            result = partitioned_load(spark, parse(batch), key, dedupe, rule, target,
                                       partition_by, new_partition, insert_only=insert_only)
         else:
-            result = staged_load(spark, parse(batch), key, dedupe, rule, staging_path, target_path,
-                                 insert_only=insert_only)
+            result = staged_load(spark, parse(batch), key, dedupe, rule, target, insert_only=insert_only)
         log.info("micro-batch %s: %s", batch_id, result.metrics)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)

@@ -7,7 +7,7 @@ import math
 import duckdb
 
 from contactlake.jobs import contacts
-from contactlake.session import new_work_folder
+from contactlake.session import new_table_name
 
 
 def canonical_json(text: str):
@@ -53,4 +53,4 @@ def as_multiset(rows):
 def loaded_copy(spark, root):
     """A contact table to load into, holding the rows of ``contact_table``."""
     loaded = spark.read.parquet(f"{root}/contact_table.parquet")
-    return contacts.create_target(loaded, new_work_folder(spark, "loaded-copy"))
+    return contacts.create_target(loaded, new_table_name("loaded_copy"))

@@ -1,7 +1,6 @@
 """Contact flattening and version selection on built rows and on the odd tables."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from contactlake.jobs import contacts as jobs
 from contactlake.jobs import streams
 from contactlake.operators.dedupe import keep_first
 from contactlake.plans import contacts as plan
-from contactlake.session import new_work_folder
+from contactlake.session import new_table_name, new_work_folder
 from tests.compare import loaded_copy
 
 AS_OF = dt.datetime(2024, 5, 31, 23, 59, 59)
@@ -209,8 +208,8 @@ def test_load_contact_history_appends_unseen_versions(spark, data_dir):
     assert _key_rows(jobs.load_contact_history(spark, root, loaded_copy(spark, root)).collect()) == _key_rows(want)
 
 
-def _files(target):
-    return {f for _, _, names in os.walk(target.removeprefix("file:")) for f in names if f.endswith(".parquet")}
+def _files(spark, target, where="true"):
+    return set(spark.table(target).where(where).inputFiles())
 
 
 def test_contact_in_two_partitions_leaves_no_stale_row_and_others_keep_their_files(spark, data_dir):
@@ -222,20 +221,20 @@ def test_contact_in_two_partitions_leaves_no_stale_row_and_others_keep_their_fil
                                   ("another contact", dt.datetime(2001, 1, 4))], "contact_id string, initiation_timestamp timestamp_ntz")
     loaded = spark.read.parquet(f"{root}/contact_table.parquet").limit(0).unionByName(
         rows.withColumn("last_update_timestamp", wall_time_literal(old)), allowMissingColumns=True)
-    target = jobs.create_target(loaded, new_work_folder(spark, "two-partitions"))
-    untouched = _files(f"{target}/partition_date=2001-01-04")
+    target = jobs.create_target(loaded, new_table_name("two_partitions"))
+    untouched = _files(spark, target, "partition_date = '2001-01-04'")
     result = jobs.load_contacts(spark, root, target)
     assert {r[0] for r in result.filter(F.col("contact_id") == newest["contact_id"]).select("last_update_timestamp").collect()} \
         == {newest["last_update_timestamp"]}
-    assert untouched and _files(f"{target}/partition_date=2001-01-04") == untouched
+    assert untouched and _files(spark, target, "partition_date = '2001-01-04'") == untouched
 
 
 def test_history_load_keeps_every_file_and_replays_to_nothing(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     target = loaded_copy(spark, root)
-    before = _files(target)
+    before = _files(spark, target)
     first = jobs.load_contact_history(spark, root, target).count()
-    assert before < _files(target)
+    assert before < _files(spark, target)
     assert jobs.load_contact_history(spark, root, target).count() == first
 
 
@@ -246,6 +245,6 @@ def test_stream_resumes_from_its_checkpoint_and_stamps_its_own_time(spark, data_
     streamed = streams.stream_contacts_merge(spark, root, target, checkpoint)
     times = streamed.agg(F.max("etl_loaded_timestamp"), F.count("*")).first()
     assert times[0] >= started
-    files = _files(target)
+    files = _files(spark, target)
     again = streams.stream_contacts_merge(spark, root, target, checkpoint)
-    assert again.count() == times[1] and _files(target) == files
+    assert again.count() == times[1] and _files(spark, target) == files

@@ -1,6 +1,7 @@
 """Values and records that a real feed can hold and the sample tables do not; all of them are made up."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from contactlake.operators import merge
 from contactlake.plans import contacts
 from contactlake.plans.loading import partitioned_load, staged_load
 from contactlake.plans.zone import LineageError, run_preprocess
-from contactlake.session import new_work_folder
-from contactlake.sources import documents, tables
+from contactlake.session import new_table_name, new_work_folder
+from contactlake.sources import documents, key_index, tables
 
 
 def test_times_and_numbers_of_other_forms(spark):
@@ -44,45 +45,105 @@ def _newer(target, batch, key):
     return merge.merge_newer(target, batch, key, "at")
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
-def test_interrupted_publish_is_finished_by_the_next_load(spark, monkeypatch, partitioned):
-    work = new_work_folder(spark, "publish-test")
+def _load(spark, target, rows):
+    batch = spark.createDataFrame(rows, "id int, at int")
+    return partitioned_load(spark, batch, "id", lambda b: b, _newer, target, "part", lambda b: (F.col("id") % 3).cast("string"))
 
-    def load(rows):
-        batch = spark.createDataFrame(rows, "id int, at int")
-        places = (f"{work}/staging", f"{work}/target")
-        if partitioned:
-            return partitioned_load(spark, batch, "id", lambda b: b, _newer, *places, "part", lambda b: (F.col("id") % 3).cast("string"))
-        return staged_load(spark, batch, "id", lambda b: b, _newer, *places)
 
-    load([(n, 1) for n in range(10)])
-    whole = tables._copy_over
+def _rows(df):
+    return {(r.id, r.at) for r in df.select("id", "at").collect()}
+
 
-    def broken(spark, target, copy, *rest):
-        spark.createDataFrame([], "id int, at int").write.mode("overwrite").parquet(target)
-        raise OSError("made up: the cluster went away while the target was replaced")
+def test_interrupted_publish_shows_whole_partitions_and_a_replay_completes_it(spark, monkeypatch):
+    target = new_table_name("publish_test")
+    _load(spark, target, [(n, 1) for n in range(9)])
+    opened = spark.table(target)
+    whole, switched = tables.switch_partition, []
 
-    monkeypatch.setattr(tables, "_copy_over", broken)
+    def broken(spark, name, partition_by, folder):
+        if name == target and switched:
+            raise OSError("made up: the cluster went away between two partitions")
+        if name == target:
+            switched.append(folder)
+        whole(spark, name, partition_by, folder)
+
+    batch = [(n, 2) for n in range(9)] + [(9, 1), (10, 1)]
+    monkeypatch.setattr(tables, "switch_partition", broken)
+    with pytest.raises(OSError):
+        _load(spark, target, batch)
+    monkeypatch.setattr(tables, "switch_partition", whole)
+    # One partition is new as a whole, the others are old as a whole.
+    seen = _rows(tables.current_table(spark, target))
+    assert seen == {(n, 2 if n % 3 == 0 else 1) for n in range(9)} | {(9, 1)}
+    assert _rows(_load(spark, target, batch).target) == {(n, 2) for n in range(9)} | {(9, 1), (10, 1)}
+    # A query planned before the load still finds its files.
+    assert opened.count() > 0
+
+
+def test_unpartitioned_table_is_switched_at_once(spark, monkeypatch):
+    target = new_table_name("whole_table")
+    load = lambda rows: staged_load(spark, spark.createDataFrame(rows, "id int, at int"), "id", lambda b: b, _newer, target)
+    load([(1, 1), (2, 1)])
+    written = tables.replace_table
+
+    def broken(df, name):
+        if name == target:
+            df.write.parquet(tables._new_version(spark, name))
+            raise OSError("made up: the cluster went away before the switch")
+        return written(df, name)
+
+    monkeypatch.setattr(tables, "replace_table", broken)
     with pytest.raises(OSError):
-        load([(3, 2), (10, 1)])
-    monkeypatch.setattr(tables, "_copy_over", whole)
-    if partitioned:
-        # Only the touched partitions are in the copy; the others were lost with the made-up overwrite of the whole table.
-        rows = {(r.id, r.at) for r in load([(3, 2), (10, 1)]).target.collect()}
-        assert rows == {(n, 2 if n == 3 else 1) for n in range(11) if n % 3 != 2}
-    else:
-        rows = {(r.id, r.at) for r in load([(3, 2), (10, 1)]).target.collect()}
-        assert rows == {(n, 2 if n == 3 else 1) for n in range(11)}
+        load([(2, 2), (3, 1)])
+    monkeypatch.setattr(tables, "replace_table", written)
+    assert _rows(tables.current_table(spark, target)) == {(1, 1), (2, 1)}
+    assert _rows(load([(2, 2), (3, 1)]).target) == {(1, 1), (2, 2), (3, 1)}
+
+
+def test_load_reads_only_the_index_buckets_of_its_keys(spark):
+    target = new_table_name("bucket_test")
+    _load(spark, target, [(n, 1) for n in range(300)])
+    index = spark.table(f"{target}_keys")
+    assert {r.id: r.part for r in index.collect()} == {n: str(n % 3) for n in range(300)}
+    batch = spark.createDataFrame([(7,), (900,)], "id int")
+    found = key_index.partitions_of(batch, target, "id", "part")
+    assert [tuple(r) for r in found.collect()] == [(7, "1")]
+    buckets = {file.split("/")[-2] for file in index.inputFiles()}
+    wanted = {f"key_bucket={r[0]}" for r in batch.select(F.pmod(F.xxhash64("id"), F.lit(64))).collect()}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    listed = re.search(r"key_bucket#\d+ (?:IN \(([\d,]+)\)|= (\d+))", plan)
+    assert {f"key_bucket={n}" for n in (listed.group(1) or listed.group(2)).split(",")} == wanted and len(buckets) > 50
+    # Another partition's files stay, and the result is that of a plain merge.
+    before = set(spark.table(target).where("part <> '1'").inputFiles())
+    result = _load(spark, target, [(7, 5), (901, 1)]).target
+    assert _rows(result) == {(n, 5 if n == 7 else 1) for n in range(300)} | {(901, 1)}
+    assert set(result.where("part <> '1'").inputFiles()) == before
+
+
+def test_new_fields_become_columns_of_target_and_staging(spark):
+    target = new_table_name("drift_test")
+    _load(spark, target, [(1, 1), (2, 1)])
+    wider = spark.createDataFrame([(2, "x", 3, 2.5), (4, "y", 1, None)], "id int, note string, at int, score double")
+
+    def load():
+        return partitioned_load(spark, wider, "id", lambda b: b, _newer, target, "part", lambda b: (F.col("id") % 3).cast("string")).target
+
+    for _ in range(2):
+        result = load()
+        assert result.columns == ["id", "at", "note", "score", "part"]
+        assert spark.table(f"{target}_staging").columns == ["id", "at", "note", "score"]
+        assert sorted(map(tuple, result.drop("part").collect())) == [(1, 1, None, None), (2, 3, "x", 2.5), (4, 1, "y", None)]
 
 
 def test_versions_in_several_partitions_are_not_appended_again(spark):
-    work = new_work_folder(spark, "history-test")
-    versions = [("c", 1, "a"), ("c", 2, "b"), ("d", 1, "b")]
-    spark.createDataFrame(versions, "id string, at int, part string").write.partitionBy("part").parquet(f"{work}/target")
+    target = new_table_name("history_test")
+    held = spark.createDataFrame([("c", 1, "a"), ("c", 2, "b"), ("d", 1, "b")], "id string, at int, part string")
+    tables.ensure_table(spark, target, held.schema, "part")
+    tables.append_rows(held, target)
 
     def load(rows):
-        return partitioned_load(spark, spark.createDataFrame(rows, "id string, at int"), "id", lambda b: b,
-                                lambda t, b, k: merge.append_versions(t, b, k, "at"), f"{work}/staging", f"{work}/target", "part", lambda b: F.lit("z"))
+        return partitioned_load(spark, spark.createDataFrame(rows, "id string, at int"), "id", lambda b: b, None, target, "part",
+                                lambda b: F.lit("z"), insert_only=True, version="at")
 
     for version in (("c", 2), ("c", 1), ("c", 3)):
         result = load([version])

@@ -5,7 +5,7 @@ from contactlake.operators import merge
 from contactlake.plans import analyses as analysis_plan
 from contactlake.plans import evaluations as eval_plan
 from contactlake.plans.loading import staged_load
-from contactlake.session import new_work_folder
+from contactlake.session import new_table_name, new_work_folder
 from tests.compare import as_multiset, loaded_copy, spark_rows
 
 
@@ -21,12 +21,12 @@ def test_load_analyses_equals_latest_and_second_run_adds_nothing(spark, data_dir
     loaded = analyses.load_analyses(spark, root)
     latest = analyses.latest_analyses(spark, root).select(*analysis_plan.ANALYSIS_COLUMNS)
     assert as_multiset(spark_rows(loaded)) == as_multiset(spark_rows(latest))
-    work = new_work_folder(spark, "replay-test")
+    target = new_table_name("replay_test")
     typed = analysis_plan.fields(analysis_plan.preprocess(spark.read.parquet(f"{root}/analysis_documents.parquet")),
                                  eval_plan_as_of())
     for _ in range(2):
         result = staged_load(spark, typed, "contact_id", analysis_plan.latest_analyses, merge.insert_new,
-                             f"{work}/staging", f"{work}/target", insert_only=True)
+                             target, insert_only=True)
     assert result.target.count() == latest.count()
 
 
@@ -39,20 +39,16 @@ def test_upsert_replay_keeps_target(spark, data_dir):
     root = f"{data_dir}/odd"
     typed = eval_plan.parse(eval_plan.preprocess(spark.read.parquet(f"{root}/evaluation_documents.parquet")),
                             eval_plan_as_of())
-    work = new_work_folder(spark, "upsert-replay")
-    first = staged_load(spark, typed, "evaluation_id", eval_plan.latest_evaluations, merge.upsert,
-                        f"{work}/staging", f"{work}/target")
+    target = new_table_name("upsert_replay")
+    first = staged_load(spark, typed, "evaluation_id", eval_plan.latest_evaluations, merge.upsert, target)
     before = as_multiset(spark_rows(first.target))
-    second = staged_load(spark, typed, "evaluation_id", eval_plan.latest_evaluations, merge.upsert,
-                         f"{work}/staging", f"{work}/target")
+    second = staged_load(spark, typed, "evaluation_id", eval_plan.latest_evaluations, merge.upsert, target)
     assert as_multiset(spark_rows(second.target)) == before
 
 
 def test_empty_batch_writes_nothing(spark):
-    work = new_work_folder(spark, "empty-batch")
     typed = spark.createDataFrame([(None, "x")], "evaluation_id string, v string")
-    result = staged_load(spark, typed, "evaluation_id", lambda df: df, merge.upsert,
-                         f"{work}/staging", f"{work}/target")
+    result = staged_load(spark, typed, "evaluation_id", lambda df: df, merge.upsert, new_table_name("empty_batch"))
     assert not result.written and result.target.count() == 0
 
 
@@ -119,7 +115,6 @@ def test_late_file_is_picked_up_once(spark, data_dir):
 
 
 def test_partitioned_load_rewrites_only_touched_partitions(spark, data_dir):
-    import os
     from pyspark.sql import functions as F
     from contactlake.jobs import evaluations as jobs
     from contactlake.plans.loading import partitioned_load
@@ -127,18 +122,16 @@ def test_partitioned_load_rewrites_only_touched_partitions(spark, data_dir):
     zone = eval_plan.preprocess(spark.read.parquet(f"{root}/evaluation_documents.parquet"))
     early = eval_plan.parse(zone.filter("concat(year, month, day) <= '20240515'"), eval_plan_as_of())
     late = eval_plan.parse(zone.filter("concat(year, month, day) > '20240515'"), eval_plan_as_of())
-    work = new_work_folder(spark, "partitioned-load")
-    target = f"{work}/target"
+    target = new_table_name("partitioned_load")
 
     def load(batch):
         return partitioned_load(spark, batch, "evaluation_id", eval_plan.latest_evaluations, merge.upsert,
-                                f"{work}/staging", target, jobs.PARTITION, jobs.first_folder_date).target
+                                target, jobs.PARTITION, jobs.first_folder_date).target
 
     def listing():
         out = {}
-        for name in os.listdir(target.replace("file:", "")):
-            if name.startswith(jobs.PARTITION + "="):
-                out[name] = sorted(os.listdir(os.path.join(target.replace("file:", ""), name)))
+        for file in sorted(spark.table(target).inputFiles()):
+            out.setdefault(file.split("/")[-2], []).append(file)
         return out
 
     load(early)
@@ -163,7 +156,6 @@ def test_observed_counts_equal_a_separate_count(spark, data_dir):
     root = f"{data_dir}/odd"
     typed = eval_plan.parse(eval_plan.preprocess(spark.read.parquet(f"{root}/evaluation_documents.parquet")),
                             eval_plan_as_of())
-    work = new_work_folder(spark, "observed-counts")
-    staged, metrics = stage_batch(typed, "evaluation_id", eval_plan.latest_evaluations, f"{work}/staging")
+    staged, metrics = stage_batch(typed, "evaluation_id", eval_plan.latest_evaluations, new_table_name("observed_counts"))
     assert metrics == batch_counts(typed, "evaluation_id")
     assert staged.count() == metrics["distinct_keys"]

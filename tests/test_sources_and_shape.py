@@ -12,7 +12,7 @@ from contactlake.operators.shape import NameCollisionError, align_schema, normal
 from contactlake.plans import evaluations as eval_plan
 from contactlake.plans.loading import staged_load
 from contactlake.operators import merge
-from contactlake.session import new_work_folder
+from contactlake.session import new_table_name, new_work_folder
 from contactlake.sources import documents, tables
 
 
@@ -97,11 +97,11 @@ def test_dry_run_leaves_target_alone(spark, data_dir):
     root = f"{data_dir}/odd"
     typed = eval_plan.parse(eval_plan.preprocess(spark.read.parquet(f"{root}/evaluation_documents.parquet")),
                             dt.datetime(2024, 5, 31, 23, 59, 59))
-    work = new_work_folder(spark, "dry-run")
+    target = new_table_name("dry_run")
     result = staged_load(spark, typed, "evaluation_id", eval_plan.latest_evaluations, merge.upsert,
-                         f"{work}/staging", f"{work}/target", dry_run=True)
+                         target, dry_run=True)
     assert not result.written and result.target.count() == 0
-    assert spark.read.parquet(f"{work}/staging").count() > 0
+    assert spark.table(f"{target}_staging").count() > 0
 
 
 def test_partitioned_dry_run_leaves_target_alone(spark, data_dir):
@@ -110,12 +110,12 @@ def test_partitioned_dry_run_leaves_target_alone(spark, data_dir):
     root = f"{data_dir}/odd"
     typed = eval_plan.parse(eval_plan.preprocess(spark.read.parquet(f"{root}/evaluation_documents.parquet")),
                             dt.datetime(2024, 5, 31, 23, 59, 59))
-    work = new_work_folder(spark, "partitioned-dry-run")
+    target = new_table_name("partitioned_dry_run")
     result = partitioned_load(spark, typed, "evaluation_id", eval_plan.latest_evaluations, merge.upsert,
-                              f"{work}/staging", f"{work}/target", jobs.PARTITION, jobs.first_folder_date,
+                              target, jobs.PARTITION, jobs.first_folder_date,
                               dry_run=True)
     assert not result.written and result.target.count() == 0
-    assert spark.read.parquet(f"{work}/staging").count() > 0
+    assert spark.table(f"{target}_staging").count() > 0
 
 
 def test_json_file_stream_reads_each_file_once(spark, raw_tree):
