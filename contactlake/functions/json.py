@@ -94,6 +94,18 @@ def json_path(col: Column | None, dtype: DataType | None, path: str) -> Column:
     return F.get_json_object(json_text_of(col, dtype), path)
 
 
+def canonical_json(text: Column) -> Column:
+    """JSON text in one form for all texts of the same meaning.
+
+    Members are sorted, blanks outside strings go, and a NULL member is left
+    out like an absent one.  Text that is not JSON stays as it is.
+    """
+    plain = F.coalesce(F.to_json(F.try_parse_json(text)), text)
+    member = r'"[^"\\]*(?:\\.[^"\\]*)*":null'
+    later = F.regexp_replace(plain, "," + member + r"(?=[,}])", "")
+    return F.when(plain.contains(":null"), F.regexp_replace(later, r"(?<=\{)" + member + ",?", "")).otherwise(plain)
+
+
 def parse_json_list_of_maps(col: Column | None, dtype: DataType | None) -> Column:
     """Parse text as an array of string maps and re-encode it.
 

@@ -15,7 +15,7 @@ from contactlake.operators.flatten import resolve_path
 from contactlake.operators.quality import latest_per_key
 from contactlake.plans import contacts as plan
 from contactlake.plans.loading import partitioned_load
-from contactlake.session import read_table
+from contactlake.session import new_work_folder, read_table
 from contactlake.sources import key_index, partitions, tables
 
 RECORDS = "contact_records"
@@ -197,14 +197,13 @@ def create_target(loaded: DataFrame, target: str) -> str:
     return target
 
 
-def _load(spark: SparkSession, root: str, target: str, dedupe, as_of: dt.datetime, lookback: Column | None = None,
+def _load(spark: SparkSession, raw: DataFrame, target: str, dedupe, as_of: dt.datetime, lookback: Column | None = None,
           tz: str | None = None, history: bool = False) -> DataFrame:
     """Load raw versions into the contact table ``target`` of the catalog, created if absent.
 
     Only the start dates that the batch touches are rewritten; a history load
     rewrites nothing.
     """
-    raw = _records(spark, root)
     if lookback is not None:
         raw = raw.filter(lookback)
     typed = plan.flatten_contacts(raw, as_of, version_hash=True)
@@ -226,28 +225,57 @@ def load_contacts(spark: SparkSession, root: str, target: str, as_of: dt.datetim
     """Current-state load of every raw version into the table ``target``:
     latest version per contact, then "newer version wins".  With ``tz`` the
     event and load times are stored as local wall time."""
-    return _load(spark, root, target, plan.latest_contacts, as_of, tz=tz)
+    return _load(spark, _records(spark, root), target, plan.latest_contacts, as_of, tz=tz)
 
 
 def load_contacts_lookback(spark: SparkSession, root: str, target: str, as_of: dt.datetime = settings.AS_OF,
                            hours: int = 24) -> DataFrame:
     """Incremental current-state load of the current and the previous ``hours``
     delivery hours only."""
-    return _load(spark, root, target, plan.latest_contacts, as_of, partitions.lookback_hours(as_of, hours))
+    return _load(spark, _records(spark, root), target, plan.latest_contacts, as_of, partitions.lookback_hours(as_of, hours))
 
 
 def backfill_contacts(spark: SparkSession, root: str, target: str, start: dt.datetime = settings.BACKFILL_START,
                       hours: int = 48, as_of: dt.datetime = settings.AS_OF) -> DataFrame:
     """Reload the delivery hours ``[start, start + hours)`` after an outage;
     stale versions in them lose to newer ones already loaded."""
-    return _load(spark, root, target, plan.latest_contacts, as_of, partitions.backfill_hours(start, hours))
+    return _load(spark, _records(spark, root), target, plan.latest_contacts, as_of, partitions.backfill_hours(start, hours))
 
 
 def load_contact_history(spark: SparkSession, root: str, target: str, as_of: dt.datetime = settings.AS_OF,
                          prefer_complete: bool = True) -> DataFrame:
     """History load: every unseen (contact, update time) version is appended once."""
     dedupe = plan.dedupe_complete_versions if prefer_complete else plan.dedupe_versions
-    return _load(spark, root, target, dedupe, as_of, history=True)
+    return _load(spark, _records(spark, root), target, dedupe, as_of, history=True)
+
+
+def late_hours(deliveries: DataFrame, arrival: str, hours: int = 24) -> DataFrame:
+    """Folder hours that received files after the loads had stopped reading them.
+
+    A load reads the folders of its own hour and of ``hours`` before; ``arrival`` is the
+    column with the hour in which a row's file arrived.
+    """
+    folder = partitions.folder_hour()
+    late = deliveries.filter(F.col(arrival) > F.timestamp_add("HOUR", F.lit(hours), folder))
+    flat = plan.flatten_contacts(late, settings.AS_OF, ["contact_id", "source_file"], kept=[folder.alias("folder_hour"), F.col(arrival).alias("arrival")])
+    return flat.groupBy("folder_hour").agg(
+        F.count(F.lit(1)).alias("late_rows"), F.count_distinct("source_file").alias("late_files"),
+        F.count_distinct("contact_id").alias("late_contacts"), F.max("arrival").alias("last_arrival_hour"))
+
+
+def recover_late_hours(spark: SparkSession, deliveries: DataFrame, arrival: str, target: str, hours: int = 24,
+                       as_of: dt.datetime = settings.AS_OF) -> DataFrame:
+    """Backfill the contact table ``target`` from exactly the folder hours with late files; returns these hours.
+
+    The list of hours goes through the driver.  Without late files the table is left alone.
+    """
+    report = new_work_folder(spark, "late-hours")
+    late_hours(deliveries, arrival, hours).write.parquet(report)
+    found = spark.read.parquet(report)
+    listed = [row[0] for row in found.select("folder_hour").collect()]
+    if listed:
+        _load(spark, deliveries, target, plan.latest_contacts, as_of, partitions.in_hours(listed))
+    return found
 
 
 # DuckDB statements of the contact jobs, used to check the Spark jobs.

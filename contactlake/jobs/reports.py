@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactlake.functions import clean_text
 from contactlake.functions.numbers import lenient_double
 from contactlake.jobs import analyses, evaluations
+from contactlake.operators.concurrency import concurrency
 from contactlake.session import read_table
 
 _CUSTOMER_SENTIMENT = "$.Sentiment.OverallSentiment.CUSTOMER"
@@ -53,6 +54,40 @@ def agent_scorecard(spark: SparkSession, root: str) -> DataFrame:
                       for name in contacts.columns[1:] + scores.columns[1:]])
 
 
+def concurrent_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Contacts in progress per channel and half-hour, for planning lines and licences.
+
+    A contact loaded several times has one span, from its first start to its last end.
+    """
+    spans = (read_table(spark, root, "contact_table")
+             .filter("initiation_timestamp IS NOT NULL AND disconnect_timestamp IS NOT NULL")
+             .groupBy(clean_text(F.col("channel")).alias("channel"), "contact_id")
+             .agg(F.min("initiation_timestamp").alias("start"), F.max("disconnect_timestamp").alias("end"))
+             .filter("start < end"))
+    return concurrency(spans, "channel", "start", "end").select(
+        "channel", "interval_start", F.col("total").alias("contacts_in_progress"), F.col("peak").alias("peak_contacts"),
+        F.col("seconds").alias("contact_seconds"))
+
+
+def category_trends(spark: SparkSession, root: str) -> DataFrame:
+    """What customers contact the centre about: matched categories per day, their share and the customers' sentiment."""
+    matched = F.try_variant_get(F.try_parse_json("categories"), "$.MatchedCategories", "array<variant>")
+    texts = F.transform(F.filter(matched, lambda item: F.schema_of_variant(item) == "STRING"),
+                        lambda item: clean_text(F.try_variant_get(item, "$", "string")))
+    named = F.array_distinct(F.array_compact(F.coalesce(texts, F.array().cast("array<string>"))))
+    mood = F.try_parse_json("conversationcharacteristics")
+    number = F.schema_of_variant(F.try_variant_get(mood, _CUSTOMER_SENTIMENT, "variant")).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    analysed = analyses.latest_analyses(spark, root).select(
+        F.concat_ws("-", "year", "month", "day").alias("analysis_date"), named.alias("named"),
+        F.when(number, F.try_variant_get(mood, _CUSTOMER_SENTIMENT, "double")).alias("sentiment"))
+    # The NULL category stands for the contact itself, so one pass gives both counts.
+    counted = (analysed.select("analysis_date", "sentiment", F.explode(F.array_append("named", F.lit(None).cast("string"))).alias("category"))
+               .groupBy("analysis_date", "category").agg(F.count(F.lit(1)).alias("contacts"), F.avg("sentiment").alias("mean_customer_sentiment")))
+    everyone = F.max(F.when(F.col("category").isNull(), F.col("contacts"))).over(Window.partitionBy("analysis_date"))
+    return (counted.withColumn("contact_share", F.col("contacts") / everyone).filter("category IS NOT NULL")
+            .select("analysis_date", "category", "contacts", "contact_share", "mean_customer_sentiment"))
+
+
 _COUNTS = ("contacts_handled", "analysed_contacts", "evaluations")
 
 # DuckDB statement of queue_intervals.

@@ -19,7 +19,7 @@ from contactlake.jobs import settings
 from contactlake.operators import quality, reconcile
 from contactlake.operators.dedupe import keep_first
 from contactlake.plans import contacts as plan
-from contactlake.session import read_table, shared_folder
+from contactlake.session import new_work_folder, read_table, shared_folder
 from contactlake.sources import tables
 
 TABLE = "contact_table"
@@ -148,6 +148,29 @@ def _offset_rows(spark: SparkSession, root: str, as_of: dt.datetime, hours: int)
     return reconcile.offset_rows(latest, _table(spark, root), "contact_id", "initiation_timestamp", hours)
 
 
+# Columns that say how a row was loaded, not what it holds.
+LINEAGE_COLUMNS = ["source_file", "etl_loaded_timestamp"]
+
+
+def reconcile_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Contacts whose loaded rows differ from their current source row in any column, with the columns' names.
+
+    The comparable source rows are written once.  Rows are compared by digest,
+    and whole rows are joined only for the contacts whose digests differ.
+    """
+    loaded = _table(spark, root)
+    columns = [name for name in loaded.columns if name not in [plan.KEY, *LINEAGE_COLUMNS]]
+    work = new_work_folder(spark, "reconcile-rows")
+    reconcile.comparable_rows(contact_jobs.latest_contacts(spark, root), plan.KEY, columns, plan.JSON_COLUMNS).write.parquet(f"{work}/source")
+    source = spark.read.parquet(f"{work}/source")
+    alike = reconcile.comparable_rows(loaded, plan.KEY, columns, plan.JSON_COLUMNS)
+    reconcile.differing_keys(source, alike, plan.KEY).write.parquet(f"{work}/keys")
+    keys = spark.read.parquet(f"{work}/keys")
+    names = reconcile.differing_columns(source, alike, keys.where("status = 'ROW_MISMATCH'"), plan.KEY, columns)
+    return keys.join(names, plan.KEY, "left").select(
+        plan.KEY, "status", F.coalesce("differing_columns", F.array().cast("array<string>")).alias("differing_columns"))
+
+
 def check_local_offset(spark: SparkSession, root: str, as_of: dt.datetime = settings.AS_OF,
                        hours: int = 2, n: int = 100) -> DataFrame:
     """Newest recent contacts with source UTC, expected local and loaded start times."""

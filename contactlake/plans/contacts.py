@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -262,7 +263,7 @@ def _column(schema: StructType, spec, loaded_at) -> Column:
 
 
 def flatten_contacts(records: DataFrame, loaded_at: dt.datetime,
-                     columns: list[str] | None = None, version_hash: bool = False) -> DataFrame:
+                     columns: list[str] | None = None, version_hash: bool = False, kept: Sequence[Column] = ()) -> DataFrame:
     """Raw contact records to warehouse rows, one per input row, in DDL order.
 
     ``columns`` restricts the output to a subset (in DDL order); Catalyst
@@ -271,7 +272,7 @@ def flatten_contacts(records: DataFrame, loaded_at: dt.datetime,
     version rankings use as their final tie-break; because it is computed
     from the raw record, a ranking does not force every parsed column to be
     computed, and jobs that keep a few columns of the winning version parse
-    only those.
+    only those.  ``kept`` are further columns of the raw record to append.
     """
     schema = records.schema
     wanted = tuple(c for c in CONTACT_COLUMN_NAMES if columns is None or c in set(columns))
@@ -280,7 +281,7 @@ def flatten_contacts(records: DataFrame, loaded_at: dt.datetime,
     if maps:
         source = source.withColumn(_CALL_DATA, F.from_json(map_value(F.col(_ATTRS), "callData"), STRING_MAP))
     extra = [raw_record_hash(schema).alias(VERSION_HASH)] if version_hash else []
-    return source.select(*projection, *extra)
+    return source.select(*projection, *extra, *kept)
 
 
 def _session_key(df: DataFrame) -> str:

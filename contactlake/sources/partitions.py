@@ -13,6 +13,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from contactlake.functions.timestamps import utc_wall_time
+
 
 def local_today(as_of: dt.datetime, tz: str) -> dt.date:
     """The calendar date in ``tz`` at the UTC instant ``as_of`` (naive means UTC)."""
@@ -67,6 +69,16 @@ def backfill_hours(start: dt.datetime, hours: int = 48) -> Column:
     return hour_filter([first + dt.timedelta(hours=i) for i in range(hours)])
 
 
+def in_hours(hours: list[dt.datetime]) -> Column:
+    """Rows of the listed hourly partitions, however many there are."""
+    return F.concat("year", "month", "day", "hour").isin([f"{hour:%Y%m%d%H}" for hour in hours])
+
+
+def folder_hour() -> Column:
+    """Start of the hour that the partition columns name, as wall time; NULL if they name none."""
+    return utc_wall_time(F.concat("year", F.lit("-"), "month", F.lit("-"), "day", F.lit(" "), "hour", F.lit(":00")))
+
+
 def on_or_before(date: dt.date) -> Column:
     """Rows whose (year, month, day) partition is on or before ``date``."""
     return F.concat(F.col("year"), F.col("month"), F.col("day")) <= F.lit(date.strftime("%Y%m%d"))
