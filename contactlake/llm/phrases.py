@@ -32,6 +32,8 @@ SHARD_PHRASES = 1 << 20
 # Longer texts are cut at the ends of pieces, which no phrase crosses.
 _CUT_BYTES = 4 << 20
 
+_PARTS = 64
+
 # What a byte does: 0 belongs to a word, 1 separates words, 2 ends a piece.
 _ROLE = np.zeros(256, np.uint8)
 _ROLE[[0x20, 0x09]] = 1
@@ -253,8 +255,11 @@ def collocations(docs: DataFrame, text_column: str = "text", lang_column: str =
             rows = _standing_alone(rows, holders, length, longer, inside_percent)
         rows = rows.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
         scored = rows if scored is None else scored.unionByName(rows)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The phrases of a large language are ranked in parts first; one task sees only the best of each part.
+    best = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(_PARTS)))
+    for groups in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("seen").alias("n"))
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
