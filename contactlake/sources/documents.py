@@ -41,7 +41,7 @@ def read_json_tree(spark: SparkSession, paths: Sequence[str] | str, glob: str =
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
            .text(paths))
-    return raw.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body"))
+    return raw.select(percent_decoded(F.col("_metadata.file_path")).alias("source_file"), F.col("value").alias("body"))
 
 
 def read_file_tree(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
@@ -54,11 +54,11 @@ def read_file_tree(spark: SparkSession, folder: str, glob: str = "*.json") -> Da
     files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
              .option("wholetext", "true").text(folder))
     inside = f"/{folder.rstrip('/').rsplit('/', 1)[-1]}/"
-    below = F.get(F.split(_percent_decoded(F.col("_metadata.file_path")), re.escape(inside), 2), 1)
-    return files.select(_percent_decoded(below).alias("source_file"), F.col("value").alias("body"))
+    below = F.get(F.split(percent_decoded(F.col("_metadata.file_path")), re.escape(inside), 2), 1)
+    return files.select(percent_decoded(below).alias("source_file"), F.col("value").alias("body"))
 
 
-def _percent_decoded(path: Column) -> Column:
+def percent_decoded(path: Column) -> Column:
     """``path`` with its percent codes decoded; plus signs stay, and so does a path that has no valid codes."""
     return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
 

@@ -80,18 +80,32 @@ def replace_partitions(df: DataFrame, name: str, partition_by: str) -> DataFrame
     spark, folder = df.sparkSession, _new_version(df.sparkSession, name)
     df.select(*spark.table(name).columns).hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
     files = spark.read.schema(df.schema).parquet(folder).inputFiles()
-    for written in sorted({unquote(file).rsplit("/", 1)[0] for file in files}):
-        switch_partition(spark, name, partition_by, written)
+    written = sorted({unquote(file).rsplit("/", 1)[0] for file in files})
+    held = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    fresh = [_partition(place, partition_by) for place in written if place.rsplit("/", 1)[1] not in held]
+    if fresh:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(f'{spec} LOCATION {place}' for spec, place in fresh)}")
+    for place in written:
+        if place.rsplit("/", 1)[1] in held:
+            switch_partition(spark, name, partition_by, place)
     return current_table(spark, name)
 
 
 def switch_partition(spark: SparkSession, name: str, partition_by: str, folder: str) -> None:
     """Let one partition of the table be read from ``folder``, whose last part names it (``column=value``)."""
+    partition, place = _partition(folder, partition_by)
+    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {place}")
+
+
+def _partition(folder: str, partition_by: str) -> tuple[str, str]:
+    """The partition that a folder is named for and the folder itself, as SQL."""
     value = unquote(folder.rsplit("/", 1)[1].split("=", 1)[1])
-    text = "NULL" if value == "__HIVE_DEFAULT_PARTITION__" else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    partition = f"PARTITION ({partition_by} = {text})"
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
-    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{folder}'")
+    text = "NULL" if value == "__HIVE_DEFAULT_PARTITION__" else _quoted(value)
+    return f"PARTITION ({partition_by} = {text})", _quoted(folder)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def in_partitions(column: str, values: list) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contactlake.sources.documents import DOCUMENT_SCHEMA
+from contactlake.sources.documents import DOCUMENT_SCHEMA, percent_decoded
 from contactlake.sources.tables import ZONE_PARTITIONS
 
 
@@ -40,7 +40,7 @@ def json_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.text(folder)
-    return raw.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body"))
+    return raw.select(percent_decoded(F.col("_metadata.file_path")).alias("source_file"), F.col("value").alias("body"))
 
 
 def require_source_file(rows: DataFrame) -> DataFrame:

@@ -161,3 +161,19 @@ def test_columns_like(spark, data_dir):
     assert [r["column_name"] for r in rows] == ["agent_hierarchy_groups"] + [
         f"agent_hierarchy_level_{i}_group_name" for i in range(1, 6)]
     assert rows[0]["ordinal_position"] == 121 and rows[0]["data_type"] == "string"
+
+
+def test_every_reader_names_a_file_alike(spark):
+    from contactlake.sources import documents
+    from contactlake.streaming import files
+    folder = new_work_folder(spark, "file-names")
+    # A made-up file whose name has a blank, a plus sign and an accent.
+    name = "a b+\u00e9.json"
+    place = folder.removeprefix("file:") + "/2024/05/01"
+    os.makedirs(place)
+    with open(f"{place}/{name}", "w") as out:
+        out.write("{}")
+    query = (files.json_file_stream(spark, folder).writeStream.format("memory").queryName("file_names").trigger(availableNow=True).start())
+    query.awaitTermination()
+    found = [documents.read_json_tree(spark, folder), documents.read_file_tree(spark, folder), spark.table("file_names")]
+    assert [df.first()["source_file"].endswith(f"2024/05/01/{name}") for df in found] == [True] * 3
