@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,21 +100,6 @@ def _shard(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, shards: int)
     return (total[ends] - total[starts]) * 0x9E3779B1 % (1 << 32) * shards >> 32
 
 
-def _tally(phrases: pa.Array, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
-    """One row per phrase: ``seen`` summed, of other columns the largest value (-1: unknown)."""
-    coded = phrases.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    out = {"phrase": coded.dictionary}
-    for name, values in columns.items():
-        if name == "seen":
-            out[name] = pa.array(np.bincount(codes, values, len(coded.dictionary)).astype(np.int64))
-        else:
-            largest = np.full(len(coded.dictionary), -1, np.int64)
-            np.maximum.at(largest, codes, values)
-            out[name] = pa.array(largest)
-    return out
-
-
 @dataclass
 class Shard:
     """Frequent phrases of one length: their trie, and by phrase number the counts of the phrase and of its parts.
@@ -127,11 +114,11 @@ class Shard:
     number: int
     shards: int
 
-    def candidates(self, pieces: Pieces, language: int, words: int) -> tuple[pa.Array, dict[str, np.ndarray]]:
-        """Windows of ``words`` words whose two parts of one word less may both be frequent.
+    def candidates(self, pieces: Pieces, language: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the windows of ``words`` words whose two parts of one word less may both be frequent.
 
-        A part that belongs to another shard is unknown here (-1), and that shard supplies it.
-        A window is counted by the shard of its first part.
+        A part that belongs to another shard is unknown here and may be.  A
+        window is taken by the shard of its first part.
         """
         first, starts, ends = pieces.windows(words - 1)
         part = np.full(len(pieces.starts), -1)
@@ -140,14 +127,17 @@ class Shard:
         if self.shards > 1:
             mine[first] = _shard(pieces.data, starts, ends, self.shards) == self.number
         first, starts, ends = pieces.windows(words)
-        head, tail = part[first], part[first + 1]
-        kept = ((head >= 0) | (tail >= 0)) & ((head >= 0) | ~mine[first]) & ((tail >= 0) | ~mine[first + 1])
-        head, tail = head[kept], tail[kept]
-        columns = {"seen": head >= 0}
-        for cut in range(1, words):
-            columns[f"left_{cut}"] = np.where(head >= 0, self.lefts[head, cut - 1], -1)
-            columns[f"right_{cut}"] = np.where(tail >= 0, self.rights[tail, cut - 1], -1)
-        return _gather(pieces.data, starts[kept], ends[kept]), columns
+        kept = (part[first] >= 0) & ((part[first + 1] >= 0) | ~mine[first + 1])
+        return starts[kept], ends[kept]
+
+    def parts(self, phrases: pa.Array, language: int, words: int) -> dict[str, np.ndarray]:
+        """How often the parts of each phrase occur, by cut; -1 for parts of other shards and for rare ones."""
+        data, starts, ends = _bytes(phrases)
+        blanks = starts[0] + np.flatnonzero(data[starts[0]:ends[-1]] == 32).reshape(len(starts), words - 1)
+        head = self.trie.entries(self.trie.walk(data, starts, blanks[:, -1], language))
+        tail = self.trie.entries(self.trie.walk(data, blanks[:, 0] + 1, ends, language))
+        return {**{f"left_{cut}": np.where(head >= 0, self.lefts[head, cut - 1], -1) for cut in range(1, words)},
+                **{f"right_{cut}": np.where(tail >= 0, self.rights[tail, cut - 1], -1) for cut in range(1, words)}}
 
 
 def _parts(words: int) -> list[str]:
@@ -177,31 +167,42 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2] or b"", np.uint8), offsets[:-1], offsets[1:]
 
 
-def _count(texts: DataFrame, words: int, shard: Shard | None) -> DataFrame:
-    """Phrases of ``words`` words with their partial counts; all words where there is no trie yet."""
-    names = ["seen", *_parts(words)]
-    sent = texts.sparkSession.sparkContext.broadcast(shard) if shard else None
+def _by_language(batch: pa.RecordBatch, shard: Shard | None) -> Iterator[tuple[str, int, pa.RecordBatch]]:
+    """The rows of each language, with the state at which its phrases begin; without languages that the trie lacks."""
+    for language in batch.column("lang").unique().to_pylist():
+        key = np.frombuffer(language.encode() + b"\xff", np.uint8)
+        root = int(shard.trie.walk(key, np.array([0]), np.array([len(key)]))[0]) if shard else 0
+        if root >= 0:
+            yield language, root, batch.filter(pc.equal(batch.column("lang"), language))
+
 
+def _count(texts: DataFrame, words: int, sent: Broadcast | None) -> DataFrame:
+    """Phrases of ``words`` words with their partial counts; all words where there is no trie yet."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = sent.value if sent else None
         for batch in batches:
-            for language in batch.column("lang").unique().to_pylist():
-                key = np.frombuffer(language.encode() + b"\xff", np.uint8)
-                root = int(sent.value.trie.walk(key, np.array([0]), np.array([len(key)]))[0]) if sent else 0
-                if root < 0:
-                    continue
-                for data in _runs(batch.filter(pc.equal(batch.column("lang"), language)).column("text")):
+            for language, root, rows in _by_language(batch, shard):
+                for data in _runs(rows.column("text")):
                     pieces = split_pieces(data)
-                    if sent:
-                        phrases, columns = sent.value.candidates(pieces, root, words)
-                    else:
-                        phrases, columns = _gather(pieces.data, pieces.starts, pieces.ends), {"seen": np.ones(len(pieces.starts))}
-                    rows = _tally(phrases, columns)
-                    yield pa.RecordBatch.from_pydict({
-                        "lang": pa.array([language] * len(rows["phrase"]), pa.string()), "phrase": rows["phrase"].cast(pa.string()),
-                        **{name: rows[name] for name in names}})
+                    starts, ends = shard.candidates(pieces, root, words) if shard else (pieces.starts, pieces.ends)
+                    coded = _gather(pieces.data, starts, ends).dictionary_encode()
+                    seen = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+                    yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(seen), pa.string()),
+                                                      "phrase": coded.dictionary.cast(pa.string()), "seen": pa.array(seen, pa.int64())})
+
+    return texts.mapInArrow(count, "lang string, phrase string, seen long")
+
+
+def _with_parts(phrases: DataFrame, words: int, sent: Broadcast) -> DataFrame:
+    """``phrases`` with the counts of those of their parts that the shard holds."""
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, root, rows in _by_language(batch, sent.value):
+                found = sent.value.parts(rows.column("phrase"), root, words)
+                yield pa.RecordBatch.from_pydict({**{name: rows.column(name) for name in ("lang", "phrase", "seen")},
+                                                  **{name: pa.array(found[name], pa.int64()) for name in _parts(words)}})
 
-    schema = "lang string, phrase string, " + ", ".join(f"{name} long" for name in names)
-    return texts.mapInArrow(count, schema)
+    return phrases.mapInArrow(look_up, "lang string, phrase string, seen long, " + ", ".join(f"{name} long" for name in _parts(words)))
 
 
 def frequent_phrases(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", longest: int = LONGEST,
@@ -215,18 +216,21 @@ def frequent_phrases(docs: DataFrame, text_column: str = "text", lang_column: st
                                        F.coalesce(text_column, F.lit("")).alias("text"))
     tables = []
     for words in range(1, longest + 1):
-        if tables:
-            parts = [_count(texts, words, shard) for shard in _shards(tables[-1].where(F.col("seen") >= min_count), words - 1, shard_phrases)]
-        else:
-            parts = [_count(texts, words, None)]
-        counted = parts[0] if parts else _count(texts.limit(0), words, None)
-        for part in parts[1:]:
-            counted = counted.unionByName(part)
-        summed = counted.groupBy("lang", "phrase").agg(F.sum("seen").alias("seen"), *[F.max(name).alias(name) for name in _parts(words)])
-        if words > 1:
-            known = [F.col(name) >= 0 for name in _parts(words)]
-            summed = summed.where((F.col("seen") >= min_count) & F.forall(F.array(*known), lambda yes: yes))
-        tables.append(staged(summed, f"phrases-of-{words}"))
+        if words == 1:
+            tables.append(staged(_count(texts, 1, None).groupBy("lang", "phrase").agg(F.sum("seen").alias("seen")), "words"))
+            continue
+        context = docs.sparkSession.sparkContext
+        shards = [context.broadcast(shard) for shard in _shards(tables[-1].where(F.col("seen") >= min_count), words - 1, shard_phrases)]
+        counted = [_count(texts, words, sent) for sent in shards] or [_count(texts.limit(0), words, None)]
+        summed = reduce(DataFrame.unionByName, counted).groupBy("lang", "phrase").agg(F.sum("seen").alias("seen"))
+        frequent = staged(summed.where(F.col("seen") >= min_count), f"phrases-of-{words}")
+        # Only frequent phrases are given the counts of their parts, which would otherwise be shuffled with every window.
+        found = [_with_parts(frequent, words, sent) for sent in shards] or [frequent.select("*", *[F.lit(-1).alias(name) for name in _parts(words)])]
+        merged = reduce(DataFrame.unionByName, found)
+        if len(found) > 1:
+            merged = merged.groupBy("lang", "phrase", "seen").agg(*[F.max(name).alias(name) for name in _parts(words)])
+        known = reduce(Column.__and__, [F.col(name) >= 0 for name in _parts(words)])
+        tables.append(staged(merged.where(known), f"parts-of-{words}"))
     return tables
 
 
