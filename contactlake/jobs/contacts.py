@@ -16,7 +16,7 @@ from contactlake.operators.quality import latest_per_key
 from contactlake.plans import contacts as plan
 from contactlake.plans.loading import partitioned_load
 from contactlake.session import new_work_folder, read_table
-from contactlake.sources import key_index, partitions, tables
+from contactlake.sources import clustered, key_index, partitions, tables
 
 RECORDS = "contact_records"
 
@@ -172,6 +172,26 @@ def trace_contact(spark: SparkSession, root: str, contact_id: str = settings.TRA
                     "completeness_score"))
 
 
+def write_history(spark: SparkSession, root: str, path: str, as_of: dt.datetime = settings.AS_OF) -> None:
+    """Write every distinct contact version to the new folder ``path``, laid out for ``contact_history`` and ``day_history``.
+
+    The records are parsed once, into a work folder that the layout is then made from.
+    """
+    work = new_work_folder(spark, "versions")
+    dedupe_complete_versions(spark, root, as_of).write.parquet(work)
+    clustered.write_clustered(spark.read.parquet(work), path, plan.KEY, plan.UPDATED)
+
+
+def contact_history(spark: SparkSession, path: str, contact_id: str = settings.TRACE_CONTACT_ID) -> DataFrame:
+    """Every version of one contact, newest first; reads the few row groups that may hold it."""
+    return clustered.rows_of_key(spark, path, plan.KEY, contact_id.strip()).orderBy(F.col(plan.UPDATED).desc_nulls_last())
+
+
+def day_history(spark: SparkSession, path: str, day: dt.date = settings.SPLIT_DATE) -> DataFrame:
+    """Every contact version of one day, of whatever contact; reads the few row groups that may hold that day."""
+    return clustered.rows_of_day(spark, path, day)
+
+
 def contact_chains(spark: SparkSession, root: str) -> DataFrame:
     """Each current contact's chain root and depth along previous-contact links."""
     current = plan.latest_contacts(_flat(spark, root, version_hash=True))

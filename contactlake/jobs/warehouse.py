@@ -9,18 +9,20 @@ local-time offset.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake.functions import clean_text, wall_time_literal
+from contactlake.functions.text import is_blank
 from contactlake.jobs import contacts as contact_jobs
 from contactlake.jobs import settings
 from contactlake.operators import quality, reconcile
 from contactlake.operators.dedupe import keep_first
 from contactlake.plans import contacts as plan
 from contactlake.session import new_work_folder, read_table, shared_folder
-from contactlake.sources import tables
+from contactlake.sources import file_rows, tables
 
 TABLE = "contact_table"
 
@@ -186,40 +188,54 @@ def check_local_offset_summary(spark: SparkSession, root: str, as_of: dt.datetim
     return reconcile.offset_summary(_offset_rows(spark, root, as_of, hours))
 
 
-def _check(name: str, detail: DataFrame, passed) -> DataFrame:
-    return detail.select(F.lit(name).alias("check_name"), passed.alias("passed"),
-                         F.col("detail_count").cast("bigint").alias("detail_count"))
+def _row_checks(rows: DataFrame) -> DataFrame:
+    """Per loaded row what the acceptance checks need: key, update time, blank level names, wrong level names."""
+    blanks = [F.coalesce(is_blank(F.col(name)), F.lit(False)).cast("int") for name in plan.LEVEL_COLUMNS]
+    wrong = [~_expected_level(F.col("__groups"), i).eqNullSafe(F.col(name)) for i, name in enumerate(plan.LEVEL_COLUMNS, start=1)]
+    return rows.withColumn("__groups", F.try_parse_json("agent_hierarchy_groups")).select(
+        *[name for name in rows.columns if name == file_rows.FILE], "contact_id", "last_update_timestamp",
+        reduce(Column.__add__, blanks).alias("blank_levels"),
+        (F.col("agent_hierarchy_groups").isNotNull() & reduce(Column.__or__, wrong)).alias("wrong_levels"))
 
 
-def _row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("detail_count"))
+def _report(spark: SparkSession, root: str, loaded: DataFrame, rows: DataFrame) -> DataFrame:
+    """The seven checks of the table ``loaded``, from its ``_row_checks``.
+
+    Rows are added up per contact first, and all counts but that of the latest
+    versions follow from these sums.  Every check always runs, whatever another
+    one found.
+    """
+    contacts = rows.groupBy("contact_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("blank_levels").alias("blanks"),
+                                              F.count_if("wrong_levels").alias("wrong"))
+    sums = contacts.agg(*[F.coalesce(value, F.lit(0)).alias(name) for name, value in {
+        "coverage": F.sum("rows") - F.count("contact_id"),
+        "duplicates": F.count_if(F.col("contact_id").isNotNull() & (F.col("rows") > 1)),
+        "wrong": F.sum("wrong"), "blanks": F.sum("blanks")}.items()])
+    counted = sums.selectExpr("""stack(5, 2, 'coverage', coverage, 3, 'duplicates', duplicates, 5, 'hierarchy_population', 0L,
+        6, 'hierarchy_consistency', wrong, 7, 'hierarchy_blanks', blanks) AS (place, check_name, detail_count)""")
+    flat = plan.flatten_contacts(read_table(spark, root, "contact_records"), settings.AS_OF)
+    schema = quality.schema_diff(spark, loaded, flat).agg(F.count(F.lit(1)).alias("detail_count"))
+    statuses = reconcile.reconcile_latest(_source_latest(spark, root), rows, "contact_id")
+    latest = statuses.where("validation_status != 'LATEST_MATCHES'").agg(F.coalesce(F.sum("contact_count"), F.lit(0)).alias("detail_count"))
+    checks = quality.stack_results(counted, schema.select(F.lit(1).alias("place"), F.lit("schema_match").alias("check_name"), "detail_count"),
+                                   latest.select(F.lit(4).alias("place"), F.lit("latest").alias("check_name"), "detail_count"))
+    return checks.orderBy("place").select("check_name", (F.col("detail_count") == 0).alias("passed"), "detail_count")
 
 
 def acceptance_report(spark: SparkSession, root: str) -> DataFrame:
-    """The seven acceptance checks, each reported as pass or fail.
+    """The seven acceptance checks of the loaded contact table, each reported as pass or fail."""
+    loaded = _table(spark, root)
+    return _report(spark, root, loaded, _row_checks(loaded))
+
+
+def accept_load(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """``acceptance_report`` of the catalog table ``target``, to be run after each load.
 
-    Every check is a lazy aggregate and the report is their union, so all
-    seven always run, whatever an earlier one found.
+    Only files that loads have written since the last report are read; what the
+    checks need of all others is kept from then.
     """
-    zero = F.col("detail_count") == 0
-    coverage = load_coverage(spark, root).select(
-        (F.col("total_rows") - F.col("distinct_contacts")).alias("detail_count"))
-    latest = reconcile_latest(spark, root).agg(
-        F.coalesce(F.sum(F.when(F.col("validation_status") != "LATEST_MATCHES", F.col("contact_count"))),
-                   F.lit(0)).alias("detail_count"))
-    blanks = hierarchy_blank_counts(spark, root).select(
-        sum((F.col(f"level_{i}_blank_count") for i in range(1, 6)), F.lit(0)).alias("detail_count"))
-    population = hierarchy_population(spark, root).select(F.lit(0).alias("detail_count"))
-    checks = [
-        _check("schema_match", _row_count(schema_diff(spark, root)), zero),
-        _check("coverage", coverage, zero),
-        _check("duplicates", _row_count(duplicate_contacts(spark, root)), zero),
-        _check("latest", latest, zero),
-        _check("hierarchy_population", population, F.lit(True)),
-        _check("hierarchy_consistency", _row_count(hierarchy_consistency(spark, root)), zero),
-        _check("hierarchy_blanks", blanks, zero),
-    ]
-    return quality.stack_results(*checks)
+    rows = file_rows.kept_rows(spark, target, "checks", _row_checks)
+    return _report(spark, root, spark.table(target).drop(contact_jobs.PARTITION), rows)
 
 
 def create_contact_tables(spark: SparkSession, root: str, replace: bool = False,

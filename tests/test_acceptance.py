@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contactlake.jobs import contacts, warehouse
 from contactlake.session import new_work_folder
+from tests.compare import loaded_copy
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,29 @@ def test_local_offset_finds_a_time_that_was_not_shifted(spark, data_dir, clean):
         F.col("contact_id") == rows[0]["contact_id"], F.lit(rows[0]["source_utc"])).otherwise(F.col("initiation_timestamp")))
     summary = warehouse.check_local_offset_summary(spark, _folder(spark, data_dir, unshifted)).collect()
     assert {r["validation_status"]: r["record_count"] for r in summary}["MISMATCH"] == 1
+
+
+def _files(frame):
+    return {row.in_file for row in frame.select("in_file").distinct().collect()}
+
+
+def test_a_later_report_reads_new_files_only(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    target = loaded_copy(spark, root)
+    read = []
+
+    def noted(rows, narrow=warehouse._row_checks):
+        read.append(rows)
+        return narrow(rows)
+
+    monkeypatch.setattr(warehouse, "_row_checks", noted)
+    warehouse.accept_load(spark, root, target)
+    before = _files(read[-1])
+    contacts.load_contacts_lookback(spark, root, target)
+    report = warehouse.accept_load(spark, root, target).collect()
+    after = _files(read[-1])
+    assert after and not after & before and len(after) < len(before)
+    whole = _folder(spark, data_dir, spark.table(target).drop(contacts.PARTITION))
+    monkeypatch.undo()
+    assert report == warehouse.acceptance_report(spark, whole).collect()
+    assert warehouse.accept_load(spark, root, target).collect() == report
