@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactlake.llm.tables import small_batches
+from contactlake.llm.tables import free_name, small_batches
 from contactlake.llm.words import mixed, slices
 
 ORDER = 4
@@ -257,9 +257,12 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
     one of its language as in any calibration text; mixed languages pass, other
     languages and random letters do not.  Only a model with fewer than ``FEW_DOCS``
     calibration texts in all languages accepts any text with a letter.  A NULL text or one without a
-    letter is ``und`` with score 0, and not accepted.
+    letter is ``und`` with score 0, and not accepted.  The documents keep all their
+    columns; where one has the name of a result, the result's name gets an underscore.
     """
-    return docs.withColumn("language", _score(text_column, model)).select(*docs.columns, "language.*")
+    found = free_name(docs.columns, "found")
+    results = [F.col(found)[name].alias(free_name(docs.columns, name)) for name in ("lang_pred", "score", "cross_entropy", "accepted")]
+    return docs.withColumn(found, _score(text_column, model)).select(*docs.columns, *results)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

@@ -103,12 +103,12 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
           label_column: str = "quality", sample_docs: int = SAMPLE_DOCS) -> QualityModel:
     """Learn from about ``sample_docs`` labelled documents, chosen by a hash of the id.
 
-    Labels other than 0 and 1, and documents without a label, are left out.
+    Labels other than 0 and 1, and documents without a label or with both, are left out.
     Features are made where the documents are; only those of the sample reach
     the driver.  Without labelled documents every text scores 0.5.
     """
     marked = (labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where("label in (0, 1)")
-              .dropDuplicates(["id"]))
+              .groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("highest")).where("label = highest").drop("highest"))
     known = max(marked.count(), 1)
     draw = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = staged(marked.where(draw < sample_docs / known), "labelled-sample")

@@ -316,3 +316,17 @@ def test_language_and_quality_of_odd_rows(spark, docs):
     assert {r.lang_pred for r in unknown.collect()} == {"und"}
     untrained = quality.train(docs, spark.createDataFrame([(1, None)], "doc_id long, quality int"))
     assert {r[0] for r in docs.select(quality.quality_score("text", untrained)).collect()} == {0.5}
+
+
+def test_language_results_leave_columns_of_the_same_name_alone(spark, docs):
+    crowded = docs.withColumns({"language": F.lit("own"), "score": F.lit("own"), "found": F.lit("own")})
+    found = language.identify(crowded, language.train(docs))
+    assert found.columns == [*crowded.columns, "lang_pred", "score_", "cross_entropy", "accepted"]
+    assert {tuple(row) for row in found.select("language", "score", "found").collect()} == {("own",) * 3}
+
+
+def test_documents_with_both_labels_teach_nothing(spark):
+    docs = spark.createDataFrame([(1, "a good text"), (2, "a bad one"), (3, "disputed words")], "doc_id long, text string")
+    clear, disputed = [(1, 1), (2, 0), (2, 0)], [(3, 0), (3, 1)]
+    models = [quality.train(docs, spark.createDataFrame(rows, "doc_id long, quality int")) for rows in (clear, clear + disputed)]
+    assert models[0].bias == models[1].bias and (models[0].weights == models[1].weights).all()
