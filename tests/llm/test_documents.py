@@ -253,6 +253,29 @@ def test_passages_with_many_changed_or_inserted_words(spark):
     assert recall["10 %"] >= 190 and recall["15 %"] >= 180 and recall["18 %"] >= 165 and recall["inserted"] == 200, recall
 
 
+def test_passages_changed_where_their_earlier_parts_meet(spark):
+    draw = random.Random(7)
+    fresh = lambda size: [f"w{draw.randrange(10 ** 9)}" for _ in range(size)]
+    passage = fresh(60)
+    parts = [passage[:30], passage[31:], passage, passage[:30] + fresh(1) + passage[31:]]
+    # Further documents have the parts again, and both ends of the place where they meet.
+    parts[2:2] = [passage[20:40]]
+    parts[4:4] = [passage[:30], passage[31:]]
+    rows = [(n, " ".join(fresh(40) + part + fresh(40))) for n, part in enumerate(parts, 1)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r)[:6] for r in found] == [(7, 40, 100, 4, 40, 100)] and found[0].similarity == pytest.approx(59 / 60)
+
+
+def test_changed_passages_near_each_other_are_found_each(spark):
+    draw = random.Random(8)
+    fresh = lambda size: [f"w{draw.randrange(10 ** 9)}" for _ in range(size)]
+    one, two = fresh(60), fresh(60)
+    changed = [passage[:30] + fresh(1) + passage[31:] for passage in (one, two)]
+    rows = [(n, " ".join(fresh(40) + a + fresh(29) + b + fresh(40))) for n, (a, b) in enumerate([(one, two), changed])]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r)[:6] for r in found} == {(1, 40, 100, 0, 40, 100), (1, 129, 189, 0, 129, 189)}
+
+
 def test_backoff_counts_and_normalisation(spark, docs):
     counts = Counter(w for text in odd_texts() for w in [*words(text), None])
     model = backoff.train(docs)
