@@ -63,6 +63,11 @@ def test_odd_texts(spark):
     assert license_mentions(df).where(F.size("mentions") > 0).count() == 14
 
 
+def test_short_form_of_a_licence_name(spark):
+    df = spark.createDataFrame([("Under the OSET Public License 2.1",), ("Under the OSET Foundation Public License",)], "text string")
+    assert [[m["label"] for m in row["mentions"]] for row in license_mentions(df).collect()] == [["oset-pl-2.1"]] * 2
+
+
 def test_every_match_holds_its_keyword():
     for label, keyword, expression, sure in signatures():
         @settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
