@@ -1,10 +1,12 @@
 """Document operators against brute force on small built rows; all texts are made up."""
 
+import glob
 import hashlib
 import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from contactlake.llm import backoff, exact, language, minhash, mixing, packing, passages, quality, simhash
+from contactlake.llm.tables import staged
 from contactlake.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -276,6 +279,19 @@ def test_changed_passages_near_each_other_are_found_each(spark):
     assert {tuple(r)[:6] for r in found} == {(1, 40, 100, 0, 40, 100), (1, 129, 189, 0, 129, 189)}
 
 
+def test_staged_tables_leave_no_shuffle_files(spark):
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")
+    files = lambda: set(glob.glob(f"{folder}/**/shuffle_*.data", recursive=True))
+    before = files()
+    table = staged(spark.range(1000).groupBy((F.col("id") % 7).alias("part")).count(), "shuffled")
+    assert table.count() == 7 and spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+    # Spark deletes them in the background; those of counting the rows are kept.
+    deadline = time.monotonic() + 20
+    while len(files() - before) > 1 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert len(files() - before) <= 1
+
+
 def test_backoff_counts_and_normalisation(spark, docs):
     counts = Counter(w for text in odd_texts() for w in [*words(text), None])
     model = backoff.train(docs)
